@@ -117,3 +117,32 @@ def top_k(df: DataFrame, score_col: str, tie_col: str, k: int, decimals: int | N
     top = df.withColumn("_key", key).orderBy(F.desc("_key"), F.asc(tie_col)).limit(k)
     order = Window.orderBy(F.desc("_key"), F.asc(tie_col))
     return top.withColumn(rank_col, F.row_number().over(order).cast("int")).drop("_key")
+
+
+def with_global_position(df: DataFrame, order: list, position_col: str = "position") -> DataFrame:
+    """Sort ``df`` and number its rows 1.. in that order without a single-task window.
+
+    The sort range-partitions the rows; the sorted result is checkpointed so that
+    partition contents are fixed, each partition's row count gives its offset (a table
+    with one row per partition), and rows are numbered within their partition.
+    """
+    sorted_rows = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = sorted_rows.join(F.broadcast(offsets), "_pid").withColumn(
+        position_col, (F.col("_offset") + F.row_number().over(Window.partitionBy("_pid").orderBy(*order))).cast("long")
+    )
+    return numbered.drop("_pid", "_offset")
+
+
+def dense_ids(values: DataFrame, value_col: str, id_col: str = "idx") -> DataFrame:
+    """Map each distinct value to a dense integer id 0..n-1 in sorted order, without one task.
+
+    Used where a library needs 32-bit ids (such as matrix factorisation) but the keys are
+    wider. The id is the value's rank among the distinct values, so it does not depend
+    on partitioning.
+    """
+    distinct = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
+    numbered = with_global_position(distinct, [F.asc(value_col)], "_pos")
+    return numbered.select(value_col, (F.col("_pos") - 1).cast("int").alias(id_col))
