@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 
 GRAM_SCHEMA = "i int, j int, value double"
+# Rows folded into one dense block at a time when forming a Gram matrix.
+GRAM_CHUNK_ROWS = 2048
 
 
 def pack_rows(entries: DataFrame, row_col: str, col_col: str, value_col: str | None = None) -> DataFrame:
@@ -57,8 +59,10 @@ def gram_entries(packed: DataFrame, n_cols: int) -> DataFrame:
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram = np.zeros((n_cols, n_cols))
         for batch in batches:
-            block = _dense_block(batch["idx"].tolist(), batch["val"].tolist(), n_cols)
-            gram += block.T @ block
+            idx, val = batch["idx"].tolist(), batch["val"].tolist()
+            for start in range(0, len(idx), GRAM_CHUNK_ROWS):
+                block = _dense_block(idx[start : start + GRAM_CHUNK_ROWS], val[start : start + GRAM_CHUNK_ROWS], n_cols)
+                gram += block.T @ block
         ii, jj = np.nonzero(gram)
         yield pd.DataFrame({"i": ii.astype(np.int32), "j": jj.astype(np.int32), "value": gram[ii, jj]})
 
@@ -74,14 +78,49 @@ def collect_square(entries: DataFrame, n: int) -> np.ndarray:
     return out
 
 
+def _coo(idx_lists, val_lists) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers, column indexes and values of packed rows, plus each row's entry count."""
+    lengths = np.fromiter((len(x) for x in idx_lists), dtype=np.int64, count=len(idx_lists))
+    if not lengths.sum():
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty, np.zeros(0), lengths
+    rows = np.repeat(np.arange(len(idx_lists)), lengths)
+    cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in idx_lists if len(x)])
+    vals = np.concatenate([np.asarray(x, dtype=np.float64) for x in val_lists if len(x)])
+    return rows, cols, vals, lengths
+
+
+def _sparse_times(rows, cols, vals, lengths, f: np.ndarray) -> np.ndarray:
+    """``X F`` for a sparse row block X given in row order; memory grows with its entries only."""
+    out = np.zeros((len(lengths), f.shape[1]))
+    if len(vals):
+        contrib = vals[:, None] * f[cols]
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        nonempty = lengths > 0
+        out[nonempty] = np.add.reduceat(contrib, starts[nonempty], axis=0)
+    return out
+
+
+def _sparse_transpose_times(rows, cols, vals, y: np.ndarray, n_cols: int) -> tuple[np.ndarray, np.ndarray]:
+    """``Xᵀ Y`` restricted to the columns X touches: (column ids, their rows)."""
+    if not len(vals):
+        return np.zeros(0, dtype=np.int64), np.zeros((0, y.shape[1]))
+    order = np.argsort(cols, kind="stable")
+    sorted_cols = cols[order]
+    contrib = vals[order, None] * y[rows[order]]
+    starts = np.concatenate([[0], np.nonzero(np.diff(sorted_cols))[0] + 1])
+    return sorted_cols[starts], np.add.reduceat(contrib, starts, axis=0)
+
+
 def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, then_transpose: bool = False) -> DataFrame:
     """Multiply packed rows X by a thin factor matrix F (``n_cols × l``), broadcast to tasks.
 
     Without ``then_transpose`` the result is ``X F`` as ``(row, vec)``. With it, each task
     also folds ``Xᵀ (X F)`` for its rows and emits per-column partial vectors, which are
     summed into ``(col, vec)``; that is one step of subspace iteration on ``XᵀX``.
-    The broadcast holds ``8 · n_cols · l`` bytes, bounded by the caller's vocabulary
-    size and subspace width.
+    Rows are handled as sparse entries, so a task needs memory for its entries times
+    ``l`` and one ``n_cols × l`` accumulator. The broadcast holds ``8 · n_cols · l``
+    bytes, bounded by the caller's vocabulary size and subspace width.
     """
     n_cols, width = factors.shape
     shared = spark.sparkContext.broadcast(factors)
@@ -90,8 +129,8 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
         def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             f = shared.value
             for batch in batches:
-                block = _dense_block(batch["idx"].tolist(), batch["val"].tolist(), n_cols)
-                y = block @ f
+                rows, cols, vals, lengths = _coo(batch["idx"].tolist(), batch["val"].tolist())
+                y = _sparse_times(rows, cols, vals, lengths, f)
                 yield pd.DataFrame({"row": batch["row"], "vec": list(y)})
 
         return packed.mapInPandas(apply, f"row {packed.schema['row'].dataType.simpleString()}, vec array<double>")
@@ -101,15 +140,16 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
         z = np.zeros((n_cols, width))
         touched = np.zeros(n_cols, dtype=bool)
         for batch in batches:
-            block = _dense_block(batch["idx"].tolist(), batch["val"].tolist(), n_cols)
-            z += block.T @ (block @ f)
-            touched |= block.any(axis=0)
-        cols = np.nonzero(touched)[0]
-        yield pd.DataFrame({"col": cols.astype(np.int32), "vec": list(z[cols])})
+            rows, cols, vals, lengths = _coo(batch["idx"].tolist(), batch["val"].tolist())
+            y = _sparse_times(rows, cols, vals, lengths, f)
+            ids, part = _sparse_transpose_times(rows, cols, vals, y, n_cols)
+            z[ids] += part
+            touched[ids] = True
+        hit = np.nonzero(touched)[0]
+        yield pd.DataFrame({"col": hit.astype(np.int32), "vec": list(z[hit])})
 
     partial = packed.select("idx", "val").mapInPandas(fold, "col int, vec array<double>")
-    summed = partial.groupBy("col").agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec"))
-    return summed
+    return partial.groupBy("col").agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec"))
 
 
 def collect_rows(df: DataFrame, index_col: str, vec_col: str, n: int, width: int) -> np.ndarray:
