@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quarry.functions.text import split_on_spaces, split_on_spaces_keep_empty
 
 
-def words(lines: DataFrame, line_col: str = "line", keep_empty: bool = False) -> DataFrame:
-    """One row per word token of each line, in a ``word`` column."""
+def words(lines: DataFrame, line_col: str = "line", keep_empty: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """One row per word token of each line, in a ``word`` column, beside the ``keep`` columns."""
     splitter = split_on_spaces_keep_empty if keep_empty else split_on_spaces
-    return lines.select(F.explode(splitter(F.col(line_col))).alias("word"))
+    return lines.select(*(keep or []), F.explode(splitter(F.col(line_col))).alias("word"))
 
 
 def word_count(lines: DataFrame, line_col: str = "line", keep_empty: bool = False) -> DataFrame:
