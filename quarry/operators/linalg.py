@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 
+from quarry.session import ship_package
+
 GRAM_SCHEMA = "i int, j int, value double"
 # Rows folded into one dense block at a time when forming a Gram matrix.
 GRAM_CHUNK_ROWS = 2048
@@ -66,6 +68,7 @@ def gram_entries(packed: DataFrame, n_cols: int) -> DataFrame:
         ii, jj = np.nonzero(gram)
         yield pd.DataFrame({"i": ii.astype(np.int32), "j": jj.astype(np.int32), "value": gram[ii, jj]})
 
+    ship_package(packed.sparkSession)
     partial = packed.select("idx", "val").mapInPandas(fold, GRAM_SCHEMA)
     return partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
@@ -123,6 +126,7 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
     bytes, bounded by the caller's vocabulary size and subspace width.
     """
     n_cols, width = factors.shape
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(factors)
 
     if not then_transpose:

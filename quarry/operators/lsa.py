@@ -39,6 +39,7 @@ from quarry.operators.linalg import (
 )
 from quarry.operators.text import Corpus, top_k_per_group
 from quarry.operators.relational import top_k
+from quarry.session import ship_package
 
 N_CONCEPTS = 10
 TOP = 10
@@ -231,6 +232,7 @@ def docs_for_queries(spark: SparkSession, factors: Factors, vectors: DataFrame,
     rounded to 6 places then document id; a final per-query window picks the global top.
     """
     k = len(factors.sigma)
+    ship_package(spark)
     qc = query_concepts(factors, vectors).persist()
     n_queries = qc.select(F.countDistinct("query_id")).first()[0]
     chunks = max(1, -(-n_queries // max_queries_per_pass))

@@ -8,8 +8,11 @@ local session without the setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +63,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: ModuleType | None = None) -> None:
+    """Make a Python package importable by executor Python workers (once per context).
+
+    Operators that run pandas functions in tasks (``mapInPandas``, ``applyInPandas``)
+    need their package on the executors. The package folder is zipped on the driver and
+    added with ``addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    if package is None:
+        import quarry as package
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    key = (id(spark.sparkContext._jsc), root)
+    if key in _SHIPPED:
+        return
+    parent = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="quarry-pyfiles-"), f"{package.__name__}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
