@@ -132,8 +132,22 @@ def as_vectors(df: DataFrame, categorical: bool = False) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "features"], vec)
 
 
+# Deep trees split many nodes per pass over the data: cache node ids between passes and
+# give each pass more room for split statistics.
+NODE_MEMORY_MB = 1024
+
+
 def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed, labelCol="label", featuresCol="features")
+    return DecisionTreeClassifier(
+        impurity=impurity,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        seed=seed,
+        labelCol="label",
+        featuresCol="features",
+        cacheNodeIds=max_depth > 10,
+        maxMemoryInMB=NODE_MEMORY_MB,
+    )
 
 
 def forest(trees: int = 20, impurity: str = "entropy", max_depth: int = 30, max_bins: int = 300, subset: str = "sqrt", seed: int = 42) -> RandomForestClassifier:
@@ -146,6 +160,8 @@ def forest(trees: int = 20, impurity: str = "entropy", max_depth: int = 30, max_
         seed=seed,
         labelCol="label",
         featuresCol="features",
+        cacheNodeIds=True,
+        maxMemoryInMB=NODE_MEMORY_MB,
     )
 
 

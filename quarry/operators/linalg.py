@@ -76,8 +76,8 @@ def gram_entries(packed: DataFrame, n_cols: int) -> DataFrame:
 def collect_square(entries: DataFrame, n: int) -> np.ndarray:
     """Bring a bounded ``n × n`` matrix of ``(i, j, value)`` entries to the driver."""
     out = np.zeros((n, n))
-    for r in entries.collect():
-        out[r["i"], r["j"]] = r["value"]
+    table = entries.toArrow()
+    out[table.column("i").to_numpy(), table.column("j").to_numpy()] = table.column("value").to_numpy()
     return out
 
 
@@ -159,8 +159,11 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
 def collect_rows(df: DataFrame, index_col: str, vec_col: str, n: int, width: int) -> np.ndarray:
     """Bring a bounded ``n × width`` matrix stored as ``(index, vec)`` rows to the driver."""
     out = np.zeros((n, width))
-    for r in df.collect():
-        out[r[index_col]] = r[vec_col]
+    table = df.select(index_col, vec_col).toArrow()
+    if table.num_rows:
+        index = table.column(index_col).to_numpy()
+        values = table.column(vec_col).combine_chunks().flatten().to_numpy().reshape(table.num_rows, width)
+        out[index] = values
     return out
 
 

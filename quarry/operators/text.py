@@ -150,7 +150,8 @@ def build_corpus(
 ) -> Corpus:
     """Run the whole weighting chain: kept terms, corpus documents, tf, vocabulary, idf, tf-idf."""
     kept = terms_of(articles, lemma_forms, stop_words, id_col, text_col, min_length)
-    counts = count_terms(kept)
+    # Every later stage reads the term counts; keep them rather than re-tokenising the corpus.
+    counts = count_terms(kept).persist()
     docs = filter_docs(counts, min_doc_terms)
     term_freqs = counts.join(docs.select("doc_id"), "doc_id", "left_semi")
     vocabulary = document_frequencies(term_freqs, num_terms)

@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 
 from quarry.operators import classify as C
 from quarry.sources.cover import PLOT_SCHEMA, parse_plots
+from quarry.sources.tables import spread
 
 
 def read_plots(spark: SparkSession, path: str) -> DataFrame:
-    """Plot lines read with an explicit schema."""
-    return spark.read.schema(PLOT_SCHEMA).parquet(path)
+    """Plot lines read with an explicit schema, spread over the cores for model fitting."""
+    return spread(spark.read.schema(PLOT_SCHEMA).parquet(path))
 
 
 def parsed(spark, folder) -> DataFrame:
@@ -93,6 +94,11 @@ def tree_predict_query(spark, folder):
     return C.predict(C.tree("gini", 4, 100).fit(train), test).select("plot_id", "label", "prediction")
 
 
+def tree_confusion_matrix_query(spark, folder):
+    """Counts of true against predicted class for the shallow tree on the test plots."""
+    return C.confusion_matrix(tree_predict_query(spark, folder), spark)
+
+
 def tree_train_categorical_query(spark, folder):
     """Deep tree (entropy, depth 30, 300 bins) with wilderness and soil as categories."""
     data = decoded_with_categories(spark, folder)

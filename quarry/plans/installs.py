@@ -85,6 +85,11 @@ def top_packages_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_TOP_N):
     return ops.top_packages(ops.package_user_counts(read_install_log(spark, folder), day), n)
 
 
+def rarest_packages_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_TOP_N):
+    """The ``n`` packages on the fewest devices on ``day``, ties by name."""
+    return ops.top_packages(ops.package_user_counts(read_install_log(spark, folder), day), n, ascending=True)
+
+
 def package_pair_rules_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_TOP_N):
     return ops.package_pair_rules(read_install_log(spark, folder), day, n)
 
@@ -272,6 +277,11 @@ SELECT CAST(row_number() OVER (ORDER BY users DESC, package) AS BIGINT) AS rank,
 FROM ({PACKAGE_USER_COUNTS_SQL}) ORDER BY users DESC, package LIMIT 1000
 """
 
+RAREST_PACKAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY users, package) AS BIGINT) AS rank, package, users
+FROM ({PACKAGE_USER_COUNTS_SQL}) ORDER BY users, package LIMIT 1000
+"""
+
 PACKAGE_PAIR_RULES_SQL = f"""
 WITH d AS (SELECT DISTINCT user_id, package FROM ({VALID_INSTALLS_SQL}) WHERE report_date = DATE '2026-03-16'),
 top AS ({TOP_PACKAGES_SQL}),

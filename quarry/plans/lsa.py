@@ -126,6 +126,13 @@ def lsa_concepts_query(spark, folder):
     return lsa_concepts(spark, folder, scratch_path(spark, "lsa"))
 
 
+def lsa_concepts_sampled_query(spark, folder):
+    """The concept report on a repeatable 10% sample of the articles (seed 42)."""
+    from quarry.session import scratch_path
+
+    return lsa_concepts(spark, folder, scratch_path(spark, "lsa-sample"), sample_fraction=0.1, seed=42)
+
+
 # Query terms by the corpus rules, restricted to the vocabulary, with their idf.
 QUERY_VECTOR_SQL = CORPUS_CHAIN_SQL.replace(
     "WITH toks AS (",

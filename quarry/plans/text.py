@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 from quarry.operators import relational, text
 from quarry.session import scratch_path
 from quarry.sources.sinks import read_tsv, write_tsv
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 
 def corpus_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The articles, lemma dictionary and stop list of a data folder."""
     return (
-        read_table(spark, folder, "articles"),
+        spread(read_table(spark, folder, "articles").select("doc_id", "body")),
         read_table(spark, folder, "lemma_forms"),
         read_table(spark, folder, "stop_words"),
     )

@@ -8,3 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; projections and filters reach the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than the cluster has cores.
+
+    Small inputs stored as one row group arrive as a single partition, which would put
+    CPU-heavy per-row work (tokenising, model fitting) on one core. Large inputs already
+    have many partitions and are returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

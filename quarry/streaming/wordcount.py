@@ -48,6 +48,10 @@ class WordCountStream:
         self.checkpoint_dir = checkpoint_dir
         self.batch_seconds = batch_seconds
         self.top_n = top_n
+        self._max_files = None
+        # Windows touched and windows published, read from disk once and then kept current.
+        self._touched_cache: set | None = None
+        self._published_cache: set | None = None
 
     @property
     def parts_dir(self) -> str:
@@ -81,7 +85,9 @@ class WordCountStream:
             .partitionBy("batch_start", "batch_id")
             .parquet(self.parts_dir)
         )
-        batch.select("batch_start").distinct().write.mode("overwrite").parquet(f"{self.ledger_dir}/batch_id={batch_id}")
+        touched = batch.select("batch_start").distinct()
+        touched.write.mode("overwrite").parquet(f"{self.ledger_dir}/batch_id={batch_id}")
+        self._touched().update(r[0] for r in touched.collect())
         latest = batch.select(F.max("arrived_at")).first()[0]
         batch.unpersist()
         if latest is not None:
@@ -90,6 +96,7 @@ class WordCountStream:
     def start(self, trigger_seconds: int | None = BATCH_SECONDS, available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Start the stream; ``available_now`` processes what is in the inbox and stops."""
         self._max_files = max_files_per_trigger
+        self._touched_cache = self._published_cache = None
         writer = self._lines().writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
         return writer.start()
@@ -107,14 +114,18 @@ class WordCountStream:
         return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
 
     def _touched(self) -> set:
-        if not _exists(self.spark, self.ledger_dir):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.ledger_dir).select("batch_start").distinct().collect()}
+        if self._touched_cache is None:
+            self._touched_cache = set()
+            if _exists(self.spark, self.ledger_dir):
+                self._touched_cache = {r[0] for r in self.spark.read.parquet(self.ledger_dir).select("batch_start").distinct().collect()}
+        return self._touched_cache
 
     def _published(self) -> set:
-        if not _exists(self.spark, self.top_dir):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.top_dir).select("batch_start").distinct().collect()}
+        if self._published_cache is None:
+            self._published_cache = set()
+            if _exists(self.spark, self.top_dir):
+                self._published_cache = {r[0] for r in self.spark.read.parquet(self.top_dir).select("batch_start").distinct().collect()}
+        return self._published_cache
 
     def publish(self, before: dt.datetime | None = None) -> None:
         """Write the top words of every unpublished window that ends at or before ``before``.
@@ -134,6 +145,7 @@ class WordCountStream:
             .partitionBy("batch_start")
             .parquet(self.top_dir)
         )
+        self._published().update(windows)
 
     def finish(self) -> None:
         """Publish the windows still open when the stream stopped."""

@@ -81,6 +81,9 @@ def test_shallow_tree(spark, small, baseline):
     theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(preds)
     assert ours == pytest.approx(theirs) and ours > baseline
     assert preds.count() == plans.split_plots(spark, small).where(F.col("split") == "test").count()
+    cells = plans.tree_confusion_matrix_query(spark, small).collect()
+    assert len(cells) == 49 and sum(r.rows for r in cells) == preds.count()
+    assert sum(r.rows for r in cells if r.label == r.prediction) == round(ours * preds.count())
 
 
 def test_grids_and_refit(spark, small, baseline):

@@ -20,6 +20,7 @@ EXACT = [
     (plans.returning_users_query, plans.RETURNING_USERS_SQL),
     (plans.package_user_counts_query, plans.PACKAGE_USER_COUNTS_SQL),
     (plans.top_packages_query, plans.TOP_PACKAGES_SQL),
+    (plans.rarest_packages_query, plans.RAREST_PACKAGES_SQL),
     (plans.package_pair_rules_query, plans.PACKAGE_PAIR_RULES_SQL),
     (plans.package_daily_users_query, plans.PACKAGE_DAILY_USERS_SQL),
 ]
@@ -30,7 +31,7 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("query,sql", EXACT[8:], ids=["pairs", "daily"])
+@pytest.mark.parametrize("query,sql", EXACT[9:], ids=["pairs", "daily"])
 def test_matches_sql_at_small_scale(spark, small, query, sql):
     assert_same_rows(query(spark, small), small, sql)
 
