@@ -165,14 +165,17 @@ def ingest_install_log(
 ) -> DataFrame:
     """Fold raw log rows into a deduplicated table partitioned by ``report_date``.
 
-    Rows are taken in arrival slices of ``slice_days`` days of ``received_at``. For each
-    slice: invalid rows go to ``quarantine/slice=N`` with their reason; valid rows are
-    reduced to one row per (date, user, package) with the earliest arrival; the days
-    they touch are merged with what the table already holds, the merge is staged as
-    ``staging/slice=N`` and then written over just those day partitions; finally
-    ``progress/slice=N`` marks the slice done. A restart skips finished slices and, if
-    it stopped between staging and marking, rewrites the staged merge, so no row is
-    lost or repeated. Merging keeps the minimum arrival, so replays are harmless.
+    Rows are taken in arrival slices of ``slice_days`` days of ``received_at``, oldest
+    first. For each slice: invalid rows go to ``quarantine/slice=N`` with their reason;
+    valid rows are reduced to one row per (date, user, package) with the earliest
+    arrival; keys the table already holds are dropped by an anti-join against just the
+    touched day partitions; the rest are appended to their day's partition; finally
+    ``progress/slice=N`` marks the slice done.
+
+    Because slices are taken in arrival order, a key already in the table always has the
+    earlier arrival, so appending new keys is a complete upsert and no partition is ever
+    rewritten. A run stopped at any point resumes at the first unmarked slice; replaying
+    a slice appends nothing twice, because its committed rows are then already present.
     ``stop_after`` ends the run after that many slices, to exercise a resume.
     Returns the table as read back.
     """
@@ -192,24 +195,14 @@ def ingest_install_log(
         batch.where(reason.isNotNull()).withColumn("reason", reason).write.mode("overwrite").parquet(
             f"{table_dir}/quarantine/slice={s}"
         )
-        staging = f"{table_dir}/staging/slice={s}"
-        if not _path_exists(spark, f"{staging}/_SUCCESS"):
-            fresh = ops.valid_rows(batch).groupBy(*KEY).agg(F.min("received_at").alias("first_received_at"))
-            days = [r["report_date"] for r in fresh.select("report_date").distinct().collect()]
-            merged = fresh
-            if days and _path_exists(spark, data_dir):
-                held = spark.read.parquet(data_dir).where(F.col("report_date").isin(days))
-                merged = held.select(*KEY, "first_received_at").unionByName(fresh)
-            merged = merged.groupBy(*KEY).agg(F.min("first_received_at").alias("first_received_at"))
-            merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        (
-            staged.repartition("report_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_date")
-            .parquet(data_dir)
-        )
+        staged = ops.valid_rows(batch).groupBy(*KEY).agg(F.min("received_at").alias("first_received_at")).persist()
+        fresh = staged
+        days = [r["report_date"] for r in staged.select("report_date").distinct().collect()]
+        if days and _path_exists(spark, data_dir):
+            held = spark.read.parquet(data_dir).where(F.col("report_date").isin(days)).select(*KEY)
+            fresh = fresh.join(held, KEY, "left_anti")
+        fresh.write.mode("append").partitionBy("report_date").parquet(data_dir)
+        staged.unpersist()
         spark.createDataFrame([(s,)], "slice long").write.mode("overwrite").parquet(f"{progress_dir}/slice={s}")
         processed += 1
     if not _path_exists(spark, data_dir):
