@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.linalg import gram_entries, pack_rows
+from quarry.operators.linalg import gram_entries, pack_rows, symmetric
 
 DEFAULT_DAY = "2026-03-16"
 DEFAULT_TOP_N = 1000
@@ -140,7 +140,7 @@ def package_pair_rules(log: DataFrame, day=DEFAULT_DAY, n: int = DEFAULT_TOP_N)
     top = top_packages(counts, n).select((F.col("rank") - 1).cast("int").alias("p"), "package", "users")
     day_users = pairs.select(F.countDistinct("user_id")).scalar()
     indicator = pairs.join(F.broadcast(top.select("p", "package")), "package")
-    gram = gram_entries(pack_rows(indicator, "user_id", "p"), n).where(F.col("i") != F.col("j"))
+    gram = symmetric(gram_entries(pack_rows(indicator, "user_id", "p"), n)).where(F.col("i") != F.col("j"))
     names_a = F.broadcast(top.select(F.col("p").alias("i"), F.col("package").alias("a"), F.col("users").alias("users_a")))
     names_b = F.broadcast(top.select(F.col("p").alias("j"), F.col("package").alias("b")))
     both = F.round(F.col("value")).cast("long")

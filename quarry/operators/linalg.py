@@ -50,12 +50,24 @@ def _dense_block(idx_lists, val_lists, n_cols: int) -> np.ndarray:
     return block
 
 
-def gram_entries(packed: DataFrame, n_cols: int) -> DataFrame:
-    """Nonzero entries of ``XᵀX`` for packed rows X with ``n_cols`` columns: ``(i, j, value)``.
+def fold_input(packed: DataFrame, fold_tasks: int | None = None) -> DataFrame:
+    """Limit a per-partition fold to ``fold_tasks`` tasks (default: the cluster's cores).
+
+    Each fold task emits one partial result of fixed size, so the shuffle that sums them
+    grows with the number of tasks, not with the data; merging partitions first (a
+    narrow coalesce) keeps that count at the number of cores.
+    """
+    target = fold_tasks or packed.sparkSession.sparkContext.defaultParallelism
+    return packed.coalesce(target) if packed.rdd.getNumPartitions() > target else packed
+
+
+def gram_entries(packed: DataFrame, n_cols: int, fold_tasks: int | None = None) -> DataFrame:
+    """Nonzero upper-triangle entries (``i <= j``) of ``XᵀX`` for packed rows X: ``(i, j, value)``.
 
     Each task folds its rows into one dense ``n_cols × n_cols`` partial product and
-    emits its nonzero cells; Spark then sums the partials per cell. Memory per task is
-    ``8 · n_cols²`` bytes, so ``n_cols`` must stay bounded (a vocabulary, a top-n list).
+    emits its nonzero cells on or above the diagonal; Spark then sums the partials per
+    cell. Memory per task is ``8 · n_cols²`` bytes, so ``n_cols`` must stay bounded (a
+    vocabulary, a top-n list). ``symmetric`` restores the lower triangle.
     """
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,19 +77,27 @@ def gram_entries(packed: DataFrame, n_cols: int) -> DataFrame:
             for start in range(0, len(idx), GRAM_CHUNK_ROWS):
                 block = _dense_block(idx[start : start + GRAM_CHUNK_ROWS], val[start : start + GRAM_CHUNK_ROWS], n_cols)
                 gram += block.T @ block
-        ii, jj = np.nonzero(gram)
+        ii, jj = np.nonzero(np.triu(gram))
         yield pd.DataFrame({"i": ii.astype(np.int32), "j": jj.astype(np.int32), "value": gram[ii, jj]})
 
     ship_package(packed.sparkSession)
-    partial = packed.select("idx", "val").mapInPandas(fold, GRAM_SCHEMA)
+    partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, GRAM_SCHEMA)
     return partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
+def symmetric(upper: DataFrame) -> DataFrame:
+    """Both triangles of a symmetric matrix given by its upper-triangle entries."""
+    mirrored = upper.where(F.col("i") < F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "value")
+    return upper.unionByName(mirrored)
+
+
 def collect_square(entries: DataFrame, n: int) -> np.ndarray:
-    """Bring a bounded ``n × n`` matrix of ``(i, j, value)`` entries to the driver."""
+    """Bring a bounded symmetric ``n × n`` matrix, given by one triangle, to the driver."""
     out = np.zeros((n, n))
     table = entries.toArrow()
-    out[table.column("i").to_numpy(), table.column("j").to_numpy()] = table.column("value").to_numpy()
+    i, j, v = table.column("i").to_numpy(), table.column("j").to_numpy(), table.column("value").to_numpy()
+    out[i, j] = v
+    out[j, i] = v
     return out
 
 
@@ -115,7 +135,7 @@ def _sparse_transpose_times(rows, cols, vals, y: np.ndarray, n_cols: int) -> tup
     return sorted_cols[starts], np.add.reduceat(contrib, starts, axis=0)
 
 
-def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, then_transpose: bool = False) -> DataFrame:
+def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, then_transpose: bool = False, fold_tasks: int | None = None) -> DataFrame:
     """Multiply packed rows X by a thin factor matrix F (``n_cols × l``), broadcast to tasks.
 
     Without ``then_transpose`` the result is ``X F`` as ``(row, vec)``. With it, each task
@@ -152,7 +172,7 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
         hit = np.nonzero(touched)[0]
         yield pd.DataFrame({"col": hit.astype(np.int32), "vec": list(z[hit])})
 
-    partial = packed.select("idx", "val").mapInPandas(fold, "col int, vec array<double>")
+    partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, "col int, vec array<double>")
     return partial.groupBy("col").agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec"))
 
 
