@@ -49,3 +49,13 @@ def test_pages_without_in_links_drop_out(spark):
     assert graph.pagerank(links, 3).count() == 0
     kept = {r.node: r.rank for r in graph.pagerank(links, 3, keep_all_nodes=True).collect()}
     assert set(kept) == {"X", "Y", "Z"} and kept["X"] == pytest.approx(0.15)
+
+
+def test_salted_heavy_sources_give_the_same_ranks(spark, odd):
+    links = plans.read_links(spark, odd)
+    plain = {r.node: r.rank for r in graph.pagerank(links, 10).collect()}
+    salted = {r.node: r.rank for r in graph.pagerank(links, 10, heavy_edges=1, salts=4).collect()}
+    assert set(plain) == set(salted)
+    assert all(abs(plain[k] - salted[k]) < 1e-9 for k in plain)
+    spread = graph.weighted_edges(links, heavy_edges=1, salts=4).table
+    assert spread.select("salt").distinct().count() > 1
