@@ -85,13 +85,14 @@ class WordCountStream:
             .partitionBy("batch_start", "batch_id")
             .parquet(self.parts_dir)
         )
-        touched = batch.select("batch_start").distinct()
-        touched.write.mode("overwrite").parquet(f"{self.ledger_dir}/batch_id={batch_id}")
-        self._touched().update(r[0] for r in touched.collect())
-        latest = batch.select(F.max("arrived_at")).first()[0]
+        # One small aggregate gives the windows this micro-batch touched and its latest arrival.
+        touched = batch.groupBy("batch_start").agg(F.max("arrived_at").alias("latest")).collect()
         batch.unpersist()
-        if latest is not None:
-            self.publish(before=latest)
+        ledger = self.spark.createDataFrame([(r["batch_start"],) for r in touched], "batch_start timestamp")
+        ledger.write.mode("overwrite").parquet(f"{self.ledger_dir}/batch_id={batch_id}")
+        self._touched().update(r["batch_start"] for r in touched)
+        if touched:
+            self.publish(before=max(r["latest"] for r in touched))
 
     def start(self, trigger_seconds: int | None = BATCH_SECONDS, available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Start the stream; ``available_now`` processes what is in the inbox and stops."""
