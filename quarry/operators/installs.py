@@ -93,6 +93,19 @@ def returning_users(log: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     return rows.groupBy("user_id").agg(F.countDistinct("report_date").alias("_days")).where(F.col("_days") == 2).select("user_id")
 
 
+def daily_returning_users(log: DataFrame) -> DataFrame:
+    """For every day after the first, the devices that also reported the calendar day before.
+
+    One semi-join of the distinct (date, device) pairs against themselves
+    shifted by a day, then a count per day; devices never skew it, as the key holds both.
+    """
+    days = log.where(F.col("user_id").isNotNull() & F.col("package").isNotNull() & F.col("report_date").isNotNull())
+    pairs = days.select("report_date", "user_id").distinct()
+    shifted = pairs.select(F.date_add("report_date", 1).alias("report_date"), "user_id")
+    back = pairs.join(shifted, ["report_date", "user_id"], "left_semi")
+    return back.groupBy("report_date").agg(F.count(F.lit(1)).alias("users"))
+
+
 def package_user_counts(log: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     """Distinct devices per package on ``day``."""
     return day_pairs(log, day).groupBy("package").agg(F.count(F.lit(1)).alias("users"))

@@ -171,6 +171,12 @@ def score_plots(spark: SparkSession, model, plots: DataFrame) -> tuple[DataFrame
     return C.predict(model, usable).select("plot_id", "prediction"), bad.unionByName(missing)
 
 
+def forest_confusion_matrix_query(spark, folder):
+    """Counts of true against predicted class for the forest on its test plots."""
+    model, data = _forest_model(spark, folder)
+    return C.confusion_matrix(C.predict(model, data.where(F.col("split") == "test")), spark)
+
+
 def forest_predict_query(spark, folder):
     model, _ = _forest_model(spark, folder)
     return score_plots(spark, model, read_plots(spark, f"{folder.rstrip('/')}/plots_to_score.parquet"))[0]

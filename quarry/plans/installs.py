@@ -77,6 +77,10 @@ def returning_users_query(spark, folder, day=ops.DEFAULT_DAY):
     return ops.returning_users(read_install_log(spark, folder), day)
 
 
+def daily_returning_users_query(spark, folder):
+    return ops.daily_returning_users(read_install_log(spark, folder))
+
+
 def package_user_counts_query(spark, folder, day=ops.DEFAULT_DAY):
     return ops.package_user_counts(read_install_log(spark, folder), day)
 
@@ -260,6 +264,14 @@ WHERE user_id IS NOT NULL AND package IS NOT NULL AND report_date IN (DATE '2026
 GROUP BY user_id HAVING count(DISTINCT report_date) = 2
 """
 
+DAILY_RETURNING_USERS_SQL = """
+WITH d AS (SELECT DISTINCT report_date, user_id FROM installs
+           WHERE report_date IS NOT NULL AND user_id IS NOT NULL AND package IS NOT NULL)
+SELECT a.report_date, CAST(count(*) AS BIGINT) AS users FROM d a
+WHERE EXISTS (SELECT 1 FROM d b WHERE b.user_id = a.user_id AND b.report_date = a.report_date - INTERVAL 1 DAY)
+GROUP BY a.report_date
+"""
+
 PACKAGE_USER_COUNTS_SQL = f"""
 SELECT package, CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM ({VALID_INSTALLS_SQL})
 WHERE report_date = DATE '2026-03-16' GROUP BY package

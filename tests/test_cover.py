@@ -40,6 +40,7 @@ def _row(numeric, wild, soil, cls):
 
 
 def test_parse_and_decode_goldens(spark):
+    # Plot lines made up for the test, including deliberately malformed ones.
     numeric = [1, 274, 15, 30, 2, 1982, 178, 242, 203, 1360]
     lines = [
         (1, _row(numeric, 2, 22, 5)),
@@ -101,6 +102,9 @@ def test_categorical_tree_and_forest(spark, small, baseline):
     assert plans.tree_train_categorical_query(spark, small).first().test_accuracy > max(0.8, baseline)
     forest = plans.forest_train_query(spark, small).first()
     assert forest.trees == 20 and forest.test_accuracy > 0.8
+    cells = plans.forest_confusion_matrix_query(spark, small).collect()
+    assert len(cells) == 49
+    assert sum(r.rows for r in cells if r.label == r.prediction) / sum(r.rows for r in cells) == pytest.approx(forest.test_accuracy)
     scored = plans.forest_predict_query(spark, small)
     assert scored.where(~F.col("prediction").between(0, 6)).count() == 0
     assert scored.count() > 0

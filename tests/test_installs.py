@@ -18,6 +18,7 @@ EXACT = [
     (plans.daily_new_installs_query, plans.DAILY_NEW_INSTALLS_SQL),
     (plans.install_day_cogroup_query, plans.INSTALL_DAY_COGROUP_SQL),
     (plans.returning_users_query, plans.RETURNING_USERS_SQL),
+    (plans.daily_returning_users_query, plans.DAILY_RETURNING_USERS_SQL),
     (plans.package_user_counts_query, plans.PACKAGE_USER_COUNTS_SQL),
     (plans.top_packages_query, plans.TOP_PACKAGES_SQL),
     (plans.rarest_packages_query, plans.RAREST_PACKAGES_SQL),
@@ -31,7 +32,7 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("query,sql", EXACT[9:], ids=["pairs", "daily"])
+@pytest.mark.parametrize("query,sql", EXACT[10:], ids=["pairs", "daily"])
 def test_matches_sql_at_small_scale(spark, small, query, sql):
     assert_same_rows(query(spark, small), small, sql)
 
@@ -52,6 +53,7 @@ def test_approximate_counts_are_close(spark, small):
 
 
 def _fixture_log(spark):
+    # A small install log made up for the test.
     rows = [
         ("2016-03-29", "u1", "a"),
         ("2016-03-29", "u2", "a"),

@@ -38,6 +38,7 @@ def test_matches_sql_at_small_scale(spark, small, query, sql):
 
 
 def test_name_and_alias_lines(spark):
+    # Dictionary lines made up for the test, several deliberately malformed.
     lines = spark.createDataFrame([("1\t Alpha ",), ("2\tBeta\tLive",), ("3",), ("x\tBad",), ("4\t",), (" 5\tPadded",), ("",)], "line string")
     assert rows_of(parse_artist_names(lines)) == [(1, "Alpha"), (2, "Beta\tLive"), (4, "")]
     alias_lines = spark.createDataFrame([("2\t1",), ("\t9",), ("3\tx",), ("5\t7",), ("5\t6",)], "line string")

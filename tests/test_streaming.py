@@ -24,6 +24,7 @@ def _text_file(folder, name, lines, seconds):
 
 
 def test_counts_reset_per_window_and_survive_restart(spark, scratch):
+    # Inbox files made up for the test.
     inbox = os.path.join(scratch, "inbox")
     stream = WordCountStream(spark, inbox, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     _text_file(inbox, "d1/f1.txt", ["a b a", ""], 1)
@@ -40,6 +41,7 @@ def test_counts_reset_per_window_and_survive_restart(spark, scratch):
 
 
 def test_line_ingest_lands_each_line_once(spark, scratch):
+    # Feed records made up for the test.
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")

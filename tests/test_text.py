@@ -60,6 +60,7 @@ def test_small_weighting_case(spark):
 
 
 def test_capitalised_stop_words_and_lemmas(spark):
+    # Text made up for the test.
     stops = spark.createDataFrame([("the",)], "word string")
     lemmas = spark.createDataFrame([("cats", "cat")], "form string, lemma string")
     docs = spark.createDataFrame([(1, "THE Cats, the cat. x2 ab")], "doc_id long, body string")

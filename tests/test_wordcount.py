@@ -23,6 +23,7 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def test_splitters(spark):
+    # Lines made up for the test, with odd spacing on purpose.
     lines = spark.createDataFrame([(" a  b  ",), ("",), ("   ",), ("A\tb a.",)], "line string")
     assert rows_of(word_count(lines)) == [("A\tb", 1), ("a", 1), ("a.", 1), ("b", 1)]
     assert rows_of(word_count(lines, keep_empty=True)) == [("", 3), ("A\tb", 1), ("a", 1), ("a.", 1), ("b", 1)]
