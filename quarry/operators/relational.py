@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import BUCKETS, hash_bucket, split_label
+from quarry.session import checkpoint_root
 
 
 def sample_by_hash(df: DataFrame, key_col: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
@@ -126,6 +127,7 @@ def with_global_position(df: DataFrame, order: list, position_col: str = "positi
     partition contents are fixed, each partition's row count gives its offset (a table
     with one row per partition), and rows are numbered within their partition.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
