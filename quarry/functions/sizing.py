@@ -1,4 +1,4 @@
-"""Size checks before broadcasting a join side or collecting a bounded table."""
+"""Size checks before broadcasting a join side."""
 
 from __future__ import annotations
 
@@ -18,10 +18,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
-
-def require_at_most(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` and raise if it is over ``max_rows``; returns the count."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, over the limit of {max_rows}")
-    return n
