@@ -225,13 +225,26 @@ def _query_matrix(qc: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     return ids, mat
 
 
-def docs_for_queries(spark: SparkSession, factors: Factors, vectors: DataFrame, n: int = TOP, max_queries_per_pass: int = 200_000) -> DataFrame:
+# Scores held at once by one task while ranking documents for queries (queries × documents).
+SCORE_BUDGET = 4_000_000
+
+
+def docs_for_queries(
+    spark: SparkSession,
+    factors: Factors,
+    vectors: DataFrame,
+    n: int = TOP,
+    max_queries_per_pass: int = 2_000,
+    score_budget: int = SCORE_BUDGET,
+) -> DataFrame:
     """For every query with vocabulary terms, the ``n`` best documents by ``(U S) · q``.
 
     Document coordinates stay distributed; the query matrix (queries × concepts, at most
     ``max_queries_per_pass`` rows per pass) is broadcast. Each task scores its documents
-    against all queries and keeps only its own top ``n`` per query, ranked by score
-    rounded to 6 places then document id; a final per-query window picks the global top.
+    against the pass's queries a slice at a time, holding at most ``score_budget`` scores,
+    and keeps a running top ``n`` per query ranked by score rounded to 6 places, then
+    document id; a final per-query window picks the global top from the tasks' lists.
+    Every document is scored, so the result is exact.
     """
     k = len(factors.sigma)
     ship_package(spark)
@@ -249,20 +262,23 @@ def docs_for_queries(spark: SparkSession, factors: Factors, vectors: DataFrame,
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             qids, qmat = shared.value
-            best_doc = np.full((len(qids), 0), 0, dtype=np.int64)
+            best_doc = np.zeros((len(qids), 0), dtype=np.int64)
             best_score = np.zeros((len(qids), 0))
+            step = max(1, score_budget // max(1, len(qids)) - n)
             for batch in batches:
                 if batch.empty:
                     continue
-                docs = batch["doc_id"].to_numpy(dtype=np.int64)
-                dmat = np.stack(batch["vec"].to_numpy())
-                scores = qmat @ dmat.T  # queries × docs in this batch
-                all_docs = np.concatenate([best_doc, np.broadcast_to(docs, (len(qids), len(docs)))], axis=1)
-                all_scores = np.concatenate([best_score, scores], axis=1)
-                keep = min(n, all_scores.shape[1])
-                order = np.lexsort((all_docs, -np.round(all_scores, 6)), axis=1)[:, :keep]
-                best_doc = np.take_along_axis(all_docs, order, axis=1)
-                best_score = np.take_along_axis(all_scores, order, axis=1)
+                all_docs = batch["doc_id"].to_numpy(dtype=np.int64)
+                all_vecs = np.stack(batch["vec"].to_numpy())
+                for start in range(0, len(all_docs), step):
+                    docs = all_docs[start : start + step]
+                    scores = qmat @ all_vecs[start : start + step].T  # queries × documents of this slice
+                    cand_docs = np.concatenate([best_doc, np.broadcast_to(docs, (len(qids), len(docs)))], axis=1)
+                    cand_scores = np.concatenate([best_score, scores], axis=1)
+                    keep = min(n, cand_scores.shape[1])
+                    order = np.lexsort((cand_docs, -np.round(cand_scores, 6)), axis=1)[:, :keep]
+                    best_doc = np.take_along_axis(cand_docs, order, axis=1)
+                    best_score = np.take_along_axis(cand_scores, order, axis=1)
             if best_doc.shape[1]:
                 yield pd.DataFrame(
                     {"query_id": np.repeat(qids, best_doc.shape[1]), "doc_id": best_doc.ravel(), "score": best_score.ravel()}

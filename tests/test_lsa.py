@@ -132,3 +132,11 @@ def test_large_setting_within_one_percent(spark, request, which):
     got = lsa.factorise(spark, corpus, 100, method="iterative").sigma
     assert len(got) == len(exact)
     assert np.all(np.abs(got - exact) <= 0.01 * exact)
+
+
+def test_docs_for_query_in_small_slices_and_passes(spark, fitted):
+    folder, corpus, factors, a, docs, vocab = fitted
+    vectors = plans._query_vectors(spark, folder, corpus)
+    whole = sorted(lsa.docs_for_queries(spark, factors, vectors).collect())
+    sliced = sorted(lsa.docs_for_queries(spark, factors, vectors, max_queries_per_pass=4, score_budget=50).collect())
+    assert [(r.query_id, r.rank, r.doc_id) for r in sliced] == [(r.query_id, r.rank, r.doc_id) for r in whole]
