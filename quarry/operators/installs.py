@@ -59,14 +59,18 @@ def new_installs(log: DataFrame, day=DEFAULT_DAY) -> DataFrame:
 def daily_new_installs(log: DataFrame) -> DataFrame:
     """New installs for every day after the first, each against its previous calendar day.
 
-    One anti-join of the distinct triples against themselves shifted by a day; the
-    join key includes the package, so a package on every device does not skew it.
+    The valid rows are clustered once by (device, package); within that clustering the
+    repeats are dropped and each report date is compared with the previous date of the
+    same device and package. A (device, package) key holds at most one row per day, so
+    the single shuffle cannot be skewed by a package that is on every device.
     """
-    triples = valid_rows(log).select("report_date", "user_id", "package").distinct()
-    shifted = triples.select(F.date_add("report_date", 1).alias("report_date"), "user_id", "package")
-    first_day = valid_rows(log).select(F.min("report_date")).scalar()
-    fresh = triples.where(F.col("report_date") > first_day)
-    return fresh.join(shifted, ["report_date", "user_id", "package"], "left_anti")
+    valid = valid_rows(log).select("report_date", "user_id", "package")
+    first_day = valid.select(F.min("report_date")).scalar()
+    triples = valid.repartition("user_id", "package").distinct()
+    previous = F.lag("report_date").over(Window.partitionBy("user_id", "package").orderBy("report_date"))
+    marked = triples.withColumn("_previous", previous)
+    fresh = (F.col("_previous").isNull()) | (F.col("_previous") != F.date_sub("report_date", 1))
+    return marked.where(fresh & (F.col("report_date") > first_day)).select("report_date", "user_id", "package")
 
 
 def day_cogroup(log: DataFrame, day=DEFAULT_DAY) -> DataFrame:
