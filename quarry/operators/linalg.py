@@ -24,6 +24,8 @@ from quarry.session import ship_package
 GRAM_SCHEMA = "i int, j int, value double"
 # Rows folded into one dense block at a time when forming a Gram matrix.
 GRAM_CHUNK_ROWS = 2048
+# Values per emitted row when a task sends its partial product of a subspace pass.
+BLOCK_VALUES = 65536
 
 
 def pack_rows(entries: DataFrame, row_col: str, col_col: str, value_col: str | None = None) -> DataFrame:
@@ -139,8 +141,9 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
     """Multiply packed rows X by a thin factor matrix F (``n_cols × l``), broadcast to tasks.
 
     Without ``then_transpose`` the result is ``X F`` as ``(row, vec)``. With it, each task
-    also folds ``Xᵀ (X F)`` for its rows and emits per-column partial vectors, which are
-    summed into ``(col, vec)``; that is one step of subspace iteration on ``XᵀX``.
+    also folds ``Xᵀ (X F)`` for its rows and emits it in blocks of consecutive columns
+    (about ``BLOCK_VALUES`` values per row), which are summed into ``(block, vec)``; that
+    is one step of subspace iteration on ``XᵀX``. ``collect_blocks`` rebuilds the matrix.
     Rows are handled as sparse entries, so a task needs memory for its entries times
     ``l`` and one ``n_cols × l`` accumulator. The broadcast holds ``8 · n_cols · l``
     bytes, bounded by the caller's vocabulary size and subspace width.
@@ -159,6 +162,8 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
 
         return packed.mapInPandas(apply, f"row {packed.schema['row'].dataType.simpleString()}, vec array<double>")
 
+    block_cols = max(1, BLOCK_VALUES // width)
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         f = shared.value
         z = np.zeros((n_cols, width))
@@ -169,11 +174,25 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
             ids, part = _sparse_transpose_times(rows, cols, vals, y, n_cols)
             z[ids] += part
             touched[ids] = True
-        hit = np.nonzero(touched)[0]
-        yield pd.DataFrame({"col": hit.astype(np.int32), "vec": list(z[hit])})
+        starts = [b for b in range(0, n_cols, block_cols) if touched[b : b + block_cols].any()]
+        yield pd.DataFrame({"block": [b // block_cols for b in starts], "vec": [z[b : b + block_cols].ravel() for b in starts]})
+
+    partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, "block int, vec array<double>")
+    return partial.groupBy("block").agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec"))
+
 
-    partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, "col int, vec array<double>")
-    return partial.groupBy("col").agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec"))
+def collect_blocks(df: DataFrame, n: int, width: int) -> np.ndarray:
+    """Bring a bounded ``n × width`` matrix stored as ``(block, vec)`` column blocks to the driver."""
+    block_cols = max(1, BLOCK_VALUES // width)
+    out = np.zeros((n, width))
+    table = df.select("block", "vec").toArrow()
+    blocks = table.column("block").to_numpy()
+    values = table.column("vec").combine_chunks()
+    for pos, block in enumerate(blocks):
+        start = int(block) * block_cols
+        rows = min(block_cols, n - start)
+        out[start : start + rows] = values[pos].values.to_numpy().reshape(rows, width)
+    return out
 
 
 def collect_rows(df: DataFrame, index_col: str, vec_col: str, n: int, width: int) -> np.ndarray:

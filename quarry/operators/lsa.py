@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.linalg import (
-    collect_rows,
+    collect_blocks,
     collect_square,
     gram_entries,
     normalize_rows,
@@ -88,7 +88,7 @@ def iterative_right_factors(
     basis, _ = np.linalg.qr(rng.standard_normal((n_terms, width)))
     product = None
     for i in range(passes + 1):
-        product = collect_rows(project_rows(packed, basis, spark, then_transpose=True), "col", "vec", n_terms, width)
+        product = collect_blocks(project_rows(packed, basis, spark, then_transpose=True), n_terms, width)
         if i < passes:
             basis, _ = np.linalg.qr(product)
     small = basis.T @ product
