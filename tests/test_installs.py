@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from conftest import assert_same_rows, rows_of, sql_rows
@@ -104,3 +105,18 @@ def test_report_job_writes_tables(spark, odd, scratch):
     assert {r.question: r.value for r in summary.collect()} == dict(zip(["rows", "users", "days"], sql_rows(odd, plans.INSTALL_LOG_SUMMARY_SQL)[0]))
     assert rows_of(spark.read.parquet(f"{out}/top_packages")) == sql_rows(odd, plans.TOP_PACKAGES_SQL)
     assert rows_of(spark.read.parquet(f"{out}/package_pair_rules")) == sql_rows(odd, plans.PACKAGE_PAIR_RULES_SQL)
+
+
+def test_tab_separated_log_reads_with_schema(spark, scratch):
+    # Log lines made up for the test: an empty user field, padding kept, a bad date.
+    path = f"{scratch}/log"
+    os.makedirs(path)
+    with open(f"{path}/part-0.txt", "w") as fh:
+        fh.write("2026-03-16\tu1\tcom.a\n2026-03-16\t\tcom.b\n2026-03-16\tu2\t com.c \nnot-a-date\tu3\tcom.d\n")
+    rows = sorted(plans.read_install_tsv(spark, path).collect(), key=lambda r: (r.user_id or "", r.package))
+    assert [(str(r.report_date), r.user_id, r.package) for r in rows] == [
+        ("2026-03-16", None, "com.b"),
+        ("2026-03-16", "u1", "com.a"),
+        ("2026-03-16", "u2", " com.c "),
+        ("None", "u3", "com.d"),
+    ]

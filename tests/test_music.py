@@ -124,3 +124,18 @@ def test_wide_ids_are_reindexed_and_mapped_back(spark):
     assert {r.id for r in table.where("side = 'artist'").collect()} == {wide * 3 + a for a in range(8)}
     recs = factors.recommend(2).collect()
     assert len(recs) == 12 and all(r.artist_id > wide for r in recs)
+
+
+def test_recommendation_job_names_each_pick(spark, odd, scratch):
+    out = plans.artist_recommendations(
+        spark, f"{odd}/plays.parquet", f"{odd}/artist_names.parquet", f"{odd}/artist_aliases.parquet", f"{scratch}/recs"
+    )
+    names = {}
+    for r in plans.names_of(spark, odd).collect():
+        names[r.artist_id] = min(names.get(r.artist_id, r.name), r.name)
+    rows = out.collect()
+    assert rows and all(r.name == names.get(r.artist_id) for r in rows)
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r.user_id, []).append((r.rank, r.score))
+    assert all([s for _, s in sorted(v)] == sorted((s for _, s in v), reverse=True) for v in by_user.values())
