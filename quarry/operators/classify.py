@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -180,17 +181,23 @@ class GridRow:
     validation_accuracy: float
 
 
-def grid_search(train: DataFrame, validation: DataFrame, grid: dict, score_train: bool = False) -> list[GridRow]:
+def grid_search(train: DataFrame, validation: DataFrame, grid: dict, score_train: bool = False, parallelism: int = 4) -> list[GridRow]:
     """Fit one tree per setting on ``train`` and score ``validation`` (and ``train`` if asked).
 
     Both inputs should be cached vector tables; each fit is a distributed Spark ML job.
+    Up to ``parallelism`` settings are fitted at once as concurrent Spark jobs, as
+    Spark ML's own validation estimators do; rows come back in grid order.
     """
-    rows = []
-    for impurity, depth, bins in itertools.product(grid["impurity"], grid["max_depth"], grid["max_bins"]):
+    settings = list(itertools.product(grid["impurity"], grid["max_depth"], grid["max_bins"]))
+
+    def run(setting: tuple[str, int, int]) -> GridRow:
+        impurity, depth, bins = setting
         model = tree(impurity, depth, bins).fit(train)
         train_acc = accuracy_value(predict(model, train)) if score_train else None
-        rows.append(GridRow(impurity, depth, bins, train_acc, accuracy_value(predict(model, validation))))
-    return rows
+        return GridRow(impurity, depth, bins, train_acc, accuracy_value(predict(model, validation)))
+
+    with ThreadPool(max(1, min(parallelism, len(settings)))) as pool:
+        return pool.map(run, settings)
 
 
 def best_setting(rows: list[GridRow]) -> GridRow:
