@@ -37,34 +37,42 @@ def stand_in_predictions(spark, folder) -> DataFrame:
 
 
 def cover_rows_parse_query(spark, folder):
+    """Labelled plot lines parsed into 54 features and a 0-based class; bad lines are left out."""
     return parsed(spark, folder)
 
 
 def cover_rows_decode_query(spark, folder):
+    """Parsed plots with the two one-hot blocks collapsed to category indexes (12 features)."""
     return C.decode_one_hot(parsed(spark, folder))
 
 
 def cover_split_query(spark, folder):
+    """Each parsed plot with its repeatable 80/10/10 split name."""
     return split_plots(spark, folder).select("plot_id", "split")
 
 
 def class_priors_query(spark, folder):
+    """Rows and share of each class within each split."""
     return C.class_priors(split_plots(spark, folder))
 
 
 def random_baseline_query(spark, folder):
+    """Accuracy of guessing classes at training frequencies, scored on validation."""
     return C.random_baseline(C.class_priors(split_plots(spark, folder)))
 
 
 def confusion_matrix_query(spark, folder):
+    """True against predicted class counts for a fixed stand-in prediction on the test plots."""
     return C.confusion_matrix(stand_in_predictions(spark, folder), spark)
 
 
 def class_precision_recall_query(spark, folder):
+    """Per-class precision and recall for the stand-in prediction on the test plots."""
     return C.precision_recall(stand_in_predictions(spark, folder), spark)
 
 
 def accuracy_query(spark, folder):
+    """Share of test plots the stand-in prediction gets right."""
     return C.accuracy(stand_in_predictions(spark, folder))
 
 
@@ -90,6 +98,7 @@ def tree_train_query(spark, folder):
 
 
 def tree_predict_query(spark, folder):
+    """The shallow tree's class for every test plot, beside its true class."""
     _, train, _, test = _numeric_splits(spark, folder)
     return C.predict(C.tree("gini", 4, 100).fit(train), test).select("plot_id", "label", "prediction")
 
@@ -123,11 +132,13 @@ def _numeric_grid(spark, folder):
 
 
 def tree_grid_search_query(spark, folder):
+    """Validation accuracy of eight tree settings on the 54 raw features."""
     rows = _numeric_grid(spark, folder)[0]
     return spark.createDataFrame([(r.impurity, r.max_depth, r.max_bins, r.validation_accuracy) for r in rows], GRID_SCHEMA)
 
 
 def tree_grid_search_categorical_query(spark, folder):
+    """Training and validation accuracy of twelve tree settings with categorical features."""
     data = decoded_with_categories(spark, folder)
     rows = C.grid_search(data.where(F.col("split") == "train"), data.where(F.col("split") == "validation"), C.CATEGORICAL_GRID, score_train=True)
     return spark.createDataFrame(
@@ -154,6 +165,7 @@ def _forest_model(spark, folder):
 
 
 def forest_train_query(spark, folder):
+    """Test accuracy of the 20-tree forest on the decoded features with a 90/10 split."""
     model, data = _forest_model(spark, folder)
     acc = C.accuracy(C.predict(model, data.where(F.col("split") == "test")))
     return acc.select(F.lit(model.getNumTrees).cast("int").alias("trees"), F.col("accuracy").alias("test_accuracy"))
@@ -178,6 +190,7 @@ def forest_confusion_matrix_query(spark, folder):
 
 
 def forest_predict_query(spark, folder):
+    """The forest's class for every valid unlabelled plot with both categories present."""
     model, _ = _forest_model(spark, folder)
     return score_plots(spark, model, read_plots(spark, f"{folder.rstrip('/')}/plots_to_score.parquet"))[0]
 
@@ -222,6 +235,7 @@ def cover_type_training(spark: SparkSession, plots_path: str, out_dir: str, seed
 
 
 def cover_type_training_query(spark, folder):
+    """The end-to-end training job's metrics table, written under the checkpoint folder."""
     from quarry.session import scratch_path
 
     return cover_type_training(spark, f"{folder.rstrip('/')}/cover_plots.parquet", scratch_path(spark, "cover-type"))

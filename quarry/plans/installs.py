@@ -54,38 +54,47 @@ def quarantine_reason() -> F.Column:
 
 
 def install_log_summary_query(spark, folder):
+    """Lines, distinct devices and distinct report dates of the whole log."""
     return ops.summary(read_install_log(spark, folder))
 
 
 def install_dates_query(spark, folder):
+    """Each report date with its number of lines."""
     return ops.report_dates(read_install_log(spark, folder))
 
 
 def new_installs_query(spark, folder, day=ops.DEFAULT_DAY):
+    """Packages each device reports on the day but not on the day before."""
     return ops.new_installs(read_install_log(spark, folder), day)
 
 
 def daily_new_installs_query(spark, folder):
+    """New installs for every day against its previous calendar day."""
     return ops.daily_new_installs(read_install_log(spark, folder))
 
 
 def install_day_cogroup_query(spark, folder, day=ops.DEFAULT_DAY):
+    """Each device's package lists of the day before and of the day, side by side."""
     return ops.day_cogroup(read_install_log(spark, folder), day)
 
 
 def returning_users_query(spark, folder, day=ops.DEFAULT_DAY):
+    """Devices that reported both on the day and on the day before."""
     return ops.returning_users(read_install_log(spark, folder), day)
 
 
 def daily_returning_users_query(spark, folder):
+    """For every day, how many devices also reported the day before."""
     return ops.daily_returning_users(read_install_log(spark, folder))
 
 
 def package_user_counts_query(spark, folder, day=ops.DEFAULT_DAY):
+    """Distinct devices per package on the day."""
     return ops.package_user_counts(read_install_log(spark, folder), day)
 
 
 def top_packages_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_TOP_N):
+    """The packages on the most devices on the day, ranked."""
     return ops.top_packages(ops.package_user_counts(read_install_log(spark, folder), day), n)
 
 
@@ -95,18 +104,22 @@ def rarest_packages_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_TOP_
 
 
 def package_pair_rules_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_TOP_N):
+    """Support and confidence of ordered pairs of the day's top packages."""
     return ops.package_pair_rules(read_install_log(spark, folder), day, n)
 
 
 def package_daily_users_query(spark, folder):
+    """Distinct devices per package for every day."""
     return ops.package_daily_users(read_install_log(spark, folder))
 
 
 def package_users_approx_query(spark, folder):
+    """Approximate distinct devices per package and day."""
     return ops.package_daily_users_approx(read_install_log(spark, folder))
 
 
 def daily_users_approx_query(spark, folder):
+    """Approximate distinct reporting devices per day."""
     return ops.daily_users_approx(read_install_log(spark, folder))
 
 

@@ -24,6 +24,7 @@ def _sigma_table(factors: lsa.Factors) -> DataFrame:
 
 
 def lsa_svd_query(spark, folder):
+    """The ten largest singular values of the TF-IDF matrix."""
     return _sigma_table(factors_of(spark, folder)[1])
 
 
@@ -34,18 +35,22 @@ def lsa_svd_large_query(spark, folder):
 
 
 def concept_top_terms_query(spark, folder):
+    """Each concept's ten terms with the largest loading."""
     return lsa.concept_top_terms(factors_of(spark, folder)[1])
 
 
 def concept_top_docs_query(spark, folder):
+    """Each concept's ten documents with the largest weight."""
     return lsa.concept_top_docs(factors_of(spark, folder)[1])
 
 
 def doc_concept_coords_query(spark, folder):
+    """Every corpus document's coordinates in concept space (U times S)."""
     return factors_of(spark, folder)[1].coords
 
 
 def doc_concept_unit_query(spark, folder):
+    """Document concept coordinates scaled to unit length."""
     return lsa.doc_unit_coords(factors_of(spark, folder)[1])
 
 
@@ -55,11 +60,13 @@ def _first_term(corpus: text.Corpus) -> str | None:
 
 
 def related_terms_query(spark, folder, term: str | None = None):
+    """The ten terms closest to a term by cosine in concept space."""
     corpus, factors = factors_of(spark, folder)
     return lsa.related_terms(factors, term if term is not None else _first_term(corpus))
 
 
 def related_docs_query(spark, folder, doc_id: int | None = None):
+    """The ten documents closest to a document by cosine in concept space."""
     _, factors = factors_of(spark, folder)
     if doc_id is None:
         doc_id = lsa.doc_unit_coords(factors).select(F.min("doc_id")).first()[0]
@@ -67,6 +74,7 @@ def related_docs_query(spark, folder, doc_id: int | None = None):
 
 
 def docs_for_term_query(spark, folder, term: str | None = None):
+    """The ten documents scoring highest for a term in concept space."""
     corpus, factors = factors_of(spark, folder)
     return lsa.docs_for_term(factors, term if term is not None else _first_term(corpus))
 
@@ -78,10 +86,12 @@ def _query_vectors(spark, folder, corpus: text.Corpus) -> DataFrame:
 
 
 def query_vector_query(spark, folder):
+    """Each search query's vocabulary terms with their idf."""
     return _query_vectors(spark, folder, load_corpus(spark, folder))
 
 
 def docs_for_query_query(spark, folder):
+    """The ten best documents for every search query through concept space."""
     corpus, factors = factors_of(spark, folder)
     return lsa.docs_for_queries(spark, factors, _query_vectors(spark, folder, corpus))
 
@@ -121,6 +131,7 @@ def lsa_concepts(
 
 
 def lsa_concepts_query(spark, folder):
+    """The end-to-end concept report, written under the checkpoint folder."""
     from quarry.session import scratch_path
 
     return lsa_concepts(spark, folder, scratch_path(spark, "lsa"))

@@ -35,42 +35,52 @@ def ratings_of(spark, folder):
 
 
 def play_id_stats_query(spark, folder):
+    """Count, mean, population deviation, minimum and maximum of user and artist ids."""
     return relational.column_stats(plays_of(spark, folder), ["user_id", "artist_id"])
 
 
 def user_play_stats_query(spark, folder):
+    """Per user: total plays, play rows and mean plays per row."""
     return recommend.user_play_stats(plays_of(spark, folder))
 
 
 def user_artist_lists_query(spark, folder):
+    """Per user, the sorted artist ids of all their play rows."""
     return recommend.user_artist_lists(plays_of(spark, folder))
 
 
 def plays_total_query(spark, folder):
+    """The whole play-count column folded to one summary row."""
     return recommend.plays_total(plays_of(spark, folder))
 
 
 def plays_bucket_max_sum_query(spark, folder):
+    """Maximum play count per artist-id bucket, floored at zero, summed."""
     return relational.max_then_sum(plays_of(spark, folder), "play_count", F.col("artist_id") % 4)
 
 
 def user_bucket_max_sum_query(spark, folder):
+    """The same max-then-sum fold for every user."""
     return relational.max_then_sum(plays_of(spark, folder), "play_count", F.col("artist_id") % 4, keys=["user_id"])
 
 
 def scan_artist_names_query(spark, folder):
+    """Valid artist dictionary lines as (artist_id, name)."""
     return names_of(spark, folder)
 
 
 def scan_artist_aliases_query(spark, folder):
+    """Each misspelt artist id with its smallest canonical target."""
     return aliases_of(spark, folder)
 
 
 def build_ratings_query(spark, folder):
+    """Summed plays per user and canonical artist."""
     return ratings_of(spark, folder)
 
 
 def user_history_query(spark, folder):
+    """Names of the distinct artists each user played, by raw ids."""
     return recommend.user_history(plays_of(spark, folder), names_of(spark, folder))
 
 
@@ -80,18 +90,22 @@ def recommended_names_query(spark, folder):
 
 
 def top_artists_query(spark, folder):
+    """The 100 canonical artists with the most plays, with listener counts."""
     return recommend.top_artists(ratings_of(spark, folder), 100)
 
 
 def als_train_query(spark, folder):
+    """Implicit ALS factors for every user and canonical artist."""
     return recommend.fit_factors(ratings_of(spark, folder)).factor_table()
 
 
 def recommend_top_n_query(spark, folder):
+    """Every user's five best artists, played ones included."""
     return recommend.fit_factors(ratings_of(spark, folder)).recommend(recommend.TOP_N)
 
 
 def recommend_unseen_query(spark, folder):
+    """Every user's five best artists they have not played."""
     ratings = ratings_of(spark, folder).persist()
     return recommend.fit_factors(ratings).recommend_unseen(ratings, recommend.TOP_N)
 
@@ -127,6 +141,7 @@ def artist_recommendations(
 
 
 def artist_recommendations_query(spark, folder):
+    """The end-to-end named recommendations, written under the checkpoint folder."""
     from quarry.session import scratch_path
 
     base = folder.rstrip("/")

@@ -55,18 +55,22 @@ def text_filter_docs_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_frequencies_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each kept term in each corpus document."""
     return load_corpus(spark, folder).term_freqs.select("doc_id", "term", F.col("tf").cast("long"))
 
 
 def doc_frequencies_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The 500-term vocabulary by document frequency, with dense ids."""
     return load_corpus(spark, folder).vocabulary
 
 
 def inverse_doc_frequencies_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Unsmoothed inverse document frequency of each vocabulary term."""
     return load_corpus(spark, folder).idf
 
 
 def tfidf_matrix_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Length-normalised TF-IDF weight of each vocabulary term in each document."""
     return load_corpus(spark, folder).weights
 
 

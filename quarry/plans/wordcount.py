@@ -20,10 +20,12 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str, keep_
 
 
 def word_count_query(spark, folder):
+    """Word counts over all feed lines, empty tokens dropped."""
     return word_count(read_table(spark, folder, "feed_lines").select("line"))
 
 
 def word_count_keep_empty_query(spark, folder):
+    """Word counts with the classic splitter's empty tokens."""
     return word_count(read_table(spark, folder, "feed_lines").select("line"), keep_empty=True)
 
 
