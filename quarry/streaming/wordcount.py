@@ -9,8 +9,9 @@ with a dynamic partition overwrite, so a micro-batch replayed after a restart re
 own output instead of adding to it; the checkpoint makes sure every file is read by
 exactly one committed micro-batch. A window's final counts are the sum of its partial
 counts over micro-batches, read with partition pruning on the window. A small ledger
-(``ledger/batch_id=N``) records which windows each micro-batch touched, so finding open
-windows never scans the counts.
+(``ledger/batch_id=N``) records which windows each micro-batch touched; on a restart the
+windows later than the last published one are reopened, so finding open windows never
+scans the counts and the driver only keeps the few windows still open.
 
 Files arrive in order, so once a file with a later arrival is seen, every earlier
 window is complete; its top words are then published to ``top/batch_start=...``.
@@ -49,9 +50,9 @@ class WordCountStream:
         self.batch_seconds = batch_seconds
         self.top_n = top_n
         self._max_files = None
-        # Windows touched and windows published, read from disk once and then kept current.
-        self._touched_cache: set | None = None
-        self._published_cache: set | None = None
+        # Windows seen but not yet published; windows complete in arrival order, so this
+        # stays small however long the stream runs. Loaded from disk once per start.
+        self._open_cache: set | None = None
 
     @property
     def parts_dir(self) -> str:
@@ -90,14 +91,14 @@ class WordCountStream:
         batch.unpersist()
         ledger = self.spark.createDataFrame([(r["batch_start"],) for r in touched], "batch_start timestamp")
         ledger.write.mode("overwrite").parquet(f"{self.ledger_dir}/batch_id={batch_id}")
-        self._touched().update(r["batch_start"] for r in touched)
+        self._open().update(r["batch_start"] for r in touched)
         if touched:
             self.publish(before=max(r["latest"] for r in touched))
 
     def start(self, trigger_seconds: int | None = BATCH_SECONDS, available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Start the stream; ``available_now`` processes what is in the inbox and stops."""
         self._max_files = max_files_per_trigger
-        self._touched_cache = self._published_cache = None
+        self._open_cache = None
         writer = self._lines().writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
         return writer.start()
@@ -114,27 +115,26 @@ class WordCountStream:
             parts = parts.where(F.col("batch_start").isin(windows))
         return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
 
-    def _touched(self) -> set:
-        if self._touched_cache is None:
-            self._touched_cache = set()
+    def _open(self) -> set:
+        """Windows in the ledger that are later than the last published window."""
+        if self._open_cache is None:
+            self._open_cache = set()
             if _exists(self.spark, self.ledger_dir):
-                self._touched_cache = {r[0] for r in self.spark.read.parquet(self.ledger_dir).select("batch_start").distinct().collect()}
-        return self._touched_cache
-
-    def _published(self) -> set:
-        if self._published_cache is None:
-            self._published_cache = set()
-            if _exists(self.spark, self.top_dir):
-                self._published_cache = {r[0] for r in self.spark.read.parquet(self.top_dir).select("batch_start").distinct().collect()}
-        return self._published_cache
+                ledger = self.spark.read.parquet(self.ledger_dir).select("batch_start").distinct()
+                if _exists(self.spark, self.top_dir):
+                    last = self.spark.read.parquet(self.top_dir).select(F.max("batch_start")).first()[0]
+                    if last is not None:
+                        ledger = ledger.where(F.col("batch_start") > F.lit(last))
+                self._open_cache = {r[0] for r in ledger.collect()}
+        return self._open_cache
 
     def publish(self, before: dt.datetime | None = None) -> None:
-        """Write the top words of every unpublished window that ends at or before ``before``.
+        """Write the top words of every open window that ends at or before ``before``.
 
-        With ``before=None`` all windows are published (the stream has stopped).
+        With ``before=None`` all open windows are published (the stream has stopped).
         """
         length = dt.timedelta(seconds=self.batch_seconds)
-        windows = [w for w in self._touched() - self._published() if before is None or w + length <= before]
+        windows = [w for w in self._open() if before is None or w + length <= before]
         if not windows:
             return
         ready = self.counts(windows)
@@ -146,7 +146,7 @@ class WordCountStream:
             .partitionBy("batch_start")
             .parquet(self.top_dir)
         )
-        self._published().update(windows)
+        self._open().difference_update(windows)
 
     def finish(self) -> None:
         """Publish the windows still open when the stream stopped."""
