@@ -133,12 +133,30 @@ def as_vectors(df: DataFrame, categorical: bool = False) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "features"], vec)
 
 
-# Deep trees split many nodes per pass over the data: cache node ids between passes and
-# give each pass more room for split statistics.
-NODE_MEMORY_MB = 1024
+# Bounds of the per-task memory for split statistics: deep trees split more nodes per
+# pass with more room, but every concurrent task holds its own share of the heap.
+NODE_MEMORY_MIN_MB = 64
+NODE_MEMORY_MAX_MB = 1024
 
 
-def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42) -> DecisionTreeClassifier:
+def node_memory_mb(spark: SparkSession) -> int:
+    """Per-task memory for tree split statistics: a quarter of each task slot's heap share.
+
+    Local sessions read the JVM heap and core count; on a cluster the executor memory
+    and cores settings are used. The result is clamped to 64 MB to 1 GB.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
+        slots = sc.defaultParallelism
+    else:
+        heap_mb = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(conf.get("spark.executor.memory", "1g"))
+        slots = int(conf.get("spark.executor.cores", "1"))
+    return int(min(NODE_MEMORY_MAX_MB, max(NODE_MEMORY_MIN_MB, heap_mb // (4 * max(1, slots)))))
+
+
+def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42, memory_mb: int = 256) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         impurity=impurity,
         maxDepth=max_depth,
@@ -147,11 +165,13 @@ def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed:
         labelCol="label",
         featuresCol="features",
         cacheNodeIds=max_depth > 10,
-        maxMemoryInMB=NODE_MEMORY_MB,
+        maxMemoryInMB=memory_mb,
     )
 
 
-def forest(trees: int = 20, impurity: str = "entropy", max_depth: int = 30, max_bins: int = 300, subset: str = "sqrt", seed: int = 42) -> RandomForestClassifier:
+def forest(
+    trees: int = 20, impurity: str = "entropy", max_depth: int = 30, max_bins: int = 300, subset: str = "sqrt", seed: int = 42, memory_mb: int = 256
+) -> RandomForestClassifier:
     return RandomForestClassifier(
         numTrees=trees,
         impurity=impurity,
@@ -162,7 +182,7 @@ def forest(trees: int = 20, impurity: str = "entropy", max_depth: int = 30, max_
         labelCol="label",
         featuresCol="features",
         cacheNodeIds=True,
-        maxMemoryInMB=NODE_MEMORY_MB,
+        maxMemoryInMB=memory_mb,
     )
 
 
@@ -181,7 +201,9 @@ class GridRow:
     validation_accuracy: float
 
 
-def grid_search(train: DataFrame, validation: DataFrame, grid: dict, score_train: bool = False, parallelism: int = 4) -> list[GridRow]:
+def grid_search(
+    train: DataFrame, validation: DataFrame, grid: dict, score_train: bool = False, parallelism: int = 4, memory_mb: int = 256
+) -> list[GridRow]:
     """Fit one tree per setting on ``train`` and score ``validation`` (and ``train`` if asked).
 
     Both inputs should be cached vector tables; each fit is a distributed Spark ML job.
@@ -192,7 +214,7 @@ def grid_search(train: DataFrame, validation: DataFrame, grid: dict, score_train
 
     def run(setting: tuple[str, int, int]) -> GridRow:
         impurity, depth, bins = setting
-        model = tree(impurity, depth, bins).fit(train)
+        model = tree(impurity, depth, bins, memory_mb=memory_mb).fit(train)
         train_acc = accuracy_value(predict(model, train)) if score_train else None
         return GridRow(impurity, depth, bins, train_acc, accuracy_value(predict(model, validation)))
 
