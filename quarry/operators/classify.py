@@ -140,7 +140,7 @@ NODE_MEMORY_MAX_MB = 1024
 
 
 def node_memory_mb(spark: SparkSession) -> int:
-    """Per-task memory for tree split statistics: a quarter of each task slot's heap share.
+    """Per-task memory for tree split statistics: half of each task slot's heap share.
 
     Local sessions read the JVM heap and core count; on a cluster the executor memory
     and cores settings are used. The result is clamped to 64 MB to 1 GB.
@@ -153,7 +153,7 @@ def node_memory_mb(spark: SparkSession) -> int:
     else:
         heap_mb = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(conf.get("spark.executor.memory", "1g"))
         slots = int(conf.get("spark.executor.cores", "1"))
-    return int(min(NODE_MEMORY_MAX_MB, max(NODE_MEMORY_MIN_MB, heap_mb // (4 * max(1, slots)))))
+    return int(min(NODE_MEMORY_MAX_MB, max(NODE_MEMORY_MIN_MB, heap_mb // (2 * max(1, slots)))))
 
 
 def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42, memory_mb: int = 256) -> DecisionTreeClassifier:
