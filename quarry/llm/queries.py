@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, line_dedup, packing
+from quarry.llm import byte_bpe, line_dedup, packing, suffix_dedup
 from quarry.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -45,3 +45,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Line counts and the digest of what each document keeps once repeated lines are gone."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to strings of 100 bytes that occur earlier in the corpus."""
+    cut = suffix_dedup.cut_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
