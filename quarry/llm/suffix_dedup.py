@@ -83,7 +83,9 @@ def blocks(texts: list[bytes], length: int) -> Iterator[Blocks]:
         own = piece[new]
         rows = np.array([row for row, _ in pieces[low:high]])
         shifts = np.array([start for _, start in pieces[low:high]]) - begins
-        yield Blocks(rows[own], shifts[own], starts[new], starts[ends], anchor[new], grams[anchor[new]], buffer)
+        # Anchors have small hashes; mixed again they spread evenly over the slots.
+        gram = rolling.mix(grams[anchor[new]])
+        yield Blocks(rows[own], shifts[own], starts[new], starts[ends], anchor[new], gram, buffer)
 
 
 def _sorted_texts(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
