@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, line_dedup, packing, suffix_dedup
+from quarry.llm import byte_bpe, jaccard_join, line_dedup, packing, suffix_dedup
 from quarry.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -52,3 +52,8 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     cut = suffix_dedup.cut_repeats(read_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
