@@ -14,7 +14,9 @@ them with every similar set:
 Segments are taken in order until they absorb enough, so most sets index a part of theirs.
 Shingles that many documents hold would make costly keys, so the universe leaves them out;
 a set that has too few others is also indexed over the whole universe. Pairs that share a
-key are verified on their full sets.
+key are verified on their full sets: first every document against the smallest one under
+the key, then only those pairs that are still apart and whose parity bitmaps leave open
+that they are similar.
 """
 
 from __future__ import annotations
@@ -153,6 +155,55 @@ def index_keys(tokens: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
     return np.unique(np.concatenate(keys)) if keys else tokens[:0]
 
 
+def parity_marks(tokens: np.ndarray) -> np.ndarray:
+    """A bitmap in which every hash flips one bit; it has about two bits for each hash.
+
+    Two sets differ in at least as many hashes as their bitmaps differ in bits. Joining the
+    halves of a bitmap by exclusive or gives the bitmap of half the size.
+    """
+    bits = 1 << max(6, (2 * len(tokens)).bit_length())
+    flips = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(bool)).view(np.uint64)
+
+
+def _folded(marks: list[bytes]) -> np.ndarray:
+    """Bitmaps of several sets, halved until they have one size."""
+    words = min(map(len, marks)) // 8
+    rows = []
+    for value in marks:
+        row = np.frombuffer(value, np.uint64)
+        while len(row) > words:
+            row = row[: len(row) // 2] ^ row[len(row) // 2 :]
+        rows.append(row)
+    return np.array(rows)
+
+
+def _rival_pairs(percent: int):
+    """Pairs in different components that share a key and that their bitmaps don't rule out."""
+
+    def run(table: pa.Table) -> pa.Table:
+        key, doc, part, away, done, size = (table[name].to_numpy() for name in ("key", "doc_id", "part", "away", "done", "size"))
+        marks = table["marks"].combine_chunks()
+        order = np.argsort(key, kind="stable")
+        order = order[~done[order]]
+        _, begin, count = np.unique(key[order], return_index=True, return_counts=True)
+        live = np.add.reduceat(away[order].astype(int), begin) if len(order) else count
+        found = [np.empty((0, 2), np.int64)]
+        for start, n in zip(begin[(live > 0) & (count > 1)].tolist(), count[(live > 0) & (count > 1)].tolist(), strict=True):
+            rows = order[start : start + n]
+            bitmap = _folded(marks.take(pa.array(rows)).to_pylist())
+            for block in np.array_split(np.flatnonzero(away[rows]), n * n // 500_000 + 1):
+                differ = np.bitwise_count(bitmap[block][:, None] ^ bitmap[None]).sum(-1, dtype=np.int64)
+                a, b = rows[block][:, None], rows[None]
+                possible = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
+                left, right = np.nonzero(possible & (part[a] != part[b]))
+                found.append(np.sort(np.column_stack([doc[rows[block[left]]], doc[rows[right]]]), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+    return run
+
+
 def _digest(tokens: np.ndarray) -> bytes:
     return blake2b(tokens.tobytes(), digest_size=16).digest()
 
@@ -161,13 +212,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set, as its size, a digest and the packed hashes."""
     for batch in batches:
         rows = list(shingle_sets(arrow.texts(batch["text"])))
-        columns = [batch["doc_id"], pa.array(map(len, rows), pa.int64()), pa.array(map(_digest, rows), pa.binary()), pa.array([r.tobytes() for r in rows], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "digest", "tokens"])
+        columns = [batch["doc_id"], pa.array(map(len, rows), pa.int64()), pa.array(map(_digest, rows), pa.binary()), pa.array([r.tobytes() for r in rows], pa.binary()), pa.array([parity_marks(r).tobytes() for r in rows], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "digest", "tokens", "marks"])
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _sets(batches):
-        yield batch.select(["doc_id", "size", "digest"])
+    for batch in batches:
+        rows = list(shingle_sets(arrow.texts(batch["text"])))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, rows), pa.int64()), pa.array(map(_digest, rows), pa.binary())], names=["doc_id", "size", "digest"])
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +347,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     entries.groupBy("slot").applyInArrow(_groups, "key long, doc_id long, pivot long").write.parquet(path)
     groups = spark.read.parquet(path)
     path = scratch_path(spark, "candidate-sets")
-    documents.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, size long, digest binary, tokens binary").write.parquet(path)
+    documents.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, size long, digest binary, tokens binary, marks binary").write.parquet(path)
     sets = spark.read.parquet(path)
 
     # First each document against the smallest one that shares a key with it.
@@ -305,10 +357,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     part = F.coalesce("component", "doc_id")
     placed = groups.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "pivot", part.alias("part"))
     home = placed.where("doc_id = pivot").select("key", F.col("part").alias("home"))
-    placed = placed.join(home, "key")
-    away = placed.where("part <> home").select("key", F.col("doc_id").alias("a"), F.col("part").alias("part_a"))
-    others = placed.where("doc_id <> pivot").select("key", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), (F.col("part") != F.col("home")).alias("away"))
-    pairs = away.join(others, "key").where("part_a <> part_b and (not away or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rivals = placed.join(home, "key").join(sets.select("doc_id", "size", "marks"), "doc_id")
+    rivals = rivals.select(F.pmod(F.xxhash64("key"), F.lit(arrow.partitions(spark))).alias("slot"), "key", "doc_id", "part", (F.col("part") != F.col("home")).alias("away"), (F.col("doc_id") == F.col("pivot")).alias("done"), "size", "marks")
+    pairs = rivals.groupBy("slot").applyInArrow(_rival_pairs(percent), "a long, b long").distinct()
     labels = components(links.union(_verified(pairs, sets, percent)))
 
     sizes = documents.mapInArrow(_sizes, "doc_id long, size long, digest binary")
