@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, jaccard_join, line_dedup, packing, suffix_dedup
+from quarry.llm import byte_bpe, jaccard_join, line_dedup, neighbours, packing, suffix_dedup, toxicity
 from quarry.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -57,3 +57,16 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probabilities of good quality and of toxicity, and whether it is toxic."""
+    documents = read_table(spark, folder, "documents")
+    chain = toxicity.fit(documents, read_table(spark, folder, "labels"), ["quality", "toxic"])
+    return chain.score(documents).withColumn("toxic", (F.col("p_toxic") >= 0.5).cast("int"))
