@@ -121,7 +121,7 @@ def fit(documents: DataFrame, labels: DataFrame, categories: Sequence[str], most
     names = [f"is_{category}" for category in categories]
     known = labels.select(F.col("doc_id").cast("long"), *[F.col(c).cast("double").alias(n) for c, n in zip(categories, names, strict=True)]).dropna()
     chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen.select("doc_id"), "doc_id", "left_semi")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")  # at most most_rows ids
     rows = texts.mapInArrow(_beginnings, "doc_id long, words array<string>").join(chosen, "doc_id").checkpoint()
     total = rows.count()
     sums = rows.agg(*[F.coalesce(F.sum(name), F.lit(0.0)) for name in names]).first()
