@@ -53,14 +53,18 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     nearest = F.max(F.struct((-F.col("level")).alias("near"), "source"))
     parents = quoted.groupBy("conv_id", "turn").agg(nearest.alias("best")).select("conv_id", "turn", F.col("best.source").alias("parent_turn")).checkpoint()
 
-    # Every round doubles how far back a message looks.
-    heads = parents.withColumnRenamed("parent_turn", "thread_turn")
+    # Every round doubles how far back a message looks; those that reach the start are settled.
+    moving, settled = parents.withColumnRenamed("parent_turn", "thread_turn"), None
     while True:
+        heads = moving if settled is None else moving.union(settled)
         further = heads.select("conv_id", F.col("turn").alias("thread_turn"), F.col("thread_turn").alias("further"))
-        stepped = heads.join(further, ["conv_id", "thread_turn"], "left").checkpoint()
-        heads = stepped.select("conv_id", "turn", F.coalesce("further", "thread_turn").alias("thread_turn"))
-        if stepped.where("further is not null").isEmpty():
+        stepped = moving.join(further, ["conv_id", "thread_turn"], "left").checkpoint()
+        done = stepped.where("further is null").select("conv_id", "turn", "thread_turn")
+        settled = done if settled is None else settled.union(done)
+        moving = stepped.where("further is not null").select("conv_id", "turn", F.col("further").alias("thread_turn"))
+        if moving.isEmpty():
             break
+    heads = settled
     linked = messages.join(parents, ["conv_id", "turn"], "left").join(heads, ["conv_id", "turn"], "left")
     thread = F.coalesce("thread_turn", "turn")
     return linked.select("conv_id", thread.alias("thread_turn"), "turn", "parent_turn", "role", without_quotes(F.col("text")).alias("text")).orderBy("conv_id", "thread_turn", "turn")
