@@ -35,7 +35,7 @@ def _install_ingest(spark, a):
     from quarry.plans.installs import INSTALL_LOG_SCHEMA, ingest_install_log
 
     raw = spark.read.schema(INSTALL_LOG_SCHEMA).parquet(a.log)
-    ingest_install_log(spark, raw, a.table, slice_days=a.slice_days)
+    ingest_install_log(spark, raw, a.table)
 
 
 def _install_report(spark, a):
@@ -99,7 +99,6 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("install-ingest", help="fold a raw install log into a table partitioned by day")
     s.add_argument("--log", required=True)
     s.add_argument("--table", required=True)
-    s.add_argument("--slice-days", type=int, default=7)
     s.set_defaults(run=_install_ingest)
 
     s = sub.add_parser("install-report", help="the five standard install-log answers for a day")

@@ -38,11 +38,11 @@ def split_on_spaces_keep_empty(line: Column) -> Column:
     """
     # Remove the run of trailing spaces, then split. An all-space line becomes the
     # empty string after trimming, which must give no tokens rather than one.
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, r" +\z", "")
     parts = F.split(trimmed, " ")
     return F.when((line != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>")).otherwise(parts)
 
 
 def strip_control_and_spaces(text: Column) -> Column:
     """Remove leading and trailing characters at or below U+0020 (spaces, tabs)."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

@@ -133,27 +133,15 @@ def as_vectors(df: DataFrame, categorical: bool = False) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "features"], vec)
 
 
-# Bounds of the per-task memory for split statistics: deep trees split more nodes per
-# pass with more room, but every concurrent task holds its own share of the heap.
-NODE_MEMORY_MIN_MB = 64
-NODE_MEMORY_MAX_MB = 1024
+# Memory for split statistics and the number of training partitions. Both decide which rows
+# and nodes a forest samples together, so they are fixed rather than taken from the machine.
+NODE_MEMORY_MB = 128
+TRAINING_PARTITIONS = 64
 
 
-def node_memory_mb(spark: SparkSession) -> int:
-    """Per-task memory for tree split statistics: half of each task slot's heap share.
-
-    Local sessions read the JVM heap and core count; on a cluster the executor memory
-    and cores settings are used. The result is clamped to 64 MB to 1 GB.
-    """
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
-        slots = sc.defaultParallelism
-    else:
-        heap_mb = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(conf.get("spark.executor.memory", "1g"))
-        slots = int(conf.get("spark.executor.cores", "1"))
-    return int(min(NODE_MEMORY_MAX_MB, max(NODE_MEMORY_MIN_MB, heap_mb // (2 * max(1, slots)))))
+def training_layout(rows: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deal rows out by plot and sort them, so that a fit is the same on every machine."""
+    return rows.repartition(partitions, "plot_id").sortWithinPartitions("plot_id")
 
 
 def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42, memory_mb: int = 256) -> DecisionTreeClassifier:

@@ -106,8 +106,10 @@ def daily_returning_users(log: DataFrame) -> DataFrame:
     days = log.where(F.col("user_id").isNotNull() & F.col("package").isNotNull() & F.col("report_date").isNotNull())
     pairs = days.select("report_date", "user_id").distinct()
     shifted = pairs.select(F.date_add("report_date", 1).alias("report_date"), "user_id")
-    back = pairs.join(shifted, ["report_date", "user_id"], "left_semi")
-    return back.groupBy("report_date").agg(F.count(F.lit(1)).alias("users"))
+    back = pairs.join(shifted, ["report_date", "user_id"], "left_semi").groupBy("report_date").agg(F.count(F.lit(1)).alias("users"))
+    reported = days.select("report_date").distinct()
+    later = reported.join(F.broadcast(reported.agg(F.min("report_date").alias("_first"))), F.col("report_date") > F.col("_first")).select("report_date")
+    return later.join(back, "report_date", "left").select("report_date", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
 
 
 def package_user_counts(log: DataFrame, day=DEFAULT_DAY) -> DataFrame:

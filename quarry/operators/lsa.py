@@ -43,8 +43,9 @@ from quarry.session import ship_package
 
 N_CONCEPTS = 10
 TOP = 10
-# A singular value this small relative to the largest is treated as zero.
-ZERO_TOLERANCE = 1e-10
+# A singular value this small relative to the largest is treated as zero. Eigenvalues are
+# its square and exact to about 1e-13 of the largest, so smaller values would be noise.
+ZERO_TOLERANCE = 1e-6
 
 
 @dataclass
@@ -62,7 +63,7 @@ def _keep_nonzero(values: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray,
     sigma = np.sqrt(np.clip(values, 0.0, None))
     if len(sigma) == 0:
         return sigma, vectors
-    keep = sigma > ZERO_TOLERANCE * max(sigma[0], 1.0)
+    keep = sigma > ZERO_TOLERANCE * sigma[0]
     return sigma[keep], vectors[:, keep]
 
 

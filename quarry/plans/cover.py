@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import classify as C
+from quarry.session import scratch_path
 from quarry.sources.cover import PLOT_SCHEMA, parse_plots
 from quarry.sources.tables import spread
 
@@ -37,8 +38,14 @@ def stand_in_predictions(spark, folder) -> DataFrame:
 
 
 def cover_rows_parse_query(spark, folder):
-    """Labelled plot lines parsed into 54 features and a 0-based class; bad lines are left out."""
-    return parsed(spark, folder)
+    """Labelled plot lines parsed into 54 features and a 0-based class.
+
+    Lines that do not parse are written, with plot and reason, to a new folder
+    ``cover-quarantine-...`` beside the checkpoints.
+    """
+    good, bad = parse_plots(read_plots(spark, f"{folder.rstrip('/')}/cover_plots.parquet"))
+    bad.write.parquet(scratch_path(spark, "cover-quarantine"))
+    return good
 
 
 def cover_rows_decode_query(spark, folder):
@@ -111,7 +118,7 @@ def tree_confusion_matrix_query(spark, folder):
 def tree_train_categorical_query(spark, folder):
     """Deep tree (entropy, depth 30, 300 bins) with wilderness and soil as categories."""
     data = decoded_with_categories(spark, folder)
-    model = C.tree("entropy", 30, 300, memory_mb=C.node_memory_mb(spark)).fit(data.where(F.col("split") == "train"))
+    model = C.tree("entropy", 30, 300, memory_mb=C.NODE_MEMORY_MB).fit(data.where(F.col("split") == "train"))
     return C.accuracy(C.predict(model, data.where(F.col("split") == "test"))).select(F.col("accuracy").alias("test_accuracy"))
 
 
@@ -128,7 +135,7 @@ CATEGORICAL_GRID_SCHEMA = T.StructType(GRID_SCHEMA.fields[:3] + [T.StructField("
 
 def _numeric_grid(spark, folder):
     vectors, train, validation, test = _numeric_splits(spark, folder)
-    return C.grid_search(train, validation, C.NUMERIC_GRID, memory_mb=C.node_memory_mb(spark)), vectors, train, validation, test
+    return C.grid_search(train, validation, C.NUMERIC_GRID, memory_mb=C.NODE_MEMORY_MB), vectors, train, validation, test
 
 
 def tree_grid_search_query(spark, folder):
@@ -141,7 +148,7 @@ def tree_grid_search_categorical_query(spark, folder):
     """Training and validation accuracy of twelve tree settings with categorical features."""
     data = decoded_with_categories(spark, folder)
     rows = C.grid_search(
-        data.where(F.col("split") == "train"), data.where(F.col("split") == "validation"), C.CATEGORICAL_GRID, score_train=True, memory_mb=C.node_memory_mb(spark)
+        data.where(F.col("split") == "train"), data.where(F.col("split") == "validation"), C.CATEGORICAL_GRID, score_train=True, memory_mb=C.NODE_MEMORY_MB
     )
     return spark.createDataFrame(
         [(r.impurity, r.max_depth, r.max_bins, r.train_accuracy, r.validation_accuracy) for r in rows], CATEGORICAL_GRID_SCHEMA
@@ -153,7 +160,7 @@ def tree_refit_holdout_query(spark, folder):
     rows, vectors, _, _, test = _numeric_grid(spark, folder)
     best = C.best_setting(rows)
     fit_rows = vectors.where(F.col("split").isin("train", "validation"))
-    model = C.tree(best.impurity, best.max_depth, best.max_bins, memory_mb=C.node_memory_mb(spark)).fit(fit_rows)
+    model = C.tree(best.impurity, best.max_depth, best.max_bins, memory_mb=C.NODE_MEMORY_MB).fit(fit_rows)
     test_acc = C.accuracy_value(C.predict(model, test))
     fit_acc = C.accuracy_value(C.predict(model, fit_rows))
     schema = "impurity string, max_depth int, max_bins int, test_accuracy double, fit_accuracy double"
@@ -162,7 +169,7 @@ def tree_refit_holdout_query(spark, folder):
 
 def _forest_model(spark, folder):
     data = decoded_with_categories(spark, folder, C.SPLIT_90_10)
-    model = C.forest(memory_mb=C.node_memory_mb(spark)).fit(data.where(F.col("split") == "train"))
+    model = C.forest(memory_mb=C.NODE_MEMORY_MB).fit(C.training_layout(data.where(F.col("split") == "train")))
     return model, data
 
 
@@ -192,9 +199,15 @@ def forest_confusion_matrix_query(spark, folder):
 
 
 def forest_predict_query(spark, folder):
-    """The forest's class for every valid unlabelled plot with both categories present."""
+    """The forest's class for every valid unlabelled plot with both categories present.
+
+    The other plots are written, with their reason, to a new folder ``score-quarantine-...``
+    beside the checkpoints.
+    """
     model, _ = _forest_model(spark, folder)
-    return score_plots(spark, model, read_plots(spark, f"{folder.rstrip('/')}/plots_to_score.parquet"))[0]
+    scored, bad = score_plots(spark, model, read_plots(spark, f"{folder.rstrip('/')}/plots_to_score.parquet"))
+    bad.write.parquet(scratch_path(spark, "score-quarantine"))
+    return scored
 
 
 def cover_type_training(spark: SparkSession, plots_path: str, out_dir: str, seed: int = 42) -> DataFrame:
@@ -216,7 +229,7 @@ def cover_type_training(spark: SparkSession, plots_path: str, out_dir: str, seed
     priors = C.class_priors(labelled)
     forest_data = C.decode_one_hot(C.with_splits(good, C.SPLIT_90_10, seed)).where(C.has_categories())
     forest_vectors = C.as_vectors(forest_data, categorical=True).persist()
-    forest_model = C.forest(seed=seed, memory_mb=C.node_memory_mb(spark)).fit(forest_vectors.where(F.col("split") == "train"))
+    forest_model = C.forest(seed=seed, memory_mb=C.NODE_MEMORY_MB).fit(C.training_layout(forest_vectors.where(F.col("split") == "train")))
     forest_acc = C.accuracy(C.predict(forest_model, forest_vectors.where(F.col("split") == "test")))
 
     def metric(name: str, df: DataFrame, col: str) -> DataFrame:

@@ -32,16 +32,14 @@ def read_install_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_install_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of ``date<TAB>user<TAB>package`` lines, read with an explicit schema."""
-    return (
-        spark.read.schema(INSTALL_TSV_SCHEMA)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("escape", "")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """A folder of ``date<TAB>user<TAB>package`` lines, one row for every line.
+
+    Empty and missing fields and dates not written as ``yyyy-MM-dd`` are null.
+    """
+    fields = F.split("value", "\t")
+    day, user, package = (F.nullif(F.get(fields, i), F.lit("")) for i in range(3))
+    day = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day).try_cast("date")
+    return spark.read.text(path).select(day.alias("report_date"), user.alias("user_id"), package.alias("package"))
 
 
 def quarantine_reason() -> F.Column:
@@ -153,82 +151,49 @@ def install_log_report(spark: SparkSession, log: DataFrame, out_dir: str, day=op
     return spark.read.parquet(f"{out_dir}/summary")
 
 
-def _existing_slices(spark: SparkSession, progress_dir: str) -> set[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(progress_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return set()
-    done = set()
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("slice=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.add(int(name.split("=", 1)[1]))
-    return done
-
-
 def _path_exists(spark: SparkSession, p: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(p)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def ingest_install_log(
-    spark: SparkSession,
-    raw: DataFrame,
-    table_dir: str,
-    slice_days: int = 7,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Fold raw log rows into a deduplicated table partitioned by ``report_date``.
-
-    Rows are taken in arrival slices of ``slice_days`` days of ``received_at``, oldest
-    first. For each slice: invalid rows go to ``quarantine/slice=N`` with their reason;
-    valid rows are reduced to one row per (date, user, package) with the earliest
-    arrival; keys the table already holds are dropped by an anti-join against just the
-    touched day partitions; the rest are appended to their day's partition; finally
-    ``progress/slice=N`` marks the slice done.
-
-    Because slices are taken in arrival order, a key already in the table always has the
-    earlier arrival, so appending new keys is a complete upsert and no partition is ever
-    rewritten. A run stopped at any point resumes at the first unmarked slice; replaying
-    a slice appends nothing twice, because its committed rows are then already present.
-    ``stop_after`` ends the run after that many slices, to exercise a resume.
-    Returns the table as read back.
+def ingest_install_log(spark: SparkSession, raw: DataFrame, table_dir: str, files_per_day: int = 8) -> DataFrame:
+    """Merge a delivery of raw log rows into a deduplicated table, and return the table.
+
+    The table holds one row for each (date, user, package) with its earliest arrival,
+    whatever the order and the cut of the deliveries. A delivery appends only keys that are
+    new or arrived earlier than known; reading takes the smallest arrival of each key. So a
+    delivery may be repeated, and one that was stopped is simply run again. Each raw row is
+    read once, and of the table only the days that the delivery touches. Each distinct
+    invalid row is kept in ``quarantine`` with its reason.
     """
-    data_dir = f"{table_dir}/data"
-    progress_dir = f"{table_dir}/progress"
-    raw = raw.withColumn("_slice", F.floor(F.unix_seconds("received_at") / F.lit(86400 * slice_days)).cast("long"))
-    slices = sorted(r["_slice"] for r in raw.select("_slice").distinct().collect())
-    done = _existing_slices(spark, progress_dir)
-    processed = 0
-    for s in slices:
-        if s in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        batch = raw.where(F.col("_slice") == s).drop("_slice")
-        reason = quarantine_reason()
-        batch.where(reason.isNotNull()).withColumn("reason", reason).write.mode("overwrite").parquet(
-            f"{table_dir}/quarantine/slice={s}"
-        )
-        staged = ops.valid_rows(batch).groupBy(*KEY).agg(F.min("received_at").alias("first_received_at")).persist()
-        fresh = staged
-        days = [r["report_date"] for r in staged.select("report_date").distinct().collect()]
-        if days and _path_exists(spark, data_dir):
-            held = spark.read.parquet(data_dir).where(F.col("report_date").isin(days)).select(*KEY)
-            fresh = fresh.join(held, KEY, "left_anti")
-        fresh.write.mode("append").partitionBy("report_date").parquet(data_dir)
-        staged.unpersist()
-        spark.createDataFrame([(s,)], "slice long").write.mode("overwrite").parquet(f"{progress_dir}/slice={s}")
-        processed += 1
-    if not _path_exists(spark, data_dir):
-        return spark.createDataFrame([], T.StructType(INSTALL_LOG_SCHEMA.fields[:3] + [T.StructField("first_received_at", T.TimestampType())]))
-    return spark.read.parquet(data_dir).select(*KEY, "first_received_at")
+    data_dir, quarantine_dir = f"{table_dir}/data", f"{table_dir}/quarantine"
+    raw = raw.select(*KEY, "received_at")
+    invalid = raw.withColumn("reason", quarantine_reason()).where("reason is not null").distinct()
+    if _path_exists(spark, quarantine_dir):
+        held = spark.read.parquet(quarantine_dir).alias("held")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in [*KEY, "received_at"]]
+        invalid = invalid.alias("new").join(held, same, "left_anti")
+    invalid.write.mode("append").parquet(quarantine_dir)
+
+    fresh = ops.valid_rows(raw).groupBy(*KEY).agg(F.min("received_at").alias("first_received_at"))
+    if _path_exists(spark, data_dir):
+        days = [r["report_date"] for r in ops.valid_rows(raw).select("report_date").distinct().collect()]
+        held = spark.read.parquet(data_dir).where(F.col("report_date").isin(days)).groupBy(*KEY).agg(F.min("first_received_at").alias("known"))
+        fresh = fresh.join(held, KEY, "left").where("known is null or first_received_at < known").drop("known")
+    clustered = fresh.repartition("report_date", F.pmod(F.xxhash64("user_id"), F.lit(files_per_day)))
+    clustered.write.mode("append").partitionBy("report_date").parquet(data_dir)
+    return read_ingested(spark, table_dir)
+
+
+def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ingested log: ``report_date, user_id, package, first_received_at``."""
+    kinds = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("package", T.StringType()), T.StructField("first_received_at", T.TimestampType()), T.StructField("report_date", T.DateType())])
+    return spark.read.schema(kinds).parquet(f"{table_dir}/data").groupBy(*KEY).agg(F.min("first_received_at").alias("first_received_at"))
 
 
 def install_log_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the ``installs`` table in weekly arrival slices into a fresh table folder."""
+    """Ingest the ``installs`` table into a fresh table folder."""
     from quarry.session import scratch_path
 
     raw = spark.read.schema(INSTALL_LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/installs.parquet")
@@ -280,9 +245,9 @@ GROUP BY user_id HAVING count(DISTINCT report_date) = 2
 DAILY_RETURNING_USERS_SQL = """
 WITH d AS (SELECT DISTINCT report_date, user_id FROM installs
            WHERE report_date IS NOT NULL AND user_id IS NOT NULL AND package IS NOT NULL)
-SELECT a.report_date, CAST(count(*) AS BIGINT) AS users FROM d a
-WHERE EXISTS (SELECT 1 FROM d b WHERE b.user_id = a.user_id AND b.report_date = a.report_date - INTERVAL 1 DAY)
-GROUP BY a.report_date
+SELECT a.report_date, CAST(count(b.user_id) AS BIGINT) AS users
+FROM d a LEFT JOIN d b ON b.user_id = a.user_id AND b.report_date = a.report_date - INTERVAL 1 DAY
+WHERE a.report_date > (SELECT min(report_date) FROM d) GROUP BY a.report_date
 """
 
 PACKAGE_USER_COUNTS_SQL = f"""

@@ -32,7 +32,7 @@ def _checked(plots: DataFrame, labelled: bool) -> DataFrame:
         .when(~F.forall(fields, lambda x: x.rlike(INTEGER_FIELD)), F.lit("a field is not an integer"))
         .when(~label_ok, F.lit("class outside 1 to 7"))
     )
-    return plots.select("plot_id", fields.alias("_fields"), reason.alias("reason"))
+    return plots.select("plot_id", "line", fields.alias("_fields"), reason.alias("reason"))
 
 
 def parse_plots(plots: DataFrame, labelled: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -50,5 +50,5 @@ def parse_plots(plots: DataFrame, labelled: bool = True) -> tuple[DataFrame, Dat
         parsed = good.select("plot_id", features, (F.element_at("_fields", -1).try_cast("double") - 1).alias("label"))
     else:
         parsed = good.select("plot_id", features)
-    bad = checked.where(F.col("reason").isNotNull()).join(plots.select("plot_id", "line"), "plot_id").select("plot_id", "line", "reason")
+    bad = checked.where(F.col("reason").isNotNull()).select("plot_id", "line", "reason")
     return parsed, bad

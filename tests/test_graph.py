@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from rows import assert_same_rows
 
 from quarry.operators import graph
 from quarry.plans import graph as plans

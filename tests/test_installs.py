@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import assert_same_rows, rows_of, sql_rows
+from rows import assert_same_rows, rows_of, sql_rows
 from pyspark.sql import functions as F
 
 from quarry.operators import installs as ops
@@ -84,18 +84,16 @@ def test_small_log_questions(spark):
     assert rows_of(ops.returning_users(log, "2016-03-30")) == [("u1",), ("u2",)]
 
 
-def test_ingest_resumes_without_loss_or_repeats(spark, odd, scratch):
+def test_ingest_is_the_same_for_any_order_and_cut_of_deliveries(spark, odd, scratch):
     raw = spark.read.schema(plans.INSTALL_LOG_SCHEMA).parquet(f"{odd}/installs.parquet")
-    table = f"{scratch}/installs"
-    partial = plans.ingest_install_log(spark, raw, table, slice_days=3, stop_after=2)
-    assert partial.count() > 0
-    full = plans.ingest_install_log(spark, raw, table, slice_days=3)
-    again = plans.ingest_install_log(spark, raw, table, slice_days=3)
     want = sql_rows(odd, plans.INSTALL_LOG_INGEST_SQL)
-    assert rows_of(full) == want
-    assert rows_of(again) == want
-    quarantined = spark.read.parquet(f"{table}/quarantine").count()
-    assert quarantined == raw.where(plans.quarantine_reason().isNotNull()).count()
+    early, late = (raw.where(f"received_at {sign} timestamp'2026-03-14 12:00:00'") for sign in ("<", ">="))
+    for name, deliveries in {"in order": [early, late], "late first": [late, early], "again whole": [early, raw, raw]}.items():
+        for delivery in deliveries:
+            table = plans.ingest_install_log(spark, delivery, f"{scratch}/{name}")
+        assert rows_of(table) == want
+        invalid = raw.where(plans.quarantine_reason().isNotNull()).distinct()
+        assert spark.read.parquet(f"{scratch}/{name}/quarantine").count() == invalid.count()
 
 
 def test_report_job_writes_tables(spark, odd, scratch):
@@ -112,11 +110,18 @@ def test_tab_separated_log_reads_with_schema(spark, scratch):
     path = f"{scratch}/log"
     os.makedirs(path)
     with open(f"{path}/part-0.txt", "w") as fh:
-        fh.write("2026-03-16\tu1\tcom.a\n2026-03-16\t\tcom.b\n2026-03-16\tu2\t com.c \nnot-a-date\tu3\tcom.d\n")
-    rows = sorted(plans.read_install_tsv(spark, path).collect(), key=lambda r: (r.user_id or "", r.package))
+        fh.write("2026-03-16\tu1\tcom.a\n2026-03-16\t\tcom.b\n2026-03-16\tu2\t com.c \nnot-a-date\tu3\tcom.d\n\t\t\n")
+    rows = sorted(plans.read_install_tsv(spark, path).collect(), key=lambda r: (r.user_id or "", r.package or ""))
     assert [(str(r.report_date), r.user_id, r.package) for r in rows] == [
+        ("None", None, None),
         ("2026-03-16", None, "com.b"),
         ("2026-03-16", "u1", "com.a"),
         ("2026-03-16", "u2", " com.c "),
         ("None", "u3", "com.d"),
     ]
+
+
+def test_a_day_without_returning_devices_counts_zero(spark):
+    # Reports made up for the test: nobody of the 29th reports on the 30th.
+    log = spark.sql("select * from values (date'2016-03-29', 'u1', 'a'), (date'2016-03-30', 'u2', 'a') as t(report_date, user_id, package)")
+    assert [r.users for r in ops.daily_returning_users(log).collect()] == [0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows
+from rows import assert_same_rows
 
 from quarry.operators import lsa
 from quarry.plans import lsa as plans
@@ -140,3 +140,13 @@ def test_docs_for_query_in_small_slices_and_passes(spark, fitted):
     whole = sorted(lsa.docs_for_queries(spark, factors, vectors).collect())
     sliced = sorted(lsa.docs_for_queries(spark, factors, vectors, max_queries_per_pass=4, score_budget=50).collect())
     assert [(r.query_id, r.rank, r.doc_id) for r in sliced] == [(r.query_id, r.rank, r.doc_id) for r in whole]
+
+
+@pytest.mark.parametrize("method", ["exact", "iterative"])
+def test_zero_singular_values_are_left_out(spark, method):
+    # Three articles made up for the test, two of them equal, so the matrix has rank two.
+    entries = [(1, 0, 0.6), (1, 1, 0.8), (2, 0, 0.6), (2, 1, 0.8), (3, 2, 1.0)]
+    packed = lsa.pack_rows(spark.createDataFrame(entries, "doc_id long, term_id int, weight double"), "doc_id", "term_id", "weight")
+    find = lsa.exact_right_factors if method == "exact" else lambda *a: lsa.iterative_right_factors(spark, *a)
+    sigma, vectors = find(packed, 5, 5)
+    assert np.allclose(sigma, [2**0.5, 1.0]) and vectors.shape == (5, 2)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, rows_of
+from rows import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend

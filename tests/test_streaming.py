@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import os
 
-from conftest import rows_of
+from rows import rows_of
 
 from quarry.streaming.ingest import read_landed, start_line_ingest
 from quarry.streaming.wordcount import WordCountStream

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, rows_of
+from rows import assert_same_rows, rows_of
 
 from quarry.operators.wordcount import word_count
 from quarry.plans import wordcount as plans
@@ -38,3 +38,9 @@ def test_folder_job(spark, scratch):
         fh.write("a c\n")
     out = plans.word_count_job(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"))
     assert rows_of(out) == [("a", 3), ("b", 1), ("c", 2)]
+
+
+def test_line_ends_inside_a_line_are_not_its_end(spark):
+    # Lines made up for the test: a carriage return and a Unicode line separator after a space.
+    lines = spark.createDataFrame([("a \r",), ("b \u2028",)], "line string")
+    assert rows_of(word_count(lines, keep_empty=True)) == [("\r", 1), ("a", 1), ("b", 1), ("\u2028", 1)]
