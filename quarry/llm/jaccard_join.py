@@ -156,12 +156,12 @@ def index_keys(tokens: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
 
 
 def parity_marks(tokens: np.ndarray) -> np.ndarray:
-    """A bitmap in which every hash flips one bit; it has about two bits for each hash.
+    """A bitmap in which every hash flips one bit; it has four to eight bits for each hash.
 
     Two sets differ in at least as many hashes as their bitmaps differ in bits. Joining the
     halves of a bitmap by exclusive or gives the bitmap of half the size.
     """
-    bits = 1 << max(6, (2 * len(tokens)).bit_length())
+    bits = 1 << max(6, (4 * len(tokens)).bit_length())
     flips = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(bool)).view(np.uint64)
 
@@ -356,7 +356,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     labels = components(links)
     part = F.coalesce("component", "doc_id")
     placed = groups.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "pivot", part.alias("part"))
-    home = placed.where("doc_id = pivot").select("key", F.col("part").alias("home"))
+    keys = placed.groupBy("key").agg(F.max(F.when(F.col("doc_id") == F.col("pivot"), F.col("part"))).alias("home"), F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    home = keys.where("n > 2 and low <> high").select("key", "home")
     rivals = placed.join(home, "key").join(sets.select("doc_id", "size", "marks"), "doc_id")
     rivals = rivals.select(F.pmod(F.xxhash64("key"), F.lit(arrow.partitions(spark))).alias("slot"), "key", "doc_id", "part", (F.col("part") != F.col("home")).alias("away"), (F.col("doc_id") == F.col("pivot")).alias("done"), "size", "marks")
     pairs = rivals.groupBy("slot").applyInArrow(_rival_pairs(percent), "a long, b long").distinct()
