@@ -24,7 +24,7 @@ from quarry.session import ship_package
 
 # How a text is split before merging: contractions, words, numbers, marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Distinct chunks and token pairs that a Python worker remembers; beyond that it starts afresh.
+# New chunks after which a Python worker forgets those that it has not met since the last time.
 REMEMBERED = 400_000
 # Bytes by which the longest token with a given ending is looked up.
 TAIL = 4
@@ -102,6 +102,7 @@ class Vocabulary:
                 self.halves[rank] = self._last_merge(token, rank)
         self.joined.clear()
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _last_merge(self, token: bytes, rank: int) -> tuple[int, int] | None:
@@ -168,7 +169,8 @@ class Vocabulary:
         chunks = [first, *[" " + chunk for chunk in rest]]
         known = self.chunks
         if len(known) > REMEMBERED:
-            known.clear()
+            self.older, self.chunks = known, {}
+            known = self.chunks
             self.pieces.clear()
         try:
             return b"".join(map(known.__getitem__, chunks))
@@ -178,7 +180,7 @@ class Vocabulary:
         if any(not (bare := chunk.removeprefix(" ")) or bare[0].isspace() or bare[-1].isspace() for chunk in missing):
             return self._encode_chunk(text)
         for chunk in missing:
-            known[chunk] = self._encode_chunk(chunk)
+            known[chunk] = self.older.get(chunk) or self._encode_chunk(chunk)
         return b"".join(map(known.__getitem__, chunks))
 
 

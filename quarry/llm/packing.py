@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.session import ship_package
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-# Words whose ids a Python worker remembers; beyond that it starts afresh.
+# New words after which a Python worker forgets those that it has not met since the last time.
 REMEMBERED_WORDS = 400_000
 # Control characters that Python splits at but the tokenizer keeps.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -39,7 +39,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
-        self.cores: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of the text."""
@@ -50,9 +50,8 @@ class WordTokenizer:
         missing = {word for word in words if word not in known}
         if missing:
             if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                self.cores.clear()
-                missing = set(words)
+                self.older, self.words = known, {}
+                known, missing = self.words, set(words)
             self._learn(missing)
         return b"".join(map(known.__getitem__, words))
 
@@ -60,13 +59,19 @@ class WordTokenizer:
         """Encode new words; plain letters with one closing mark share the ids of the letters."""
         parts = {}
         for word in words:
+            if word in self.older:
+                self.words[word] = self.older[word]
+                continue
             core = word[:-1] if len(word) > 1 and word[-1] in ".,!" else word
             parts[word] = (core.lower(), word[-1]) if core is not word and core.isascii() and core.isalpha() else (word, "")
-        wanted = list({part for pair in parts.values() for part in pair if part and part not in self.cores})
+        needed = {part for pair in parts.values() for part in pair if part}
+        wanted = [part for part in needed if part not in self.words and part not in self.older]
         for part, code in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False), strict=True):
-            self.cores[part] = np.array(code.ids, "<u4").tobytes()
+            self.words[part] = np.array(code.ids, "<u4").tobytes()
+        for part in needed.difference(wanted):
+            self.words[part] = self.words.get(part) or self.older[part]
         for word, (core, mark) in parts.items():
-            self.words[word] = self.cores[core] + (self.cores[mark] if mark else b"")
+            self.words[word] = self.words[core] + (self.words[mark] if mark else b"")
 
 
 @lru_cache(maxsize=1)
