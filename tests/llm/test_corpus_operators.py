@@ -67,6 +67,8 @@ def test_near_duplicates_match_all_pairs(spark):
     texts = list(ODD_TEXTS)
     for size in (4, 5, 6, 8, 12, 30, 200, 900):
         words = [RANDOM.choice("abcdefgh") * RANDOM.randint(1, 4) for _ in range(size)]
+        # The first of the group holds the passage too, but is unlike the others.
+        texts.append(" ".join(words + [RANDOM.choice("mnopq") * RANDOM.randint(1, 4) for _ in range(size)]))
         for _ in range(8):
             edited = list(words)
             for _ in range(max(1, size // 40)):
