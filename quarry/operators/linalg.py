@@ -21,11 +21,12 @@ from pyspark.ml.stat import Summarizer
 
 from quarry.session import ship_package
 
-GRAM_SCHEMA = "i int, j int, value double"
 # Rows folded into one dense block at a time when forming a Gram matrix.
 GRAM_CHUNK_ROWS = 2048
-# Values per emitted row when a task sends its partial product of a subspace pass.
+# Values per emitted row when a task sends its partial product.
 BLOCK_VALUES = 65536
+# Groups of tasks whose partial products are summed first, before the groups are.
+SUM_GROUPS = 32
 
 
 def pack_rows(entries: DataFrame, row_col: str, col_col: str, value_col: str | None = None) -> DataFrame:
@@ -59,18 +60,18 @@ def fold_input(packed: DataFrame, fold_tasks: int | None = None) -> DataFrame:
     grows with the number of tasks, not with the data; merging partitions first (a
     narrow coalesce) keeps that count at the number of cores.
     """
-    target = fold_tasks or packed.sparkSession.sparkContext.defaultParallelism
-    return packed.coalesce(target) if packed.rdd.getNumPartitions() > target else packed
+    return packed.coalesce(fold_tasks or packed.sparkSession.sparkContext.defaultParallelism)
 
 
 def gram_entries(packed: DataFrame, n_cols: int, fold_tasks: int | None = None) -> DataFrame:
     """Nonzero upper-triangle entries (``i <= j``) of ``XᵀX`` for packed rows X: ``(i, j, value)``.
 
-    Each task folds its rows into one dense ``n_cols × n_cols`` partial product and
-    emits its nonzero cells on or above the diagonal; Spark then sums the partials per
-    cell. Memory per task is ``8 · n_cols²`` bytes, so ``n_cols`` must stay bounded (a
-    vocabulary, a top-n list). ``symmetric`` restores the lower triangle.
+    Each task folds its rows into one dense ``n_cols × n_cols`` partial product and emits
+    it in blocks of rows, which Spark sums. Memory per task is ``8 · n_cols²`` bytes, so
+    ``n_cols`` must stay bounded (a vocabulary, a top-n list). ``symmetric`` restores the
+    lower triangle.
     """
+    block_rows = max(1, BLOCK_VALUES // n_cols)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram = np.zeros((n_cols, n_cols))
@@ -79,12 +80,25 @@ def gram_entries(packed: DataFrame, n_cols: int, fold_tasks: int | None = None)
             for start in range(0, len(idx), GRAM_CHUNK_ROWS):
                 block = _dense_block(idx[start : start + GRAM_CHUNK_ROWS], val[start : start + GRAM_CHUNK_ROWS], n_cols)
                 gram += block.T @ block
-        ii, jj = np.nonzero(np.triu(gram))
-        yield pd.DataFrame({"i": ii.astype(np.int32), "j": jj.astype(np.int32), "value": gram[ii, jj]})
+        starts = [b for b in range(0, n_cols, block_rows) if gram[b : b + block_rows].any()]
+        yield pd.DataFrame({"block": [b // block_rows for b in starts], "vec": [gram[b : b + block_rows].ravel() for b in starts]})
 
     ship_package(packed.sparkSession)
-    partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, GRAM_SCHEMA)
-    return partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
+    partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, "block int, vec array<double>")
+    cells = sum_blocks(partial).select("block", F.posexplode("vec").alias("cell", "value"))
+    i = F.col("block") * block_rows + F.floor(F.col("cell") / n_cols)
+    entries = cells.select(i.cast("int").alias("i"), (F.col("cell") % n_cols).cast("int").alias("j"), "value")
+    return entries.where("i <= j and value <> 0")
+
+
+def sum_blocks(partial: DataFrame) -> DataFrame:
+    """Sum the ``(block, vec)`` partial products of all tasks, first within groups of tasks.
+
+    So no task has to add up the partial products of the whole cluster.
+    """
+    total = vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec")
+    grouped = partial.withColumn("tasks", F.spark_partition_id() % SUM_GROUPS).groupBy("block", "tasks").agg(total)
+    return grouped.groupBy("block").agg(total)
 
 
 def symmetric(upper: DataFrame) -> DataFrame:
@@ -178,7 +192,7 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
         yield pd.DataFrame({"block": [b // block_cols for b in starts], "vec": [z[b : b + block_cols].ravel() for b in starts]})
 
     partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, "block int, vec array<double>")
-    return partial.groupBy("block").agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec"))
+    return sum_blocks(partial)
 
 
 def collect_blocks(df: DataFrame, n: int, width: int) -> np.ndarray:
