@@ -16,7 +16,7 @@ from quarry.session import build_session, ship_package
 def _lsa(spark, a):
     from quarry.plans.lsa import lsa_concepts
 
-    lsa_concepts(spark, a.folder, a.out, k=a.concepts, num_terms=a.terms, sample_fraction=a.sample, seed=a.seed).show(a.concepts, truncate=False)
+    lsa_concepts(spark, a.folder, a.out, k=a.concepts, num_terms=a.terms, sample_fraction=a.sample, seed=a.seed, article_dir=a.article_dir, stop_word_file=a.stop_word_file).show(a.concepts, truncate=False)
 
 
 def _cover(spark, a):
@@ -47,7 +47,7 @@ def _install_report(spark, a):
 def _recommend(spark, a):
     from quarry.plans.music import artist_recommendations
 
-    artist_recommendations(spark, a.plays, a.names, a.aliases, a.out, n=a.top, rank=a.rank, iterations=a.iterations, reg_param=a.reg, alpha=a.alpha)
+    artist_recommendations(spark, a.plays, a.names, a.aliases, a.out, n=a.top, rank=a.rank, iterations=a.iterations, reg_param=a.reg, alpha=a.alpha, text_files=a.text_files)
 
 
 def _word_count(spark, a):
@@ -81,6 +81,8 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--terms", type=int, default=500)
     s.add_argument("--sample", type=float, default=None, help="keep a repeatable hash sample of the articles")
     s.add_argument("--seed", type=int, default=42)
+    s.add_argument("--article-dir", help="folder with one text file for each article, instead of the articles table")
+    s.add_argument("--stop-word-file", help="text file with one word for each line, instead of the stop_words table")
     s.set_defaults(run=_lsa)
 
     s = sub.add_parser("cover-type", help="fit and evaluate the cover-type tree and forest")
@@ -118,6 +120,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--iterations", type=int, default=5)
     s.add_argument("--reg", type=float, default=0.01)
     s.add_argument("--alpha", type=float, default=1.0)
+    s.add_argument("--text-files", action="store_true", help="the three inputs are plain text files")
     s.set_defaults(run=_recommend)
 
     s = sub.add_parser("word-count", help="count words of every file in a folder")

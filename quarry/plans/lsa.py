@@ -104,9 +104,14 @@ def lsa_concepts(
     num_terms: int = text.DEFAULT_NUM_TERMS,
     sample_fraction: float | None = None,
     seed: int = 42,
+    article_dir: str | None = None,
+    stop_word_file: str | None = None,
 ) -> DataFrame:
     """End to end LSA: weight terms, factorise, and report each concept's top terms and documents.
 
+    The corpus comes from the tables in ``folder``; articles and stop words may come from
+    plain files instead (see ``corpus_tables``).
+
     Writes under ``out_dir``: ``tfidf`` (Parquet), ``doc_frequencies`` (tab-separated text),
     ``doc_factors`` (``U S`` coordinates), ``term_factors`` (``V``), ``singular_values`` and
     ``concepts``. ``sample_fraction`` optionally keeps a repeatable hash sample of the
@@ -114,7 +119,7 @@ def lsa_concepts(
     """
     from quarry.operators.relational import sample_by_hash
 
-    articles, lemmas, stops = corpus_tables(spark, folder)
+    articles, lemmas, stops = corpus_tables(spark, folder, article_dir, stop_word_file)
     if sample_fraction is not None:
         articles = sample_by_hash(articles, "doc_id", sample_fraction, seed)
     corpus = text.build_corpus(articles, lemmas, stops, num_terms=num_terms)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.sizing import broadcast_if_small
 from quarry.operators import recommend, relational
-from quarry.sources.music import parse_artist_aliases, parse_artist_names
+from quarry.sources.music import parse_artist_aliases, parse_artist_names, parse_play_counts
 from quarry.sources.tables import read_table
 
 PLAYS_SCHEMA = T.StructType(
@@ -121,15 +121,22 @@ def artist_recommendations(
     iterations: int = recommend.ITERATIONS,
     reg_param: float = recommend.REG_PARAM,
     alpha: float = recommend.ALPHA,
+    text_files: bool = False,
 ) -> DataFrame:
     """Read plays and dictionaries, fit implicit ALS and write ``n`` named picks per user.
 
-    The name is the smallest valid name of the artist id, or null when it has none.
-    Returns the written table as read back.
+    The inputs are Parquet tables or, with ``text_files``, plain text: play counts
+    separated by spaces and dictionary lines separated by tabs. The name is the smallest
+    valid name of the artist id, or null when it has none. Returns the written table as
+    read back.
     """
-    plays = spark.read.schema(PLAYS_SCHEMA).parquet(plays_path)
-    names = parse_artist_names(spark.read.schema(LINE_SCHEMA).parquet(names_path))
-    aliases = parse_artist_aliases(spark.read.schema(LINE_SCHEMA).parquet(aliases_path))
+
+    def lines(path: str) -> DataFrame:
+        return spark.read.text(path).toDF("line") if text_files else spark.read.schema(LINE_SCHEMA).parquet(path)
+
+    plays = parse_play_counts(lines(plays_path)) if text_files else spark.read.schema(PLAYS_SCHEMA).parquet(plays_path)
+    names = parse_artist_names(lines(names_path))
+    aliases = parse_artist_aliases(lines(aliases_path))
     ratings = recommend.build_ratings(plays, aliases).persist()
     factors = recommend.fit_factors(ratings, rank, iterations, reg_param, alpha)
     picks = factors.recommend(n)

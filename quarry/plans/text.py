@@ -14,17 +14,20 @@ from pyspark.sql import types as T
 
 from quarry.operators import relational, text
 from quarry.session import scratch_path
+from quarry.sources.corpus import read_article_folder, read_stop_words
 from quarry.sources.sinks import read_tsv, write_tsv
 from quarry.sources.tables import read_table, spread
 
 
-def corpus_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The articles, lemma dictionary and stop list of a data folder."""
-    return (
-        spread(read_table(spark, folder, "articles").select("doc_id", "body")),
-        read_table(spark, folder, "lemma_forms"),
-        read_table(spark, folder, "stop_words"),
-    )
+def corpus_tables(spark: SparkSession, folder: str, article_dir: str | None = None, stop_word_file: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The articles, lemma dictionary and stop list of a data folder.
+
+    ``article_dir`` (one text file for each article) and ``stop_word_file`` (one word for
+    each line) take the place of the tables ``articles`` and ``stop_words``.
+    """
+    articles = read_article_folder(spark, article_dir) if article_dir else read_table(spark, folder, "articles").select("doc_id", "body")
+    stops = read_stop_words(spark, stop_word_file) if stop_word_file else read_table(spark, folder, "stop_words")
+    return spread(articles), read_table(spark, folder, "lemma_forms"), stops
 
 
 def load_corpus(spark: SparkSession, folder: str, num_terms: int = text.DEFAULT_NUM_TERMS) -> text.Corpus:
