@@ -40,6 +40,23 @@ def test_counts_reset_per_window_and_survive_restart(spark, scratch):
     assert top == sorted([(w0, 1, "a", 2), (w0, 2, "b", 2), (w1, 1, "a", 1), (w1, 2, "c", 1)], key=repr)
 
 
+def test_late_file_of_a_published_window_counts_after_a_stop(spark, scratch):
+    # Inbox files made up for the test.
+    inbox, folders = os.path.join(scratch, "inbox"), (os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    stream = WordCountStream(spark, inbox, *folders)
+    _text_file(inbox, "f1.txt", ["a a"], 1)
+    _text_file(inbox, "f2.txt", ["c"], 25)
+    stream.start(available_now=True).awaitTermination()
+    assert [r[2] for r in rows_of(stream.top_words())] == ["a"]
+    for i in range(3):
+        _text_file(inbox, f"late{i}.txt", ["b"], 3)
+    stream.start(available_now=True, max_files_per_trigger=1).awaitTermination()
+    restarted = WordCountStream(spark, inbox, *folders)
+    restarted.finish()
+    assert [r[1:] for r in rows_of(restarted.top_words().orderBy("batch_start", "rank"))] == [(1, "b", 3), (2, "a", 2), (1, "c", 1)]
+    assert len([f for f in os.listdir(os.path.join(scratch, "out", "ledger")) if f.startswith("batch_id=")]) <= 3
+
+
 def test_line_ingest_lands_each_line_once(spark, scratch):
     # Feed records made up for the test.
     inbox = os.path.join(scratch, "inbox")
