@@ -328,13 +328,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return filled.select("a", "b", "left", "right").mapInArrow(_similar(percent), "a long, b long")
 
 
-def _apart(groups: DataFrame, links: DataFrame) -> DataFrame:
+def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """The keys whose documents are not yet in one component.
 
     Each document comes with its component ``part``, and ``home``, that of the smallest under the key.
     """
     part = F.coalesce("component", "doc_id")
-    placed = groups.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "pivot", part.alias("part"))
+    placed = groups.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "pivot", part.alias("part"))
     keys = placed.groupBy("key").agg(F.max(F.when(F.col("doc_id") == F.col("pivot"), F.col("part"))).alias("home"), F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
     return placed.join(keys.where("n > 2 and low <> high").select("key", "home"), "key")
 
@@ -362,17 +362,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     sets = spark.read.parquet(path)
 
     # First each document against the smallest one that shares a key with it.
-    links = _verified(groups.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, percent).checkpoint()
+    labels = components(_verified(groups.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, percent))
     # The smallest may be unlike a large group of similar documents: next one of those left over, against the others.
-    others = _apart(groups, links).where("part <> home")
+    others = _apart(groups, labels).where("part <> home")
     chosen = others.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "part")).alias("chosen"))
     again = others.join(chosen, "key").where("part <> chosen.part").select(F.col("chosen.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = links.union(_verified(again, sets, percent)).checkpoint()
+    labels = components(_verified(again, sets, percent).union(labels))
     # Then whatever shares a key and is not yet in one component.
-    rivals = _apart(groups, links).join(sets.select("doc_id", "size", "marks"), "doc_id")
+    rivals = _apart(groups, labels).join(sets.select("doc_id", "size", "marks"), "doc_id")
     rivals = rivals.select(F.pmod(F.xxhash64("key"), F.lit(arrow.partitions(spark))).alias("slot"), "key", "doc_id", "part", (F.col("part") != F.col("home")).alias("away"), (F.col("doc_id") == F.col("pivot")).alias("done"), "size", "marks")
     pairs = rivals.groupBy("slot").applyInArrow(_rival_pairs(percent), "a long, b long").distinct()
-    labels = components(links.union(_verified(pairs, sets, percent)))
+    labels = components(_verified(pairs, sets, percent).union(labels))
 
     sizes = documents.mapInArrow(_sizes, "doc_id long, size long, digest binary")
     equal = sizes.groupBy("digest").agg(F.min("doc_id").alias("node"))
