@@ -11,11 +11,15 @@ emitted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.linalg import gram_entries, pack_rows, symmetric
+from quarry.session import ship_package
 
 DEFAULT_DAY = "2026-03-16"
 DEFAULT_TOP_N = 1000
@@ -174,3 +178,60 @@ def package_pair_rules(log: DataFrame, day=DEFAULT_DAY, n: int = DEFAULT_TOP_N)
             (both / F.col("users_a")).alias("confidence"),
         )
     )
+
+
+def install_periods(log: DataFrame) -> DataFrame:
+    """When each package appeared on each device, how long it stayed and when it was gone.
+
+    A period is a longest run of a device's own report days that all list the package; days
+    without a report do not end it. ``removed_date`` is the device's next report day after
+    the period, or null. Windows run over the days of a device, or of a device and package,
+    so their size is bounded by the length of the log.
+    """
+    listed = valid_rows(log).select("user_id", "package", "report_date").distinct()
+    by_day = Window.partitionBy("user_id").orderBy("report_date")
+    days = valid_rows(log).select("user_id", "report_date").distinct()
+    days = days.select("user_id", "report_date", F.row_number().over(by_day).alias("day"), F.lead("report_date").over(by_day).alias("next"))
+    run = F.col("day") - F.row_number().over(Window.partitionBy("user_id", "package").orderBy("report_date"))
+    periods = listed.join(days, ["user_id", "report_date"]).withColumn("run", run).groupBy("user_id", "package", "run")
+    return periods.agg(
+        F.min("report_date").alias("first_date"),
+        F.max("report_date").alias("last_date"),
+        F.count("*").alias("report_days"),
+        F.max_by("next", "report_date").alias("removed_date"),
+    ).drop("run")
+
+
+def package_suggestions(log: DataFrame, day=DEFAULT_DAY, n: int = DEFAULT_TOP_N, suggestions: int = 5) -> DataFrame:
+    """For each device, the packages it lacks that its own packages most point to.
+
+    The score of a package is the largest confidence of a rule (see ``package_pair_rules``)
+    from one of the device's packages, named in ``because``; ties go to the smaller name.
+    The rules, at most ``n`` squared, go to every task as a matrix, and each device is scored
+    where its package list is, so no (device, rule) pairs are shuffled.
+    """
+    spark = log.sparkSession
+    ship_package(spark)
+    rules = package_pair_rules(log, day, n).select("a", "b", "confidence").toPandas()
+    names = np.array(sorted(set(rules["a"])), dtype=object)  # every pair comes in both orders
+    place = {name: i for i, name in enumerate(names)}
+    confidence = np.zeros((len(names), len(names)))
+    confidence[rules["a"].map(place).to_numpy(int), rules["b"].map(place).to_numpy(int)] = rules["confidence"]
+    shared = spark.sparkContext.broadcast((names, confidence))
+
+    def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, confidence = shared.value
+        for batch in batches:
+            rows = []
+            for user, own in zip(batch["row"], batch["idx"], strict=True):
+                scores = confidence[own].max(axis=0)
+                scores[own] = 0
+                best = np.argsort(-scores, kind="stable")[:suggestions]
+                best = best[scores[best] > 0]
+                reasons = np.asarray(own)[confidence[np.ix_(own, best)].argmax(axis=0)]
+                rows += zip([user] * len(best), range(1, len(best) + 1), names[best], scores[best], names[reasons], strict=True)
+            yield pd.DataFrame(rows, columns=["user_id", "rank", "package", "score", "because"])
+
+    places = spark.createDataFrame([(name, i) for name, i in place.items()], "package string, p int")
+    own = pack_rows(day_pairs(log, day).join(F.broadcast(places), "package"), "user_id", "p")  # at most n names
+    return own.select("row", "idx").mapInPandas(suggest, "user_id string, rank int, package string, score double, because string")

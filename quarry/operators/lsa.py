@@ -217,6 +217,17 @@ def query_concepts(factors: Factors, vectors: DataFrame) -> DataFrame:
     return vectors.join(F.broadcast(v), "term_id").groupBy("query_id", "concept").agg(F.sum(F.col("idf") * F.col("value")).alias("q"))
 
 
+def explain_matches(factors: Factors, vectors: DataFrame, matches: DataFrame) -> DataFrame:
+    """Beside each match of ``docs_for_queries``, the concept coordinates of query and document.
+
+    Over all concepts of a match, ``query_value * doc_value`` adds up to its score.
+    """
+    wanted = matches.select("query_id", "rank", "doc_id").join(query_concepts(factors, vectors), "query_id")
+    return wanted.join(factors.coords, ["doc_id", "concept"]).select(
+        "query_id", "rank", "concept", "doc_id", F.col("q").alias("query_value"), F.col("value").alias("doc_value")
+    )
+
+
 def _query_matrix(qc: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     pdf = qc.toPandas()
     ids = np.sort(pdf["query_id"].unique())

@@ -106,6 +106,16 @@ def package_pair_rules_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_T
     return ops.package_pair_rules(read_install_log(spark, folder), day, n)
 
 
+def package_suggestions_query(spark, folder, day=ops.DEFAULT_DAY, n=ops.DEFAULT_TOP_N):
+    """Five packages that each device lacks, by the confidence of the day's pair rules."""
+    return ops.package_suggestions(read_install_log(spark, folder), day, n)
+
+
+def install_periods_query(spark, folder):
+    """When each package was on each device, and when it was gone."""
+    return ops.install_periods(read_install_log(spark, folder))
+
+
 def package_daily_users_query(spark, folder):
     """Distinct devices per package for every day."""
     return ops.package_daily_users(read_install_log(spark, folder))
@@ -276,6 +286,28 @@ FROM t a JOIN t b ON a.user_id = b.user_id AND a.package <> b.package
 GROUP BY a.package, b.package
 """
 
+PACKAGE_SUGGESTIONS_SQL = f"""
+WITH rules AS ({PACKAGE_PAIR_RULES_SQL}),
+d AS (SELECT DISTINCT user_id, package FROM ({VALID_INSTALLS_SQL}) WHERE report_date = DATE '2026-03-16'),
+best AS (SELECT d.user_id, r.b AS package, max(r.confidence) AS score FROM d JOIN rules r ON d.package = r.a GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, package) AS rank
+           FROM best ANTI JOIN d USING (user_id, package) QUALIFY rank <= 5)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, k.package, score, min(r.a) AS because
+FROM ranked k JOIN d USING (user_id) JOIN rules r ON r.a = d.package AND r.b = k.package AND r.confidence = k.score
+GROUP BY ALL
+"""
+
+INSTALL_PERIODS_SQL = f"""
+WITH v AS (SELECT DISTINCT report_date, user_id, package FROM ({VALID_INSTALLS_SQL})),
+days AS (SELECT user_id, report_date, row_number() OVER w AS day, lead(report_date) OVER w AS next
+         FROM (SELECT DISTINCT user_id, report_date FROM v) WINDOW w AS (PARTITION BY user_id ORDER BY report_date)),
+runs AS (SELECT v.*, next, day - row_number() OVER (PARTITION BY user_id, package ORDER BY report_date) AS run
+         FROM v JOIN days USING (user_id, report_date))
+SELECT user_id, package, min(report_date) AS first_date, max(report_date) AS last_date, CAST(count(*) AS BIGINT) AS report_days,
+       CASE WHEN count(next) = count(*) THEN max(next) END AS removed_date
+FROM runs GROUP BY user_id, package, run
+"""
+
 PACKAGE_DAILY_USERS_SQL = f"""
 SELECT report_date, package, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM ({VALID_INSTALLS_SQL}) GROUP BY report_date, package

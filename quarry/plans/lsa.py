@@ -96,6 +96,13 @@ def docs_for_query_query(spark, folder):
     return lsa.docs_for_queries(spark, factors, _query_vectors(spark, folder, corpus))
 
 
+def concept_summary_for_query_query(spark, folder):
+    """Why each query found its ten documents: both sides' coordinates, concept by concept."""
+    corpus, factors = factors_of(spark, folder)
+    vectors = _query_vectors(spark, folder, corpus).persist()
+    return lsa.explain_matches(factors, vectors, lsa.docs_for_queries(spark, factors, vectors))
+
+
 def lsa_concepts(
     spark: SparkSession,
     folder: str,

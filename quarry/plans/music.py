@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.sizing import broadcast_if_small
 from quarry.operators import recommend, relational
+from quarry.session import scratch_path
 from quarry.sources.music import parse_artist_aliases, parse_artist_names, parse_play_counts
 from quarry.sources.tables import read_table
 
@@ -110,6 +111,17 @@ def recommend_unseen_query(spark, folder):
     return recommend.fit_factors(ratings).recommend_unseen(ratings, recommend.TOP_N)
 
 
+def read_play_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Play counts from text files of ``user artist count`` lines.
+
+    Lines that do not parse are written to a new folder ``plays-quarantine-...`` beside the
+    checkpoints.
+    """
+    plays, bad = parse_play_counts(spark.read.text(path).toDF("line"))
+    bad.write.parquet(scratch_path(spark, "plays-quarantine"))
+    return plays
+
+
 def artist_recommendations(
     spark: SparkSession,
     plays_path: str,
@@ -134,7 +146,7 @@ def artist_recommendations(
     def lines(path: str) -> DataFrame:
         return spark.read.text(path).toDF("line") if text_files else spark.read.schema(LINE_SCHEMA).parquet(path)
 
-    plays = parse_play_counts(lines(plays_path)) if text_files else spark.read.schema(PLAYS_SCHEMA).parquet(plays_path)
+    plays = read_play_counts(spark, plays_path) if text_files else spark.read.schema(PLAYS_SCHEMA).parquet(plays_path)
     names = parse_artist_names(lines(names_path))
     aliases = parse_artist_aliases(lines(aliases_path))
     ratings = recommend.build_ratings(plays, aliases).persist()
@@ -149,8 +161,6 @@ def artist_recommendations(
 
 def artist_recommendations_query(spark, folder):
     """The end-to-end named recommendations, written under the checkpoint folder."""
-    from quarry.session import scratch_path
-
     base = folder.rstrip("/")
     return artist_recommendations(
         spark,

@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Article text that one task reads, about.
+TASK_BYTES = 64 << 20
+
+
 def read_article_folder(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, body)`` for every file under ``path``; the id is the file name without its ending."""
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    name = F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "")
-    return files.select(name.alias("doc_id"), F.col("value").alias("body"))
+    """``(doc_id, body)`` for every file in the folder ``path``.
+
+    The id is the file name without its ending, or null if that is no number. The body is
+    the whole file as UTF-8, white space included; an empty file has an empty body. (Spark's
+    DataFrame readers skip empty files, so the files are read by ``wholeTextFiles``.)
+    """
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    size = folder.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    files = context.wholeTextFiles(path, max(context.defaultParallelism, size // TASK_BYTES)).toDF("path string, body string")
+    name = F.regexp_extract("path", r"/([0-9]+)(\.[^/]*)?\z", 1)
+    return files.select(name.try_cast("long").alias("doc_id"), "body")
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct lines of a stop-word file as ``word``, without empty ones."""
-    return spark.read.text(path).select(F.trim("value").alias("word")).where("word <> ''").distinct()
+    """The distinct lines of a stop-word file as ``word``, exactly as written."""
+    return spark.read.text(path).select(F.col("value").alias("word")).distinct()

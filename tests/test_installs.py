@@ -25,6 +25,8 @@ EXACT = [
     (plans.rarest_packages_query, plans.RAREST_PACKAGES_SQL),
     (plans.package_pair_rules_query, plans.PACKAGE_PAIR_RULES_SQL),
     (plans.package_daily_users_query, plans.PACKAGE_DAILY_USERS_SQL),
+    (plans.package_suggestions_query, plans.PACKAGE_SUGGESTIONS_SQL),
+    (plans.install_periods_query, plans.INSTALL_PERIODS_SQL),
 ]
 
 
@@ -33,7 +35,7 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("query,sql", EXACT[10:], ids=["pairs", "daily"])
+@pytest.mark.parametrize("query,sql", EXACT[10:], ids=["pairs", "daily", "suggestions", "periods"])
 def test_matches_sql_at_small_scale(spark, small, query, sql):
     assert_same_rows(query(spark, small), small, sql)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from rows import rows_of
 
 from quarry.operators import recommend, text
 from quarry.plans.music import aliases_of
 from quarry.plans.text import corpus_tables
+from quarry.sources.corpus import read_article_folder, read_stop_words
 from quarry.sources.music import parse_play_counts
 from quarry.sources.tables import read_table
 
@@ -32,6 +34,22 @@ def test_ratings_from_play_count_lines(spark, scratch, tiny):
     with open(path, "w") as file:
         file.write("\nno numbers here\n1 2\n")  # made-up lines without three numbers
         file.writelines(f"{r.user_id} {r.artist_id} {r.play_count}\n" for r in plays.collect())
-    parsed = parse_play_counts(spark.read.text(path).toDF("line"))
+    parsed, bad = parse_play_counts(spark.read.text(path).toDF("line"))
+    assert rows_of(bad) == [("",), ("1 2",), ("no numbers here",)]
     assert parsed.count() == plays.count()
     assert rows_of(recommend.build_ratings(parsed, aliases_of(spark, tiny))) == rows_of(recommend.build_ratings(plays, aliases_of(spark, tiny)))
+
+
+def test_files_are_read_exactly(spark, scratch):
+    bodies = {"7.txt": "", "0012": " a\r\n\n\tb \n"}  # made-up articles
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, name), "w", newline="") as file:
+            file.write(body)
+    assert rows_of(read_article_folder(spark, scratch)) == [(12, bodies["0012"]), (7, "")]
+    words = os.path.join(tempfile.mkdtemp(prefix="quarry-test-"), "words")
+    with open(words, "w", newline="") as file:
+        file.write("The\nthe\r\n\n the\nthe\n")
+    assert rows_of(read_stop_words(spark, words)) == [(" the",), ("",), ("The",), ("the",)]
+    lines = spark.createDataFrame([(line,) for line in ("1 2 ", "-1 2 3", "1  2 3", "1 2 3 4", "1 2 9223372036854775808", None)], "line string")
+    assert rows_of(parse_play_counts(lines)[0]) == [(-1, 2, 3), (1, 2, None)]
+    assert parse_play_counts(lines)[1].count() == 4
