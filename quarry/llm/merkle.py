@@ -1,26 +1,64 @@
 """Document fingerprints as Merkle trees over passages, paragraphs and sections.
 
-A text is a list of paragraphs (lines), a paragraph a list of passages (sentences), and a
-section a run of paragraphs. Each node hashes its children. The fingerprint is the root
-followed by the short hashes of all passages, grouped by paragraph, so equal roots mean
-equal texts and the differing branches show where two texts differ. Everything is a column
-expression.
+A text is a list of paragraphs (lines), a paragraph a list of passages, and a section a run
+of paragraphs. Passages end with a sentence. Longer sentences are also cut after words that
+a hash of the last few picks, and long runs without spaces, such as Chinese prose or
+minified code, after characters picked likewise. An edit so changes only the passages near
+it. Each node hashes its children. The fingerprint is the root followed by the short hashes
+of all passages, grouped by paragraph, so equal roots mean equal texts and the differing
+branches show where two texts differ. Everything is a column expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECTION = 16
-PASSAGE_END = r"(?<=[.!?;]) "
+# The space stays with its sentence, so that the passages together are the text.
+PASSAGE_END = r"(?<=[.!?;] )"
 SHORT = 8
+# Sentences and words of more characters are cut further.
+LONG = 64
+# One word in so many, or one character in a run without spaces, ends a passage.
+WORDS = 8
+CHARACTERS = 32
+# Text that repeats itself may offer no such place; it is cut after this many characters.
+LONGEST = 256
+
+
+def _cut(passages: Column, where: Callable[[Column], Column], how: Callable[[Column], Column]) -> Column:
+    """The passages, those that ``where`` picks cut at the line breaks that ``how`` adds; they hold no others."""
+    return F.flatten(F.transform(passages, lambda passage: F.when(where(passage), F.array_remove(F.split(how(passage), "\n", -1), "")).otherwise(F.array(passage))))
+
+
+def _marked(units: Column, between: str, window: int, every: int) -> Column:
+    """The words or characters joined again, with a line break after those where the last few have a certain hash."""
+
+    def joined(units: Column) -> Column:
+        def mark(unit: Column, i: Column) -> Column:
+            last = [F.get(units, i - back) for back in range(1, window)]
+            return F.when(F.pmod(F.xxhash64(unit, *last), F.lit(every)) == 0, F.concat(unit, F.lit("\n"))).otherwise(unit)
+
+        return F.array_join(F.transform(units, mark), between)
+
+    # A one-element list keeps the text from being split anew for every unit.
+    return F.transform(F.array(units), joined)[0]
+
+
+def _passages(paragraph: Column) -> Column:
+    """The sentences of a paragraph, long ones in pieces."""
+    passages = _cut(F.split(paragraph, PASSAGE_END, -1), lambda passage: F.length(passage) > LONG, lambda passage: _marked(F.split(passage, " ", -1), " ", 3, WORDS))
+    passages = _cut(passages, lambda passage: (F.length(passage) > LONG) & passage.rlike(rf"\S{{{LONG}}}"), lambda passage: _marked(F.split(passage, ""), "", 4, CHARACTERS))
+    return _cut(passages, lambda passage: F.length(passage) > LONGEST, lambda passage: F.regexp_replace(passage, rf"(?s)(.{{{LONGEST}}})(?=.)", "$1\n"))
 
 
 def _tree(text: Column) -> Column:
     """The hashes of all passages, by paragraph."""
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    return F.transform(paragraphs, lambda paragraph: F.transform(F.split(paragraph, PASSAGE_END, -1), lambda passage: F.md5(passage)))
+    return F.transform(paragraphs, lambda paragraph: F.transform(_passages(paragraph), lambda passage: F.md5(passage)))
 
 
 def _from_tree(tree: Column) -> Column:

@@ -145,6 +145,15 @@ def test_fingerprints_tell_equality_and_the_changed_paragraph(spark):
     assert [(r.near, r.changed) for r in rows] == [(0.75, [1]), (1.0, []), (1.0, []), (0.0, [0])]
 
 
+@pytest.mark.parametrize("alphabet", ["日月火水木金土年時分", ["river ", "stone ", "house ", "the ", "of ", "under "], "abcxyz(){};=", "a"])
+def test_an_edit_changes_only_the_passages_near_it(spark, alphabet):
+    text = "".join(RANDOM.choice(alphabet) for _ in range(3000))
+    middle = len(text) // 2
+    pairs = spark.createDataFrame([(text, text[:middle] + "new" + text[middle:]), (text, text[: 3 * len(text) // 4])], "a string, b string")
+    near = pairs.select(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))).alias("near")).collect()
+    assert 0.3 < near[1].near < 1 and (near[0].near > 0.9 or len(alphabet) == 1)
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("r/LICENSE", "Released under the MIT License."), ("r/a/x.txt", "text"), ("r/b/COPYING", "Licensed under the Apache License, Version 2.0."), ("r/b/c/y", None), ("q/z", "no license here"), (None, None)]
     found = licenses.scan(spark.createDataFrame(files, "path string, text string"))
