@@ -1,10 +1,11 @@
 """Reply-ordered conversations without quotes, from messages that quote each other.
 
-Quoted lines start with one ``>`` for each level. A quoted line belongs to the message of
-the same conversation that first wrote it, found by a join on the hash of the normalised
-line. The message answers the latest of those that it quotes at the lowest level. Following
-the answers back leads to the message that began the thread. Everything is DataFrame
-operations.
+Quoted lines start with one ``>`` for each level. Consecutive lines of one level form a
+passage, so that a quote may break its lines elsewhere than its source. A quoted sentence
+or line belongs to the message of the same conversation that first wrote it, found by a
+join on the hash of its text without white space. The message answers the latest of those
+that it quotes at the lowest level. Following the answers back leads to the message that
+began the thread. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root
 
 QUOTE = r"^\s*>[\s>]*"
+SENTENCE_END = r"(?<=[.!?;:])\s+|(?<=[。！？；])"
 
 
 def quote_level(line: Column) -> Column:
@@ -28,9 +30,37 @@ def without_quotes(text: Column) -> Column:
     return F.regexp_replace(own, r"\A\s*\n|\s+\z", "")
 
 
+def passages(text: Column) -> Column:
+    """The lines of a text, those of one quote level joined up to the next empty line.
+
+    Each passage starts with its quote marks, without spaces between them.
+    """
+
+    def split_line(line: Column) -> Column:
+        found = F.regexp_extract(line, QUOTE, 0)
+        return F.struct(F.regexp_replace(found, r"\s", "").alias("marks"), F.trim(F.regexp_replace(line, QUOTE, "")).alias("body"))
+
+    def joined(lines: Column) -> Column:
+        def place(line: Column, i: Column) -> Column:
+            before = F.get(lines, i - 1)
+            follows = (before["marks"] == line["marks"]) & (before["body"] != "") & (line["body"] != "")
+            return F.concat(F.when(follows, " ").otherwise(F.concat(F.lit("\n"), line["marks"])), line["body"])
+
+        return F.split(F.array_join(F.transform(lines, place), ""), "\n")
+
+    # A one-element list keeps the lines from being split anew for each of them.
+    return F.transform(F.array(F.transform(F.split(text, "\r?\n"), split_line)), joined)[0]
+
+
+def sentences(passage: Column) -> Column:
+    """The sentences of a passage, each with the passage's quote marks."""
+    marks = F.regexp_extract(passage, QUOTE, 0)
+    return F.transform(F.split(F.regexp_replace(passage, QUOTE, ""), SENTENCE_END), lambda sentence: F.concat(marks, sentence))
+
+
 def normalised(line: Column) -> Column:
-    """A line without quote marks, in lower case and with single spaces."""
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", " "))
+    """A line without quote marks and white space, in lower case."""
+    return F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", "")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -45,9 +75,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     """
     checkpoint_root(messages.sparkSession)
     messages = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", F.coalesce("text", F.lit("")).alias("text"))
-    lines = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.flatten(F.transform(passages(F.col("text")), sentences))))
+    lines = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode(parts).alias("line"))
     lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("body")).where("body <> ''")
-    lines = lines.select("conv_id", "turn", "level", F.md5("body").alias("hash"))
+    lines = lines.select("conv_id", "turn", "level", F.md5("body").alias("hash")).distinct()
     written = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
     quoted = lines.where("level > 0").join(written, ["conv_id", "hash"]).where("source < turn")
     nearest = F.max(F.struct((-F.col("level")).alias("near"), "source"))

@@ -169,6 +169,19 @@ def test_quotes_lead_to_threads_without_quotes(spark):
     assert [(r.thread_turn, r.turn, r.parent_turn, r.text) for r in rows] == [(0, 0, None, "Where is it?"), (0, 2, 0, "Here"), (0, 3, 2, "Thanks"), (1, 1, None, "Other topic"), (1, 4, 1, "yes")]
 
 
+def test_quotes_with_other_line_breaks_find_their_source(spark):
+    # Made-up mails: one source is a long line, the other is broken, and the quotes break elsewhere or start later.
+    talk = [
+        (0, "The boat leaves the harbour at nine in the morning. Bring a coat and something warm to drink"),
+        (1, "We could also take\nthe train, if the weather\nstays as it is"),
+        (2, "> The boat leaves the harbour\n> at nine in the morning. Bring a coat\n> and something warm to drink\nI will"),
+        (3, ">> Bring a coat and\n>> something warm to drink\n> I will\nGood"),
+        (4, "> We could also take the train, if\n> the weather stays as it is\nRather not"),
+    ]
+    rows = quoting.link_quotes(spark.createDataFrame([(1, turn, "u", text) for turn, text in talk], "conv_id long, turn int, role string, text string")).collect()
+    assert [(r.thread_turn, r.turn, r.parent_turn) for r in rows] == [(0, 0, None), (0, 2, 0), (0, 3, 2), (1, 1, None), (1, 4, 1)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     texts = [" ".join(RANDOM.choice("abcdefghij") * 3 for _ in range(30)) + (" you nasty fool" if i % 4 == 0 else "") for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0), int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
