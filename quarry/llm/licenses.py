@@ -1,14 +1,18 @@
 """Licences of the files of source trees.
 
-Lines that speak of a licence are compared with licence templates by the cosine of their
-TF-IDF vectors, the weights coming from all files. A file has the licence of its own best
-line. Otherwise it inherits that of the nearest directory above it that holds a licence
-file. Everything is DataFrame operations.
+Licence files, the comments at the head of a file and paragraphs that read like a notice are
+compared with full licence texts and standard headers, single lines with short notices and
+SPDX identifiers, each by the cosine of their TF-IDF vectors. The weights come from all
+files. A file has the licence of its own best passage, or else of its best line. Otherwise
+it inherits that of the nearest directory above it that holds a licence file. Everything is
+DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Usual notices, by SPDX identifier.
@@ -22,7 +26,30 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} License as published by the "
+    "Free Software Foundation, either version {1} of the License, or (at your option) any later version. This program is distributed in the "
+    "hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+    "PURPOSE. See the GNU {0} License for more details. You should have received a copy of the GNU {0} License along with this program. "
+    "If not, see <https://www.gnu.org/licenses/>."
+)
+# What the licences ask to be put at the head of each file.
+HEADERS = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+    'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+    "See the License for the specific language governing permissions and limitations under the License.",
+    "GPL-2.0": GNU_HEADER.format("General Public", "2"),
+    "GPL-3.0": GNU_HEADER.format("General Public", "3"),
+    "LGPL-2.1": GNU_HEADER.format("Lesser General Public", "2.1"),
+    "LGPL-3.0": GNU_HEADER.format("Lesser General Public", "3"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+    "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+}
 MENTION = r"(?i)licen[cs]e|redistribution|spdx"
+NOTICE = MENTION + r"|permission\s+to\s+use|warrant(y|ies)"
+# Comments before the first code, in the usual styles.
+HEAD = r"(?s)\A\s*+(?:(?:/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|(?:#|//|--|;|%)[^\n]*+)\s*+)++"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
@@ -31,36 +58,61 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
 
 
-def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float = 0.5) -> DataFrame:
-    """Find the licence of every file: ``path, license, score, origin, license_path``.
+def full_texts() -> list[tuple[str, str]]:
+    """The licence texts of this package, by SPDX identifier."""
+    folder = resources.files("quarry.llm") / "license_texts"
+    return sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in folder.iterdir())
+
+
+def identifiers(names: list[str]) -> list[tuple[str, str]]:
+    """SPDX identifiers as notices of their own; those of the GNU licences also say which versions hold."""
+    return [(name, name + ending) for name in names for ending in (["", "-only", "-or-later"] if "GPL" in name else [""])]
 
-    Takes ``path`` and ``text``. ``origin`` is ``own`` for a licence in the file itself,
-    ``inherited`` for one from the nearest licence file above, which ``license_path`` names,
-    and null if there is none. A line needs a cosine of ``least`` with a template. Null
-    texts and paths count as empty. Rows that share a path are kept and get the same answer.
-    """
-    spark: SparkSession = files.sparkSession
-    known = spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, notice string")
-    files = files.select(F.coalesce("path", F.lit("")).alias("path"), F.coalesce("text", F.lit("")).alias("text"))
-    words = known.select("license", F.explode(terms(F.col("notice"))).alias("term")).groupBy("license", "term").agg(F.count("*").alias("tf"))
-    vocabulary = words.select("term").distinct()
 
-    lines = files.where(F.col("text").rlike(MENTION)).select("path", F.explode(F.array_distinct(F.filter(F.split("text", "\n"), lambda line: line.rlike(MENTION)))).alias("line"))
-    lines = lines.select("path", F.xxhash64("line").alias("line"), terms(F.col("line")).alias("terms")).distinct()
+def _matches(files: DataFrame, passages: DataFrame, notices: list[tuple[str, str]], least: float) -> DataFrame:
+    """``path, license, score`` of the best pair of a passage (``path, passage``) and a notice, for each path."""
+    known = files.sparkSession.createDataFrame([(i, *notice) for i, notice in enumerate(notices)], "notice int, license string, text string")
+    damped = (1 + F.log(F.count("*"))).alias("tf")
+    words = known.select("notice", "license", F.explode(terms(F.col("text"))).alias("term")).groupBy("notice", "license", "term").agg(damped)
+    vocabulary = words.select("term").distinct()
+    found = passages.select("path", F.xxhash64("passage").alias("passage"), terms(F.col("passage")).alias("terms")).distinct()
+    found = found.select("path", "passage", F.explode("terms").alias("term")).groupBy("path", "passage", "term").agg(damped)
     # How many files speak of a licence with each term; all files count, the others with none.
-    spread = lines.select("path", F.explode(F.array_distinct("terms")).alias("term")).distinct().groupBy("term").agg(F.count("*").alias("df"))
+    spread = found.groupBy("term").agg(F.count_distinct("path").alias("df"))
     total = files.select(F.count("*").alias("files"))
     weights = vocabulary.join(spread, "term", "left").join(F.broadcast(total)).select("term", F.log((F.col("files") + 2) / (F.coalesce("df", F.lit(0)) + 1)).alias("idf"))
-    template = words.join(F.broadcast(weights), "term").select("license", "term", (F.col("tf") * F.col("idf")).alias("weight"), "idf")
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("license")))
-    template = template.withColumn("share", F.col("weight") / norm)
+    template = words.join(F.broadcast(weights), "term").select("notice", "license", "term", (F.col("tf") * F.col("idf")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("notice")))
+    template = template.select("notice", "license", "term", (F.col("weight") / norm).alias("share"))
 
-    found = lines.select("path", "line", F.explode("terms").alias("term")).groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
     inside = found.join(F.broadcast(weights), "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    lengths = inside.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    products = inside.join(F.broadcast(template.select("term", "license", "share")), "term").groupBy("path", "line", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
-    scored = products.join(lengths, ["path", "line"]).withColumn("score", F.col("product") / F.col("length")).where(F.col("score") >= least)
-    best = scored.groupBy("path").agg(F.max(F.struct("score", "license")).alias("best")).select("path", "best.*")
+    lengths = inside.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    products = inside.join(F.broadcast(template), "term").groupBy("path", "passage", "notice", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+    scored = products.join(lengths, ["path", "passage"]).withColumn("score", F.col("product") / F.col("length")).where(F.col("score") >= least)
+    return scored.groupBy("path").agg(F.max(F.struct("score", "license")).alias("best")).select("path", "best.*")
+
+
+def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float = 0.5) -> DataFrame:
+    """Find the licence of every file: ``path, license, score, origin, license_path``.
+
+    Takes ``path`` and ``text``. ``origin`` is ``own`` for a licence in the file itself,
+    ``inherited`` for one from the nearest licence file above, which ``license_path`` names,
+    and null if there is none. ``templates`` are the short notices for single lines. A
+    passage or line needs a cosine of ``least`` with a notice. Null texts and paths count as
+    empty. Rows that share a path are kept and get the same answer.
+    """
+    files = files.select(F.coalesce("path", F.lit("")).alias("path"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = full_texts()
+    short = templates or TEMPLATES
+    speaking = files.where(F.col("text").rlike(NOTICE))
+    parts = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.concat(F.array(F.regexp_extract("text", HEAD, 0)), F.split("text", r"\n\s*\n")))
+    passages = speaking.select("path", F.explode(parts).alias("passage")).where(F.col("passage").rlike(NOTICE))
+    lines = speaking.select("path", F.explode(F.split("text", "\n")).alias("passage")).where(F.col("passage").rlike(MENTION))
+    by_text = _matches(files, passages, [*texts, *HEADERS.items()], least)
+    by_line = _matches(files, lines, [*short.items(), *identifiers(sorted({*short, *dict(texts)}))], least)
+    # A licence text names other licences in single lines, so whole passages count first.
+    ranked = by_text.withColumn("whole", F.lit(1)).unionByName(by_line.withColumn("whole", F.lit(0)))
+    best = ranked.groupBy("path").agg(F.max(F.struct("whole", "score", "license")).alias("best")).select("path", "best.score", "best.license")
 
     # Each directory's licence file, then for each directory the nearest one at or above it.
     folder = F.regexp_replace("path", "/?[^/]*$", "")

@@ -163,6 +163,19 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got["r/LICENSE"][:2] == ("MIT", "own") and got["q/z"] == got[""] == (None, None, None)
 
 
+def test_licence_texts_headers_and_identifiers_are_found(spark):
+    texts = dict(licenses.full_texts())
+    untitled = texts["MIT"][texts["MIT"].index("Permission") :]
+    header = "/*\n * Copyright 2020 Someone\n *\n * " + licenses.HEADERS["Apache-2.0"].replace(". ", ".\n * ") + "\n */\nint x;"
+    files = {f"{name}/LICENSE": (text, name) for name, text in texts.items()}
+    files |= {"m/COPYING": (untitled, "MIT"), "m/a.c": ("int x;", "MIT"), "h/a.c": (header, "Apache-2.0"), "h/b.txt": (untitled, "MIT")}
+    for tag, name in {"Apache-2.0": "Apache-2.0", "GPL-3.0-only": "GPL-3.0", "MPL-2.0": "MPL-2.0", "MIT": "MIT", "Unheard-1.0": None}.items():
+        files[f"s/{tag}.py"] = (f"# SPDX-License-Identifier: {tag}\nx = 1", name)
+    files["s/prose.txt"] = ("The driver showed a licence to the officer, and the guard gave permission to use the road.", None)
+    found = licenses.scan(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_quotes_lead_to_threads_without_quotes(spark):
     talk = [(1, 0, "u", "Where is it?"), (1, 1, "u", "Other topic"), (1, 2, "a", "> where  is it?\nHere"), (1, 3, "u", ">> Where is it?\n> here\nThanks"), (1, 4, "a", "> Other topic\nyes"), (None, None, None, None)]
     rows = quoting.link_quotes(spark.createDataFrame(talk, "conv_id long, turn int, role string, text string")).where("conv_id = 1").collect()
