@@ -55,6 +55,8 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     low = np.stack([np.searchsorted(row, c) for row, c in zip(places, centres, strict=True)])
     high = low.copy()
     active = np.arange(len(queries))
+    known = np.sort(ids)
+    others = count - (np.searchsorted(known, query_ids, "right") - np.searchsorted(known, query_ids))
     found: list[tuple[int, int, float]] = []
     radius = spread / 32
     while len(active):
@@ -72,7 +74,7 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
             near = np.flatnonzero((hits[q] >= THRESHOLD * LINES) | last)
             near = near[ids[near] != query_ids[q]]
             distance = np.sqrt(((vectors[near] - queries[q]) ** 2).sum(axis=1))
-            if not last and np.count_nonzero(distance <= radius) < min(k, count - 1):
+            if not last and np.count_nonzero(distance <= radius) < min(k, others[q]):
                 waiting.append(q)
                 continue
             best = np.lexsort((ids[near], distance))[:k]

@@ -219,6 +219,13 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert len(found) == 30 and hits >= 0.9 * 300 and found[5][0] == 6
 
 
+@pytest.mark.parametrize("rows", [1, 2, 5])
+def test_small_blocks_give_all_their_vectors_to_outside_queries(rows):
+    vectors = np.random.default_rng(5).standard_normal((rows, 16)) * 9
+    found = neighbours.search_block(vectors, np.arange(rows), np.ones((2, 16)), np.array([0, 99]), 10)
+    assert sorted((query, near) for query, near, _ in found) == [(0, i) for i in range(1, rows)] + [(99, i) for i in range(rows)]
+
+
 @pytest.mark.parametrize("size,pieces", [(0, []), (1, [1]), (13, [8, 4, 1]), (21, [8, 8, 4, 1])])
 def test_piece_lengths(size, pieces):
     assert packing.piece_lengths(size, 8) == pieces
