@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, jaccard_join, line_dedup, neighbours, packing, suffix_dedup, toxicity
+from quarry.llm import byte_bpe, exact_dedup, jaccard_join, line_dedup, neighbours, packing, suffix_dedup, toxicity
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -70,3 +71,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     chain = toxicity.fit(documents, read_table(spark, folder, "labels"), ["quality", "toxic"])
     return chain.score(documents).withColumn("toxic", (F.col("p_toxic") >= 0.5).cast("int"))
+
+
+def documents_with_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the copy that stays, by way of a new digest index."""
+    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "digest-index"))
+    found = index.add(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
