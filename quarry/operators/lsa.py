@@ -13,13 +13,12 @@
 
 Each concept's ``V`` column is signed so its largest-magnitude entry is positive.
 Document coordinates ``A V = U S`` are computed as a Spark job. Searches are joins and
-aggregations over these factor tables; a query-by-document scoring pass uses
-per-partition top-k so no (query, document) pair table is ever built.
+aggregations over these factor tables; queries are scored against documents in blocks,
+so no (query, document) pair table is ever built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,9 +36,9 @@ from quarry.operators.linalg import (
     sign_by_largest_entry,
     symmetric_eigen_top,
 )
+from quarry.operators import matching
 from quarry.operators.text import Corpus, top_k_per_group
 from quarry.operators.relational import top_k
-from quarry.session import ship_package
 
 N_CONCEPTS = 10
 TOP = 10
@@ -228,77 +227,27 @@ def explain_matches(factors: Factors, vectors: DataFrame, matches: DataFrame) ->
     )
 
 
-def _query_matrix(qc: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    pdf = qc.toPandas()
-    ids = np.sort(pdf["query_id"].unique())
-    mat = np.zeros((len(ids), k))
-    pos = np.searchsorted(ids, pdf["query_id"].to_numpy())
-    mat[pos, pdf["concept"].to_numpy()] = pdf["q"].to_numpy()
-    return ids, mat
+def docs_for_queries(factors: Factors, vectors: DataFrame, n: int = TOP, **blocks) -> DataFrame:
+    """For every query with vocabulary terms, the ``n`` best documents by ``(U S) · q``.
 
+    Every document is scored, block by block (see ``matching.best_matches``), so the result
+    is exact. Queries and documents are brought into vector form once.
+    """
+    queries = matching.vectors(query_concepts(factors, vectors), "query_id", "q").persist()
+    docs = matching.vectors(factors.coords, "doc_id").persist()
+    found = matching.best_matches(queries, docs, n, **blocks)
+    return found.select("query_id", "rank", F.col("target_id").alias("doc_id"), "score")
 
-# Scores held at once by one task while ranking documents for queries (queries × documents).
-SCORE_BUDGET = 4_000_000
 
+def fold_in(weights: DataFrame, terms: DataFrame) -> DataFrame:
+    """Place documents in a concept space that was fitted without them: ``(id, vec)``.
 
-def docs_for_queries(
-    spark: SparkSession,
-    factors: Factors,
-    vectors: DataFrame,
-    n: int = TOP,
-    max_queries_per_pass: int = 2_000,
-    score_budget: int = SCORE_BUDGET,
-) -> DataFrame:
-    """For every query with vocabulary terms, the ``n`` best documents by ``(U S) · q``.
-
-    Document coordinates stay distributed; the query matrix (queries × concepts, at most
-    ``max_queries_per_pass`` rows per pass) is broadcast. Each task scores its documents
-    against the pass's queries a slice at a time, holding at most ``score_budget`` scores,
-    and keeps a running top ``n`` per query ranked by score rounded to 6 places, then
-    document id; a final per-query window picks the global top from the tasks' lists.
-    Every document is scored, so the result is exact.
+    ``weights (doc_id, term_id, weight)`` uses the space's own vocabulary and idf; ``terms
+    (term_id, concept, value)`` is its ``V``, bounded by the vocabulary. A document's
+    coordinates are its weights times ``V``.
     """
-    k = len(factors.sigma)
-    ship_package(spark)
-    qc = query_concepts(factors, vectors).persist()
-    n_queries = qc.select(F.countDistinct("query_id")).first()[0]
-    chunks = max(1, -(-n_queries // max_queries_per_pass))
-    doc_vecs = factors.coords.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("concept", "value"))).alias("c")).select(
-        "doc_id", F.col("c.value").alias("vec")
-    )
-    results = []
-    for chunk in range(chunks):
-        part = qc.where(F.abs(F.xxhash64("query_id")) % chunks == chunk) if chunks > 1 else qc
-        ids, mat = _query_matrix(part, k)
-        shared = spark.sparkContext.broadcast((ids, mat))
-
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            qids, qmat = shared.value
-            best_doc = np.zeros((len(qids), 0), dtype=np.int64)
-            best_score = np.zeros((len(qids), 0))
-            step = max(1, score_budget // max(1, len(qids)) - n)
-            for batch in batches:
-                if batch.empty:
-                    continue
-                all_docs = batch["doc_id"].to_numpy(dtype=np.int64)
-                all_vecs = np.stack(batch["vec"].to_numpy())
-                for start in range(0, len(all_docs), step):
-                    docs = all_docs[start : start + step]
-                    scores = qmat @ all_vecs[start : start + step].T  # queries × documents of this slice
-                    cand_docs = np.concatenate([best_doc, np.broadcast_to(docs, (len(qids), len(docs)))], axis=1)
-                    cand_scores = np.concatenate([best_score, scores], axis=1)
-                    keep = min(n, cand_scores.shape[1])
-                    order = np.lexsort((cand_docs, -np.round(cand_scores, 6)), axis=1)[:, :keep]
-                    best_doc = np.take_along_axis(cand_docs, order, axis=1)
-                    best_score = np.take_along_axis(cand_scores, order, axis=1)
-            if best_doc.shape[1]:
-                yield pd.DataFrame(
-                    {"query_id": np.repeat(qids, best_doc.shape[1]), "doc_id": best_doc.ravel(), "score": best_score.ravel()}
-                )
-
-        results.append(doc_vecs.mapInPandas(score, "query_id long, doc_id long, score double"))
-    candidates = results[0]
-    for extra in results[1:]:
-        candidates = candidates.unionByName(extra)
-    ranked = top_k_per_group(candidates, "query_id", "score", "doc_id", n)
-    return ranked.select("query_id", "rank", "doc_id", "score")
+    loadings = matching.vectors(terms, "term_id").select(F.col("id").alias("term_id"), "vec").persist()
+    first = loadings.first()
+    concepts = len(first["vec"]) if first else 0
+    sums = [F.sum(F.col("weight") * F.col("vec")[i]) for i in range(concepts)]
+    return weights.join(F.broadcast(loadings), "term_id").groupBy(F.col("doc_id").alias("id")).agg(F.array(*sums).cast("array<double>").alias("vec"))

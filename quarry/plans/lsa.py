@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import lsa, text
+from quarry.operators import lsa, matching, text
 from quarry.plans.text import CORPUS_CHAIN_SQL, corpus_tables, export_doc_frequencies, load_corpus
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 LARGE_VOCABULARY = 50_000
 LARGE_CONCEPTS = 100
@@ -93,14 +93,14 @@ def query_vector_query(spark, folder):
 def docs_for_query_query(spark, folder):
     """The ten best documents for every search query through concept space."""
     corpus, factors = factors_of(spark, folder)
-    return lsa.docs_for_queries(spark, factors, _query_vectors(spark, folder, corpus))
+    return lsa.docs_for_queries(factors, _query_vectors(spark, folder, corpus))
 
 
 def concept_summary_for_query_query(spark, folder):
     """Why each query found its ten documents: both sides' coordinates, concept by concept."""
     corpus, factors = factors_of(spark, folder)
     vectors = _query_vectors(spark, folder, corpus).persist()
-    return lsa.explain_matches(factors, vectors, lsa.docs_for_queries(spark, factors, vectors))
+    return lsa.explain_matches(factors, vectors, lsa.docs_for_queries(factors, vectors))
 
 
 def lsa_concepts(
@@ -142,6 +142,44 @@ def lsa_concepts(
     return spark.read.parquet(f"{out_dir}/concepts")
 
 
+# Articles published from this moment on are new to the fitted concept space.
+NEW_FROM = "2026-01-01 00:00:00+00:00"
+
+
+def write_concept_space(corpus: text.Corpus, factors: lsa.Factors, model_dir: str) -> None:
+    """Write what later articles are matched with: ``vocabulary`` with idf, ``term_factors`` and ``doc_factors``."""
+    corpus.idf.write.parquet(f"{model_dir}/vocabulary")
+    factors.terms.write.parquet(f"{model_dir}/term_factors")
+    factors.coords.write.parquet(f"{model_dir}/doc_factors")
+
+
+def match_new_articles(spark: SparkSession, articles: DataFrame, lemmas: DataFrame, stops: DataFrame, model_dir: str, n: int = lsa.TOP) -> DataFrame:
+    """The ``n`` fitted documents closest to each new article, by cosine in concept space.
+
+    Only the tables of ``write_concept_space`` are read; nothing is fitted. Articles with
+    fewer than two terms, and documents without any weight in the space, have no matches.
+    """
+    counts = text.count_terms(text.terms_of(articles, lemmas, stops))
+    weights = text.tfidf(counts, text.filter_docs(counts), spark.read.parquet(f"{model_dir}/vocabulary"))
+    new = matching.unit_vectors(lsa.fold_in(weights, spark.read.parquet(f"{model_dir}/term_factors"))).persist()
+    known = matching.unit_vectors(matching.vectors(spark.read.parquet(f"{model_dir}/doc_factors"), "doc_id")).persist()
+    found = matching.best_matches(new, known, n)
+    return found.select(F.col("query_id").alias("doc_id"), "rank", F.col("target_id").alias("match_id"), "score")
+
+
+def new_article_matches_query(spark, folder, new_from: str = NEW_FROM):
+    """The ten earlier articles closest to each new one, in a concept space fitted on the earlier ones."""
+    from quarry.session import scratch_path
+
+    _, lemmas, stops = corpus_tables(spark, folder)
+    articles = read_table(spark, folder, "articles").select("doc_id", "body", "published_at")
+    is_new = F.coalesce(F.col("published_at") >= F.lit(new_from).cast("timestamp"), F.lit(False))
+    corpus = text.build_corpus(spread(articles.where(~is_new)), lemmas, stops)
+    model_dir = scratch_path(spark, "concept-space")
+    write_concept_space(corpus, lsa.factorise(spark, corpus), model_dir)
+    return match_new_articles(spark, articles.where(is_new), lemmas, stops, model_dir)
+
+
 def lsa_concepts_query(spark, folder):
     """The end-to-end concept report, written under the checkpoint folder."""
     from quarry.session import scratch_path

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.hashing import hash_bucket
 from quarry.functions.sizing import broadcast_if_small
 from quarry.operators import recommend, relational
 from quarry.session import scratch_path
@@ -111,6 +112,16 @@ def recommend_unseen_query(spark, folder):
     return recommend.fit_factors(ratings).recommend_unseen(ratings, recommend.TOP_N)
 
 
+# Ranks, regularisations and alphas that are compared with each other.
+SETTINGS = [(rank, regularisation, alpha) for rank in (10, 50) for regularisation in (0.01, 1.0) for alpha in (1.0, 40.0)]
+
+
+def recommender_tuning_query(spark, folder):
+    """Eight settings of the recommender by how well they rank held-out plays, beside plain popularity."""
+    pair = F.concat(F.col("user_id").cast("string"), F.lit(":"), F.col("artist_id").cast("string"))
+    return recommend.compare_settings(ratings_of(spark, folder), hash_bucket(pair) >= 9000, SETTINGS)
+
+
 def read_play_counts(spark: SparkSession, path: str) -> DataFrame:
     """Play counts from text files of ``user artist count`` lines.
 

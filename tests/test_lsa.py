@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from rows import assert_same_rows
+from rows import sql_rows as duck
 
 from quarry.operators import lsa
 from quarry.plans import lsa as plans
-from quarry.plans.text import load_corpus
+from quarry.plans.text import CORPUS_CHAIN_SQL, load_corpus
 
 
 def dense_matrix(corpus):
@@ -137,8 +140,8 @@ def test_large_setting_within_one_percent(spark, request, which):
 def test_docs_for_query_in_small_slices_and_passes(spark, fitted):
     folder, corpus, factors, a, docs, vocab = fitted
     vectors = plans._query_vectors(spark, folder, corpus)
-    whole = sorted(lsa.docs_for_queries(spark, factors, vectors).collect())
-    sliced = sorted(lsa.docs_for_queries(spark, factors, vectors, max_queries_per_pass=4, score_budget=50).collect())
+    whole = sorted(lsa.docs_for_queries(factors, vectors).collect())
+    sliced = sorted(lsa.docs_for_queries(factors, vectors, query_block=4, target_block=50).collect())
     assert [(r.query_id, r.rank, r.doc_id) for r in sliced] == [(r.query_id, r.rank, r.doc_id) for r in whole]
 
 
@@ -150,3 +153,37 @@ def test_zero_singular_values_are_left_out(spark, method):
     find = lsa.exact_right_factors if method == "exact" else lambda *a: lsa.iterative_right_factors(spark, *a)
     sigma, vectors = find(packed, 5, 5)
     assert np.allclose(sigma, [2**0.5, 1.0]) and vectors.shape == (5, 2)
+
+
+@pytest.mark.parametrize("scale", ["odd", "small"])
+def test_new_articles_match_earlier_ones_in_their_space(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = {}
+    for row in plans.new_article_matches_query(spark, folder).orderBy("doc_id", "rank").collect():
+        got.setdefault(row.doc_id, []).append((row.match_id, row.score))
+
+    # The same with dense matrices: idf and V from the earlier articles alone.
+    (kept,) = duck(folder, CORPUS_CHAIN_SQL + "SELECT list((doc_id, term)) FROM kept")[0]
+    new = {i for i, in duck(folder, "SELECT doc_id FROM articles WHERE published_at >= '2026-01-01'")}
+    docs = {}
+    for doc_id, term in kept:
+        docs.setdefault(doc_id, []).append(term)
+    docs = {i: terms for i, terms in docs.items() if len(terms) > 1}
+    df = Counter(term for i, terms in docs.items() if i not in new for term in set(terms))
+    vocabulary = sorted(df, key=lambda term: (-df[term], term))[:500]
+    idf = np.log(len(docs.keys() - new) / np.array([df[term] for term in vocabulary]))
+    ids = sorted(docs)
+    weights = np.array([[docs[i].count(term) / len(docs[i]) for term in vocabulary] for i in ids]) * idf
+    old = np.array([i not in new for i in ids])
+    v = np.linalg.svd(weights[old])[2][:10].T
+    coords = weights @ v
+    length = np.linalg.norm(coords, axis=1)
+    unit = coords / np.maximum(length, 1e-12)[:, None]
+    earlier = [k for k in range(len(ids)) if old[k] and length[k] >= 1e-9]
+    wanted = [k for k in range(len(ids)) if not old[k] and length[k] >= 1e-9]
+    assert set(got) == {ids[k] for k in wanted} and wanted
+    for k in wanted:
+        scores = unit[earlier] @ unit[k]
+        best = top_ids(scores, [ids[e] for e in earlier])
+        assert [score for _, score in got[ids[k]]] == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-6)
+        assert len(set(best) & {match for match, _ in got[ids[k]]}) >= 9  # the last may differ by rounding

@@ -139,3 +139,27 @@ def test_recommendation_job_names_each_pick(spark, odd, scratch):
     for r in rows:
         by_user.setdefault(r.user_id, []).append((r.rank, r.score))
     assert all([s for _, s in sorted(v)] == sorted((s for _, s in v), reverse=True) for v in by_user.values())
+
+
+def test_auc_from_ranks_equals_the_share_of_all_pairs(spark):
+    chance = np.random.default_rng(4)
+    users, artists = chance.integers(-2, 3, (12, 3)) / 4, chance.integers(-2, 3, (30, 3)) / 4  # with many ties
+    rated = [(u, i, bool(chance.random() < 0.3)) for u in range(12) for i in range(30) if chance.random() < 0.4]
+    rated = [row for row in rated if row[0] != 5] + [(5, i, i < 4) for i in range(30)]  # this user has no artist left
+    shares = []
+    for u in range(12):
+        own = {i: held for user, i, held in rated if user == u}
+        score = artists @ users[u]
+        others = [score[i] for i in range(30) if i not in own]
+        wins = [(score[i] > x) + (score[i] == x) / 2 for i, held in own.items() if held for x in others]
+        shares += [sum(wins) / len(wins)] if wins else []
+    tables = [spark.createDataFrame(list(enumerate(side.tolist())), "id long, vec array<double>") for side in (users, artists)]
+    got = recommend.ranking_auc(*tables, spark.createDataFrame(rated, "u long, i long, held_out boolean"))
+    assert got == pytest.approx(sum(shares) / len(shares), abs=1e-9)
+
+
+def test_settings_are_compared_on_held_out_plays(spark, tiny):
+    rows = plans.recommender_tuning_query(spark, tiny).collect()
+    assert [(r.rank, r.regularisation, r.alpha) for r in rows] == plans.SETTINGS
+    assert [r.auc for r in rows if r.best] == [max(r.auc for r in rows)] and max(r.auc for r in rows) > 0.5
+    assert len({r.popularity_auc for r in rows}) == 1
