@@ -202,6 +202,25 @@ def install_periods(log: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def package_lifetimes(log: DataFrame) -> DataFrame:
+    """The share of installs of each package that stay longer than a number of days.
+
+    Installs that are still there when the log ends count as long as they were seen (the
+    Kaplan-Meier estimate). Only periods that begin after the device's first report are used,
+    as the age of the others is unknown. One row for each package and number of days after
+    which an install ended. Periods are counted by package and days before the windows run, so
+    a window holds at most one row for each day of the log.
+    """
+    periods = install_periods(log).withColumn("first_report", F.min("first_date").over(Window.partitionBy("user_id")))
+    until = F.coalesce("removed_date", "last_date")
+    known = periods.where("first_date > first_report").select("package", F.datediff(until, "first_date").alias("days"), F.col("removed_date").isNotNull().cast("long").alias("ended"))
+    counts = known.groupBy("package", "days").agg(F.count("*").alias("periods"), F.sum("ended").alias("removed"))
+    by_days = Window.partitionBy("package").orderBy("days")
+    counts = counts.withColumn("at_risk", F.sum("periods").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    kept = F.product(1 - F.col("removed") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counts.withColumn("kept", kept).where("removed > 0").select("package", "days", "at_risk", "removed", "kept")
+
+
 def package_suggestions(log: DataFrame, day=DEFAULT_DAY, n: int = DEFAULT_TOP_N, suggestions: int = 5) -> DataFrame:
     """For each device, the packages it lacks that its own packages most point to.
 

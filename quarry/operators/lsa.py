@@ -233,8 +233,8 @@ def docs_for_queries(factors: Factors, vectors: DataFrame, n: int = TOP, **block
     Every document is scored, block by block (see ``matching.best_matches``), so the result
     is exact. Queries and documents are brought into vector form once.
     """
-    queries = matching.vectors(query_concepts(factors, vectors), "query_id", "q").persist()
-    docs = matching.vectors(factors.coords, "doc_id").persist()
+    queries = matching.vectors(query_concepts(factors, vectors), "query_id", "q")
+    docs = matching.vectors(factors.coords, "doc_id")
     found = matching.best_matches(queries, docs, n, **blocks)
     return found.select("query_id", "rank", F.col("target_id").alias("doc_id"), "score")
 
@@ -246,7 +246,7 @@ def fold_in(weights: DataFrame, terms: DataFrame) -> DataFrame:
     (term_id, concept, value)`` is its ``V``, bounded by the vocabulary. A document's
     coordinates are its weights times ``V``.
     """
-    loadings = matching.vectors(terms, "term_id").select(F.col("id").alias("term_id"), "vec").persist()
+    loadings = matching.vectors(terms, "term_id").select(F.col("id").alias("term_id"), "vec")
     first = loadings.first()
     concepts = len(first["vec"]) if first else 0
     sums = [F.sum(F.col("weight") * F.col("vec")[i]) for i in range(concepts)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sizing import broadcast_if_small
 from quarry.functions.text import is_letters_only, word_tokens
+from quarry.session import staged
 
 DEFAULT_NUM_TERMS = 500
 DEFAULT_MIN_TERM_LENGTH = 3
@@ -158,3 +159,29 @@ def build_corpus(
     idf = inverse_document_frequencies(vocabulary, docs)
     weights = tfidf(term_freqs, docs, idf)
     return Corpus(kept, docs, term_freqs, vocabulary, idf, weights)
+
+
+def phrases(kept_terms: DataFrame, least_count: int = 3, least_score: float = 10.83) -> DataFrame:
+    """Neighbouring terms that occur together more often than chance has it: ``(first, second, count, score)``.
+
+    ``kept_terms`` is ``(doc_id, pos, term)``; neighbours have consecutive positions. The score
+    is Dunning's log-likelihood ratio over the four cells of "first term or not" and "second
+    term or not"; 10.83 is its bound for a chance of one in a thousand. Pairs are counted
+    with partial sums before any join, so a common term does not skew it.
+    """
+    following = Window.partitionBy("doc_id").orderBy("pos")
+    ahead = kept_terms.withColumn("second", F.lead("term").over(following)).withColumn("next", F.lead("pos").over(following))
+    pairs = ahead.where("next = pos + 1").groupBy(F.col("term").alias("first"), "second").agg(F.count("*").alias("count"))
+    pairs = staged(pairs, "neighbours")  # read four times below
+    total = pairs.select(F.sum("count").cast("double")).scalar()
+    firsts = pairs.groupBy("first").agg(F.sum("count").alias("with_first"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").alias("with_second"))
+    cells = pairs.where(F.col("count") >= least_count).join(firsts, "first").join(seconds, "second").withColumn("total", total)
+
+    def part(observed, row, column):
+        return F.when(observed > 0, observed * F.log(observed * F.col("total") / (row * column))).otherwise(0.0)
+
+    both, a, b, n = F.col("count"), F.col("with_first"), F.col("with_second"), F.col("total")
+    score = 2 * (part(both, a, b) + part(a - both, a, n - b) + part(b - both, n - a, b) + part(n - a - b + both, n - a, n - b))
+    found = cells.where(both * n > a.cast("double") * b).select("first", "second", "count", score.alias("score"))
+    return found.where(F.round("score", SCORE_DECIMALS) >= least_score)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import installs as ops
+from quarry.operators.package_sets import package_sets
+from quarry.operators.reach import add_summaries, package_reach
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 INSTALL_LOG_SCHEMA = T.StructType(
@@ -116,6 +119,23 @@ def install_periods_query(spark, folder):
     return ops.install_periods(read_install_log(spark, folder))
 
 
+def package_lifetimes_query(spark, folder):
+    """How long each package stays on a device, installs that are still there counted fairly."""
+    return ops.package_lifetimes(read_install_log(spark, folder))
+
+
+def package_sets_query(spark, folder, day=ops.DEFAULT_DAY):
+    """Groups of three or more packages on the same devices, with support and confidence."""
+    return package_sets(read_install_log(spark, folder), day)
+
+
+def package_reach_query(spark, folder):
+    """Weekly and monthly active devices of every package, from daily summaries written first."""
+    table_dir = scratch_path(spark, "package-summaries")
+    add_summaries(read_install_log(spark, folder), table_dir)
+    return package_reach(spark, table_dir)
+
+
 def package_daily_users_query(spark, folder):
     """Distinct devices per package for every day."""
     return ops.package_daily_users(read_install_log(spark, folder))
@@ -204,8 +224,6 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def install_log_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the ``installs`` table into a fresh table folder."""
-    from quarry.session import scratch_path
-
     raw = spark.read.schema(INSTALL_LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/installs.parquet")
     return ingest_install_log(spark, raw, scratch_path(spark, "install-log"))
 
@@ -308,6 +326,18 @@ SELECT user_id, package, min(report_date) AS first_date, max(report_date) AS las
 FROM runs GROUP BY user_id, package, run
 """
 
+PACKAGE_LIFETIMES_SQL = f"""
+WITH periods AS (SELECT *, min(first_date) OVER (PARTITION BY user_id) AS first_report FROM ({INSTALL_PERIODS_SQL})),
+known AS (SELECT package, coalesce(removed_date, last_date) - first_date AS days, removed_date IS NOT NULL AS ended
+          FROM periods WHERE first_date > first_report),
+ends AS (SELECT package, days, count(*) AS removed FROM known WHERE ended GROUP BY ALL),
+risks AS (SELECT e.package, e.days, e.removed, count(*) AS at_risk
+          FROM ends e JOIN known k ON k.package = e.package AND k.days >= e.days GROUP BY ALL)
+SELECT package, CAST(days AS INTEGER) AS days, at_risk, removed,
+       product(1 - removed / at_risk) OVER (PARTITION BY package ORDER BY days) AS kept
+FROM risks
+"""
+
 PACKAGE_DAILY_USERS_SQL = f"""
 SELECT report_date, package, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM ({VALID_INSTALLS_SQL}) GROUP BY report_date, package

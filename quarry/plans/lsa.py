@@ -161,8 +161,8 @@ def match_new_articles(spark: SparkSession, articles: DataFrame, lemmas: DataFra
     """
     counts = text.count_terms(text.terms_of(articles, lemmas, stops))
     weights = text.tfidf(counts, text.filter_docs(counts), spark.read.parquet(f"{model_dir}/vocabulary"))
-    new = matching.unit_vectors(lsa.fold_in(weights, spark.read.parquet(f"{model_dir}/term_factors"))).persist()
-    known = matching.unit_vectors(matching.vectors(spark.read.parquet(f"{model_dir}/doc_factors"), "doc_id")).persist()
+    new = matching.unit_vectors(lsa.fold_in(weights, spark.read.parquet(f"{model_dir}/term_factors")))
+    known = matching.unit_vectors(matching.vectors(spark.read.parquet(f"{model_dir}/doc_factors"), "doc_id"))
     found = matching.best_matches(new, known, n)
     return found.select(F.col("query_id").alias("doc_id"), "rank", F.col("target_id").alias("match_id"), "score")
 

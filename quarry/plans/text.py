@@ -82,6 +82,12 @@ def doc_keywords_query(spark: SparkSession, folder: str) -> DataFrame:
     return text.doc_keywords(load_corpus(spark, folder).weights, 5)
 
 
+def article_phrases_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring terms of the articles that belong together, with their log-likelihood score."""
+    articles, lemmas, stops = corpus_tables(spark, folder)
+    return text.phrases(text.terms_of(articles, lemmas, stops))
+
+
 VOCABULARY_TSV_SCHEMA = T.StructType([T.StructField("term", T.StringType()), T.StructField("df", T.LongType())])
 
 
@@ -157,6 +163,19 @@ SELECT doc_id, CAST(rank AS INTEGER) AS rank, term, weight FROM (
 ) WHERE rank <= 5
 """
 
+ARTICLE_PHRASES_SQL = CORPUS_CHAIN_SQL + """
+, pairs AS (
+  SELECT a.term AS first, b.term AS second, count(*) AS o FROM kept a JOIN kept b ON a.doc_id = b.doc_id AND b.pos = a.pos + 1 GROUP BY ALL
+), sums AS (
+  SELECT *, sum(o) OVER (PARTITION BY first) AS r, sum(o) OVER (PARTITION BY second) AS c, sum(o) OVER () AS n FROM pairs
+), cells AS (
+  SELECT first, second, o, CAST(r * c AS DOUBLE) / n AS e, unnest([o, r - o, c - o, n - r - c + o]) AS seen,
+         unnest([r * c / n, r * (n - c) / n, (n - r) * c / n, (n - r) * (n - c) / n]) AS expected FROM sums
+)
+SELECT first, second, CAST(o AS BIGINT) AS count, 2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END) AS score
+FROM cells WHERE o >= 3 AND o > e GROUP BY first, second, o HAVING round(score, 6) >= 10.83
+"""
+
 ARTICLE_SAMPLE_SQL = """
 SELECT doc_id FROM articles
 WHERE CAST(('0x' || substr(md5('42:' || CAST(doc_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000 < 1000

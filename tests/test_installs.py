@@ -10,6 +10,7 @@ from rows import assert_same_rows, rows_of, sql_rows
 from pyspark.sql import functions as F
 
 from quarry.operators import installs as ops
+from quarry.operators import reach
 from quarry.plans import installs as plans
 
 EXACT = [
@@ -27,6 +28,7 @@ EXACT = [
     (plans.package_daily_users_query, plans.PACKAGE_DAILY_USERS_SQL),
     (plans.package_suggestions_query, plans.PACKAGE_SUGGESTIONS_SQL),
     (plans.install_periods_query, plans.INSTALL_PERIODS_SQL),
+    (plans.package_lifetimes_query, plans.PACKAGE_LIFETIMES_SQL),
 ]
 
 
@@ -35,7 +37,7 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("query,sql", EXACT[10:], ids=["pairs", "daily", "suggestions", "periods"])
+@pytest.mark.parametrize("query,sql", EXACT[10:], ids=["pairs", "daily", "suggestions", "periods", "lifetimes"])
 def test_matches_sql_at_small_scale(spark, small, query, sql):
     assert_same_rows(query(spark, small), small, sql)
 
@@ -127,3 +129,53 @@ def test_a_day_without_returning_devices_counts_zero(spark):
     # Reports made up for the test: nobody of the 29th reports on the 30th.
     log = spark.sql("select * from values (date'2016-03-29', 'u1', 'a'), (date'2016-03-30', 'u2', 'a') as t(report_date, user_id, package)")
     assert [r.users for r in ops.daily_returning_users(log).collect()] == [0]
+
+
+def test_lifetimes_count_installs_that_are_still_there(spark):
+    # Reports made up for the test: package p comes to five devices on the 2nd and stays 1, 2, 2, 5+ and 1+ days.
+    days = {"a": "01 02 03", "b": "01 02 03 04", "c": "01 02 03 04", "d": "01 02 03 04 05 06 07", "e": "01 02 03"}
+    gone = {"a": "03", "b": "04", "c": "04"}
+    rows = [(f"2026-03-{d}", u, name) for u, ds in days.items() for d in ds.split() for name in ("base", "p") if name == "base" or ("01" < d < gone.get(u, "99"))]
+    log = spark.createDataFrame(rows, "d string, user_id string, package string").withColumn("report_date", F.to_date("d"))
+    got = [(r.days, r.at_risk, r.removed, round(r.kept, 9)) for r in ops.package_lifetimes(log).where("package = 'p'").orderBy("days").collect()]
+    assert got == [(1, 5, 1, 0.8), (2, 3, 2, round(0.8 / 3, 9))]
+
+
+@pytest.mark.parametrize("scale", ["odd", "small"])
+def test_package_sets_match_a_count_of_all_sets(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    lists = {}
+    for user, package in sql_rows(folder, "SELECT DISTINCT user_id, package FROM installs WHERE report_date = DATE '2026-03-16' AND user_id IS NOT NULL AND package IS NOT NULL"):
+        lists.setdefault(user, set()).add(package)
+    # Grow the sets one package at a time, counting each one's devices directly.
+    least = max(3, -(-len(lists) // 100))
+    users = {}
+    level = {(p,): {u for u, own in lists.items() if p in own} for p in set().union(*lists.values())}
+    while level := {s: found for s, found in level.items() if len(found) >= least}:
+        users |= {s: len(found) for s, found in level.items()}
+        single = [s[0] for s in users if len(s) == 1]
+        level = {(*s, p): {u for u in found if p in lists[u]} for s, found in level.items() for p in single if p > s[-1]}
+    want = {(tuple(x for x in s if x != p), p): (n, n / len(lists), n / users[tuple(x for x in s if x != p)]) for s, n in users.items() if len(s) > 2 for p in s}
+    got = {(tuple(r.given), r.package): (r.users, r.support, r.confidence) for r in plans.package_sets_query(spark, folder).collect()}
+    assert got == want and want
+
+
+def test_package_sets_of_an_empty_day(spark, odd):
+    assert plans.package_sets_query(spark, odd, "1999-01-01").count() == 0
+
+
+def test_reach_is_close_to_exact_counts_and_grows_with_late_rows(spark, small, scratch):
+    raw = spark.read.schema(plans.INSTALL_LOG_SCHEMA).parquet(f"{small}/installs.parquet")
+    table = f"{scratch}/summaries"
+    late = F.col("received_at") >= F.expr("timestamp'2026-03-14 12:00:00'")
+    for delivery in (raw.where(late), raw.where(~late), raw.where(late)):  # out of order, and one twice
+        reach.add_summaries(delivery, table)
+    got = {(r.end_date, r.days, r.package): r.users_estimate for r in reach.package_reach(spark, table).collect()}
+    sql = f"""WITH v AS ({plans.VALID_INSTALLS_SQL})
+        SELECT e.end_date, w.days, package, count(DISTINCT user_id) FROM (SELECT DISTINCT report_date AS end_date FROM v) e,
+        (VALUES (7), (28)) w(days), v WHERE v.report_date BETWEEN e.end_date - w.days + 1 AND e.end_date GROUP BY ALL"""
+    exact = {row[:3]: row[3] for row in sql_rows(small, sql)}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 5 for k, n in exact.items() if n <= 100)
+    errors = [abs(got[k] - n) / n for k, n in exact.items() if n > 100]
+    assert errors and max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

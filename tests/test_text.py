@@ -20,6 +20,7 @@ QUERIES = [
     (plans.tfidf_matrix_query, plans.TFIDF_MATRIX_SQL),
     (plans.doc_keywords_query, plans.DOC_KEYWORDS_SQL),
     (plans.doc_frequency_export_query, plans.DOC_FREQUENCY_EXPORT_SQL),
+    (plans.article_phrases_query, plans.ARTICLE_PHRASES_SQL),
     (plans.article_sample_query, plans.ARTICLE_SAMPLE_SQL),
     (plans.first_articles_query, plans.FIRST_ARTICLES_SQL),
 ]
