@@ -70,6 +70,14 @@ def _stream_ingest(spark, a):
     start_line_ingest(spark, a.inbox, a.table, a.checkpoint, trigger_seconds=a.trigger_seconds, available_now=a.available_now).awaitTermination()
 
 
+def _stream_sessions(spark, a):
+    from quarry.streaming.sessions import start_device_sessions
+
+    queries = start_device_sessions(spark, a.inbox, a.out, a.checkpoint, trigger_seconds=a.trigger_seconds, available_now=a.available_now)
+    for query in queries:
+        query.awaitTermination()
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quarry", description=__doc__)
     sub = p.add_subparsers(dest="job", required=True)
@@ -144,6 +152,14 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--trigger-seconds", type=int, default=20)
     s.add_argument("--available-now", action="store_true")
     s.set_defaults(run=_stream_ingest)
+
+    s = sub.add_parser("stream-sessions", help="keep each device's spells of activity while install logs arrive")
+    s.add_argument("--inbox", required=True, help="folder of Parquet files with report_date, user_id, package, received_at")
+    s.add_argument("--out", required=True)
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--trigger-seconds", type=int, default=60)
+    s.add_argument("--available-now", action="store_true")
+    s.set_defaults(run=_stream_sessions)
     return p
 
 

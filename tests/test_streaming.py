@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
+from pyspark.sql import functions as F
 from rows import rows_of
 
+from quarry.streaming import sessions
 from quarry.streaming.ingest import read_landed, start_line_ingest
 from quarry.streaming.wordcount import WordCountStream
 
@@ -73,3 +76,51 @@ def test_line_ingest_lands_each_line_once(spark, scratch):
     got = rows_of(read_landed(spark, table))
     assert [(r[0], r[1], r[3]) for r in got] == sorted(lines, key=repr)
     assert {r[2] for r in got} == {dt.datetime(2026, 3, 15, 8, 0, 0, 123456), dt.datetime(2026, 3, 15, 8, 0, 1, 123456)}
+
+
+def _sessions(dates):
+    """Brute force: runs of dates without a gap of more than seven days."""
+    found = []
+    for day in sorted(set(dates)):
+        if found and day - found[-1][-1] <= sessions.GAP_DAYS:
+            found[-1].append(day)
+        else:
+            found.append([day])
+    return [[run[0], run[-1], len(run)] for run in found]
+
+
+def test_settled_state_gives_the_same_sessions_as_all_dates():
+    chance = random.Random(2)
+    for _ in range(300):
+        past, dates, closed, seen, reach = [], [], [], [], 0
+        for _ in range(12):
+            new = [chance.randint(reach, reach + 25) for _ in range(chance.randint(0, 3))]
+            seen += new
+            reach += chance.randint(0, 9)
+            done, past, dates = sessions.settle(past, sorted({*dates, *new}), reach)
+            closed += done
+            assert closed + sessions.sessions_of(past, dates) == _sessions(seen)
+            assert all(day >= reach for day in dates) and (not past or past[1] + sessions.GAP_DAYS >= reach)
+
+
+def test_device_sessions_survive_late_and_repeated_rows_and_restarts(spark, scratch):
+    # A log made up for the test: (report day, arrival in days after the first of March, device).
+    rows = [(1, 1.5, "a"), (1, 1.6, "a"), (8, 8.2, "a"), (20, 20.1, "a"), (14, 21.0, "a"), (2, 2.5, "b"), (11, 11.5, "b"), (11, 11.5, None), (3, 15.0, "b"), (5, 16.0, "b"), (30, 30.5, "c")]
+    log = spark.createDataFrame(rows, "day int, after double, user_id string").select(
+        F.date_add(F.lit("2026-02-28").cast("date"), F.col("day")).alias("report_date"),
+        "user_id",
+        F.lit("p").alias("package"),
+        F.timestamp_micros((F.unix_micros(F.expr("timestamp'2026-02-28 00:00:00'")) + F.col("after") * 86_400_000_000).cast("long")).alias("received_at"),
+    )
+    start = dt.date(2026, 2, 28)
+    want = sorted((user, start + dt.timedelta(first), start + dt.timedelta(last), days) for user, all_days in {"a": [1, 8, 20, 14], "b": [2, 11, 5], "c": [30]}.items() for first, last, days in _sessions(all_days))
+    for name, cuts in {"whole": [99], "in parts": [2, 12, 20.5, 99]}.items():
+        low = 0
+        for high in cuts:
+            arrived = F.unix_micros("received_at") - F.unix_micros(F.expr("timestamp'2026-02-28 00:00:00'"))
+            log.where((arrived >= low * 86_400_000_000) & (arrived < high * 86_400_000_000)).write.mode("append").parquet(f"{scratch}/{name}/inbox")
+            low = high
+            for query in sessions.start_device_sessions(spark, f"{scratch}/{name}/inbox", f"{scratch}/{name}/out", f"{scratch}/{name}/checkpoint", available_now=True):
+                query.awaitTermination()
+        assert sorted(tuple(row) for row in sessions.read_sessions(spark, f"{scratch}/{name}/out").collect()) == want
+        assert [(r.user_id, r.report_date.day) for r in spark.read.parquet(f"{scratch}/{name}/out/too_late").collect()] == [("b", 3)]
