@@ -133,14 +133,21 @@ def as_vectors(df: DataFrame, categorical: bool = False) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "features"], vec)
 
 
-# Memory for split statistics and the number of training partitions. Both decide which rows
-# and nodes a forest samples together, so they are fixed rather than taken from the machine.
-NODE_MEMORY_MB = 128
-TRAINING_PARTITIONS = 64
+# Memory for split statistics. It decides which nodes a forest samples together, so it is
+# fixed rather than taken from the machine.
+NODE_MEMORY_MB = 256
+# Rows of a training partition, and the number of partitions from which on they get larger.
+PARTITION_ROWS = 8_192
+MOST_PARTITIONS = 50_000
 
 
-def training_layout(rows: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """Deal rows out by plot and sort them, so that a fit is the same on every machine."""
+def training_layout(rows: DataFrame) -> DataFrame:
+    """Deal rows out by plot and sort them, so that a fit is the same on every machine.
+
+    Spark ML samples split points and rows partition by partition. The number of partitions
+    therefore follows from the number of rows alone, not from the cores that happen to be there.
+    """
+    partitions = min(MOST_PARTITIONS, max(1, -(-rows.count() // PARTITION_ROWS)))
     return rows.repartition(partitions, "plot_id").sortWithinPartitions("plot_id")
 
 
@@ -194,7 +201,8 @@ def grid_search(
 ) -> list[GridRow]:
     """Fit one tree per setting on ``train`` and score ``validation`` (and ``train`` if asked).
 
-    Both inputs should be cached vector tables; each fit is a distributed Spark ML job.
+    Both inputs should be cached vector tables, ``train`` in its ``training_layout``; each fit
+    is a distributed Spark ML job.
     Up to ``parallelism`` settings are fitted at once as concurrent Spark jobs, as
     Spark ML's own validation estimators do; rows come back in grid order.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import classify as C
-from quarry.session import scratch_path
+from quarry.session import scratch_path, staged
 from quarry.sources.cover import PLOT_SCHEMA, parse_plots
 from quarry.sources.tables import spread
 
@@ -84,14 +84,14 @@ def accuracy_query(spark, folder):
 
 
 def _numeric_splits(spark, folder):
-    vectors = C.as_vectors(split_plots(spark, folder)).persist()
-    return vectors, vectors.where(F.col("split") == "train"), vectors.where(F.col("split") == "validation"), vectors.where(F.col("split") == "test")
+    vectors = staged(C.as_vectors(split_plots(spark, folder)), "plots")
+    return vectors, C.training_layout(vectors.where(F.col("split") == "train")), vectors.where(F.col("split") == "validation"), vectors.where(F.col("split") == "test")
 
 
 def decoded_with_categories(spark, folder, weights=C.SPLIT_80_10_10) -> DataFrame:
     """Decoded plots with both category indexes present, as categorical vectors, with splits."""
     decoded = C.decode_one_hot(split_plots(spark, folder, weights)).where(C.has_categories())
-    return C.as_vectors(decoded, categorical=True).persist()
+    return staged(C.as_vectors(decoded, categorical=True), "plots")
 
 
 def tree_train_query(spark, folder):
@@ -118,7 +118,7 @@ def tree_confusion_matrix_query(spark, folder):
 def tree_train_categorical_query(spark, folder):
     """Deep tree (entropy, depth 30, 300 bins) with wilderness and soil as categories."""
     data = decoded_with_categories(spark, folder)
-    model = C.tree("entropy", 30, 300, memory_mb=C.NODE_MEMORY_MB).fit(data.where(F.col("split") == "train"))
+    model = C.tree("entropy", 30, 300, memory_mb=C.NODE_MEMORY_MB).fit(C.training_layout(data.where(F.col("split") == "train")))
     return C.accuracy(C.predict(model, data.where(F.col("split") == "test"))).select(F.col("accuracy").alias("test_accuracy"))
 
 
@@ -148,7 +148,7 @@ def tree_grid_search_categorical_query(spark, folder):
     """Training and validation accuracy of twelve tree settings with categorical features."""
     data = decoded_with_categories(spark, folder)
     rows = C.grid_search(
-        data.where(F.col("split") == "train"), data.where(F.col("split") == "validation"), C.CATEGORICAL_GRID, score_train=True, memory_mb=C.NODE_MEMORY_MB
+        C.training_layout(data.where(F.col("split") == "train")), data.where(F.col("split") == "validation"), C.CATEGORICAL_GRID, score_train=True, memory_mb=C.NODE_MEMORY_MB
     )
     return spark.createDataFrame(
         [(r.impurity, r.max_depth, r.max_bins, r.train_accuracy, r.validation_accuracy) for r in rows], CATEGORICAL_GRID_SCHEMA
@@ -159,7 +159,7 @@ def tree_refit_holdout_query(spark, folder):
     """Refit the numeric grid's winner on train plus validation; test and fit accuracy."""
     rows, vectors, _, _, test = _numeric_grid(spark, folder)
     best = C.best_setting(rows)
-    fit_rows = vectors.where(F.col("split").isin("train", "validation"))
+    fit_rows = C.training_layout(vectors.where(F.col("split").isin("train", "validation")))
     model = C.tree(best.impurity, best.max_depth, best.max_bins, memory_mb=C.NODE_MEMORY_MB).fit(fit_rows)
     test_acc = C.accuracy_value(C.predict(model, test))
     fit_acc = C.accuracy_value(C.predict(model, fit_rows))
@@ -220,15 +220,14 @@ def cover_type_training(spark: SparkSession, plots_path: str, out_dir: str, seed
     good, bad = parse_plots(read_plots(spark, plots_path))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     labelled = C.with_splits(good, C.SPLIT_80_10_10, seed)
-    vectors = C.as_vectors(labelled)
-    train = vectors.where(F.col("split") == "train").persist()
-    validation = vectors.where(F.col("split") == "validation").persist()
-    test = vectors.where(F.col("split") == "test").persist()
+    vectors = staged(C.as_vectors(labelled), "plots")
+    train = C.training_layout(vectors.where(F.col("split") == "train"))
+    test = vectors.where(F.col("split") == "test")
     tree_model = C.tree("gini", 4, 100, seed).fit(train)
     tree_pred = C.predict(tree_model, test).persist()
     priors = C.class_priors(labelled)
     forest_data = C.decode_one_hot(C.with_splits(good, C.SPLIT_90_10, seed)).where(C.has_categories())
-    forest_vectors = C.as_vectors(forest_data, categorical=True).persist()
+    forest_vectors = staged(C.as_vectors(forest_data, categorical=True), "plots")
     forest_model = C.forest(seed=seed, memory_mb=C.NODE_MEMORY_MB).fit(C.training_layout(forest_vectors.where(F.col("split") == "train")))
     forest_acc = C.accuracy(C.predict(forest_model, forest_vectors.where(F.col("split") == "test")))
 
@@ -244,15 +243,12 @@ def cover_type_training(spark: SparkSession, plots_path: str, out_dir: str, seed
         .unionByName(metric("forest_accuracy", forest_acc, "accuracy"))
     )
     metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    for df in (train, validation, test, tree_pred, forest_vectors):
-        df.unpersist()
+    tree_pred.unpersist()
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
 def cover_type_training_query(spark, folder):
     """The end-to-end training job's metrics table, written under the checkpoint folder."""
-    from quarry.session import scratch_path
-
     return cover_type_training(spark, f"{folder.rstrip('/')}/cover_plots.parquet", scratch_path(spark, "cover-type"))
 
 

@@ -24,6 +24,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
@@ -33,6 +34,15 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True, scope="module")
+def release_cached_tables():
+    """One session serves all tests, so what a module's queries cached goes when it ends."""
+    yield
+    session = SparkSession.getActiveSession()
+    if session:
+        session.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -87,6 +87,14 @@ def test_shallow_tree(spark, small, baseline):
     assert sum(r.rows for r in cells if r.label == r.prediction) == round(ours * preds.count())
 
 
+@pytest.mark.parametrize("categorical", [False, True])
+def test_models_do_not_depend_on_how_the_rows_were_spread(spark, medium, categorical):
+    plots = C.with_splits(C.decode_one_hot(parse_plots(spark.read.parquet(f"{medium}/cover_plots.parquet"))[0]), C.SPLIT_80_10_10)
+    vectors = C.as_vectors(plots.where(C.has_categories()), categorical)
+    trees = [C.tree("gini", 6, 100).fit(C.training_layout(vectors.repartition(parts))).toDebugString.split("\n", 1)[1] for parts in (4, 8)]
+    assert trees[0] == trees[1]
+
+
 def test_grids_and_refit(spark, small, baseline):
     grid = plans.tree_grid_search_query(spark, small).collect()
     assert len(grid) == 8 and all(0 <= r.validation_accuracy <= 1 for r in grid)
