@@ -44,6 +44,8 @@ LARGE = 512
 # A shingle is common if at least this share of the documents holds it. There are at most
 # (mean set size / COMMON) such shingles, whatever the number of documents.
 COMMON = 0.001
+# Memory in which the bitmaps of one key's documents are compared with each other.
+PAIR_BYTES = 1 << 24
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -192,7 +194,9 @@ def _rival_pairs(percent: int):
         for start, n in zip(begin[(live > 0) & (count > 1)].tolist(), count[(live > 0) & (count > 1)].tolist(), strict=True):
             rows = order[start : start + n]
             bitmap = _folded(marks.take(pa.array(rows)).to_pylist())
-            for block in np.array_split(np.flatnonzero(away[rows]), n * n // 500_000 + 1):
+            left_over = np.flatnonzero(away[rows])
+            # Each block holds one row of differing bits for every pair in it.
+            for block in np.array_split(left_over, len(left_over) * bitmap.nbytes // PAIR_BYTES + 1):
                 differ = np.bitwise_count(bitmap[block][:, None] ^ bitmap[None]).sum(-1, dtype=np.int64)
                 a, b = rows[block][:, None], rows[None]
                 possible = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
