@@ -25,53 +25,69 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 REMEMBERED_WORDS = 400_000
 # Control characters that Python splits at but the tokenizer keeps.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# How the tokenizer splits a word before merging: contractions, letters, single digits, marks.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+# Characters whose normal form and lower case are plain; İ has a lower case of two characters.
+LATIN = re.compile("[\x00-\u012f\u0131-\u024f]+")
 
 
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space and never joins across it.
 
-    Words recur, so each distinct word is encoded once and remembered as packed ids.
+    Words recur, so each distinct word is encoded once and remembered as packed ids. New words
+    are lower-cased and split into letters, digits and marks here, as the tokenizer would do,
+    and only parts not met before go to its merges, many at once.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import regex
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # Each part ends with the one token that closes a word.
+        self.closing = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
+        self.split = regex.compile(WORD_PARTS).findall
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of the text."""
         if SEPARATORS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._encode_whole(text)
         words = text.split()
         known = self.words
         missing = {word for word in words if word not in known}
         if missing:
             if len(known) > REMEMBERED_WORDS:
-                self.older, self.words = known, {}
+                self.older, self.words, self.parts = known, {}, {}
                 known, missing = self.words, set(words)
             self._learn(missing)
         return b"".join(map(known.__getitem__, words))
 
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; plain letters with one closing mark share the ids of the letters."""
-        parts = {}
+        """Encode new words from their parts; words with letters beyond the Latin ones go through the whole tokenizer."""
+        split = {}
         for word in words:
             if word in self.older:
                 self.words[word] = self.older[word]
-                continue
-            core = word[:-1] if len(word) > 1 and word[-1] in ".,!" else word
-            parts[word] = (core.lower(), word[-1]) if core is not word and core.isascii() and core.isalpha() else (word, "")
-        needed = {part for pair in parts.values() for part in pair if part}
-        wanted = [part for part in needed if part not in self.words and part not in self.older]
-        for part, code in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False), strict=True):
-            self.words[part] = np.array(code.ids, "<u4").tobytes()
-        for part in needed.difference(wanted):
-            self.words[part] = self.words.get(part) or self.older[part]
-        for word, (core, mark) in parts.items():
-            self.words[word] = self.words[core] + (self.words[mark] if mark else b"")
+            elif word.isascii() or LATIN.fullmatch(word):
+                split[word] = self.split(word.lower())
+            else:
+                self.words[word] = self._encode_whole(word)
+        new = list({part for parts in split.values() for part in parts if part not in self.parts})
+        ids = np.array(self.merges.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist() if new else []
+        packed = ids.tobytes()
+        self.parts.update(zip(new, (packed[start:end] for start, end in zip([0, *ends], ends, strict=False)), strict=True))
+        for word, parts in split.items():
+            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
 
 
 @lru_cache(maxsize=1)
