@@ -26,8 +26,6 @@ from quarry.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # New chunks after which a Python worker forgets those that it has not met since the last time.
 REMEMBERED = 400_000
-# Bytes of text whose new words are encoded together, in order, so that they share their prefixes.
-TOGETHER = 1 << 23
 # Bytes by which the longest token with a given ending is looked up.
 TAIL = 4
 
@@ -144,57 +142,46 @@ class Vocabulary:
             else:  # the same token on both sides: the left one was merged first
                 limit, right = right + 1, b[0]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new matches of the split pattern in order, each from where it departs from the last."""
-        encoder = PrefixEncoder(self)
-        for data, piece in sorted((piece.encode(), piece) for piece in pieces):
-            whole = self.ranks.get(data)
-            if whole is not None and self.halves[whole] is not None:
-                self.pieces[piece] = np.uint32(whole).tobytes()
-                continue
-            before, same = encoder.data, 0
-            for a, b in zip(before, data, strict=False):
-                if a != b:
-                    break
-                same += 1
-            self.pieces[piece] = np.array(encoder.edit(same, len(before), data[same:]).ids(), "<u4").tobytes()
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text, without special tokens.
+    def encode_piece(self, piece: str) -> bytes:
+        """Packed ids of one match of the split pattern."""
+        data = piece.encode()
+        whole = self.ranks.get(data)
+        if whole is not None and self.halves[whole] is not None:
+            return np.uint32(whole).tobytes()
+        return np.array(PrefixEncoder(self).append(data).ids(), "<u4").tobytes()
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        out = []
+        for piece in self.pattern.findall(chunk):
+            known = self.pieces.get(piece)
+            if known is None:
+                known = self.pieces[piece] = self.encode_piece(piece)
+            out.append(known)
+        return b"".join(out)
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text, without special tokens.
 
         A single space between two other characters always starts a new match of the
-        split pattern, so texts are cut there and each distinct chunk is encoded once. A text
-        with other white space beside a space is one chunk, which is not remembered.
+        split pattern, so texts are cut there and each distinct chunk is encoded once.
         """
-        if len(self.chunks) > REMEMBERED:
-            self.older, self.chunks = self.chunks, {}
-            self.pieces.clear()
+        first, *rest = text.split(" ")
+        chunks = [first, *[" " + chunk for chunk in rest]]
         known = self.chunks
-        rows, new, uncut = [], set(), set()
-        for text in texts:
-            first, *rest = text.split(" ")
-            chunks = [first, *[" " + chunk for chunk in rest]]
-            missing = {chunk for chunk in chunks if chunk not in known and chunk not in new}
-            if any(not (bare := chunk.removeprefix(" ")) or bare[0].isspace() or bare[-1].isspace() for chunk in missing):
-                chunks = [text]
-                uncut.add(text)
-            else:
-                new |= missing
-            rows.append(chunks)
-        split = {}
-        for chunk in new | uncut:
-            code = self.older.get(chunk)
-            if code is None:
-                split[chunk] = self.pattern.findall(chunk)
-            else:
-                known[chunk] = code
-        self._learn({piece for pieces in split.values() for piece in pieces if piece not in self.pieces})
-        for chunk, pieces in split.items():
-            known[chunk] = b"".join(map(self.pieces.__getitem__, pieces))
-        encoded = [b"".join(map(known.__getitem__, chunks)) for chunks in rows]
-        for text in uncut - new:
-            del known[text]
-        return encoded
+        if len(known) > REMEMBERED:
+            self.older, self.chunks = known, {}
+            known = self.chunks
+            self.pieces.clear()
+        try:
+            return b"".join(map(known.__getitem__, chunks))
+        except KeyError:
+            pass
+        missing = {chunk for chunk in chunks if chunk not in known}
+        if any(not (bare := chunk.removeprefix(" ")) or bare[0].isspace() or bare[-1].isspace() for chunk in missing):
+            return self._encode_chunk(text)
+        for chunk in missing:
+            known[chunk] = self.older.get(chunk) or self._encode_chunk(chunk)
+        return b"".join(map(known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=1)
@@ -214,10 +201,8 @@ def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = vocabulary(ranks_path)
         for batch in batches:
-            for start, end in arrow.chunks(arrow.texts(batch["text"]), TOGETHER):
-                part = batch.slice(start, end - start)
-                rows = [np.frombuffer(ids, "<i4") for ids in codec.encode_all([text or "" for text in part["text"].to_pylist()])]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], arrow.lists(rows, pa.int32())], names=["doc_id", "ids"])
+            rows = [np.frombuffer(codec.encode(text.as_py() or ""), "<i4") for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], arrow.lists(rows, pa.int32())], names=["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
 
