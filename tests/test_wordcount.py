@@ -43,4 +43,4 @@ def test_folder_job(spark, scratch):
 def test_line_ends_inside_a_line_are_not_its_end(spark):
     # Lines made up for the test: a carriage return and a Unicode line separator after a space.
     lines = spark.createDataFrame([("a \r",), ("b \u2028",)], "line string")
-    assert rows_of(word_count(lines, keep_empty=True)) == [("\r", 1), ("a", 1), ("b", 1), ("\u2028", 1)]
+    assert rows_of(word_count(lines, keep_empty=True)) == [("\r", 1), ("\u2028", 1), ("a", 1), ("b", 1)]
