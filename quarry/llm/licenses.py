@@ -2,7 +2,8 @@
 
 Licence files, the comments at the head of a file and paragraphs that read like a notice are
 compared with full licence texts and standard headers, single lines with short notices and
-SPDX identifiers, each by the cosine of their TF-IDF vectors. The weights come from all
+SPDX identifiers, each by the cosine of their TF-IDF vectors. A single line must also name
+the licence, because a short notice consists mostly of common words. The weights come from all
 files. A file has the licence of its own best passage, or else of its best line. Otherwise
 it inherits that of the nearest directory above it that holds a licence file. Everything is
 DataFrame operations.
@@ -10,6 +11,7 @@ DataFrame operations.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,6 +48,18 @@ HEADERS = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
     "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
 }
+# What a line must hold to speak of a family of licences, which is the first part of the
+# identifier. Other families go by that part itself.
+NAMES = {
+    "Apache": r"(?i)\bapache\b",
+    "BSD": r"(?i)\bbsd\b|source and binary forms",
+    "CC": r"(?i)creative\s+commons|\bcc[ -]by\b",
+    "CC0": r"(?i)\bcc0\b",
+    "GPL": r"(?i)\bgnu general public\b|\bgpl",
+    "LGPL": r"(?i)\blesser general public\b|\blibrary general public\b|\blgpl",
+    "MIT": r"\bMIT\b|(?i)\bmit[ -]licen[cs]e",
+    "MPL": r"(?i)\bmozilla public\b|\bmpl\b",
+}
 MENTION = r"(?i)licen[cs]e|redistribution|spdx"
 NOTICE = MENTION + r"|permission\s+to\s+use|warrant(y|ies)"
 # Comments before the first code, in the usual styles.
@@ -69,14 +83,28 @@ def identifiers(names: list[str]) -> list[tuple[str, str]]:
     return [(name, name + ending) for name in names for ending in (["", "-only", "-or-later"] if "GPL" in name else [""])]
 
 
+def family(license: str) -> str:
+    """The first part of an identifier: ``GPL`` for ``GPL-3.0``."""
+    return license.split("-")[0]
+
+
+def named_families(line: Column, licenses: list[str]) -> Column:
+    """The families among the licences that a line names."""
+    patterns = {name: NAMES.get(name, rf"(?i)\b{re.escape(name)}\b") for name in sorted({family(license) for license in licenses})}
+    return F.array_compact(F.array(*[F.when(line.rlike(pattern), F.lit(name)) for name, pattern in patterns.items()]))
+
+
 def _matches(files: DataFrame, passages: DataFrame, notices: list[tuple[str, str]], least: float) -> DataFrame:
-    """``path, license, score`` of the best pair of a passage (``path, passage``) and a notice, for each path."""
+    """``path, license, score`` of the best pair of a passage and a notice, for each path.
+
+    Takes ``path, passage, families``; only notices of those families count, or all if it is null.
+    """
     known = files.sparkSession.createDataFrame([(i, *notice) for i, notice in enumerate(notices)], "notice int, license string, text string")
     damped = (1 + F.log(F.count("*"))).alias("tf")
     words = known.select("notice", "license", F.explode(terms(F.col("text"))).alias("term")).groupBy("notice", "license", "term").agg(damped)
     vocabulary = words.select("term").distinct()
-    found = passages.select("path", F.xxhash64("passage").alias("passage"), terms(F.col("passage")).alias("terms")).distinct()
-    found = found.select("path", "passage", F.explode("terms").alias("term")).groupBy("path", "passage", "term").agg(damped)
+    found = passages.select("path", "families", F.xxhash64("passage").alias("passage"), terms(F.col("passage")).alias("terms")).distinct()
+    found = found.select("path", "families", "passage", F.explode("terms").alias("term")).groupBy("path", "families", "passage", "term").agg(damped)
     # How many files speak of a licence with each term; all files count, the others with none.
     spread = found.groupBy("term").agg(F.count_distinct("path").alias("df"))
     total = files.select(F.count("*").alias("files"))
@@ -87,7 +115,8 @@ def _matches(files: DataFrame, passages: DataFrame, notices: list[tuple[str, str
 
     inside = found.join(F.broadcast(weights), "term").withColumn("weight", F.col("tf") * F.col("idf"))
     lengths = inside.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    products = inside.join(F.broadcast(template), "term").groupBy("path", "passage", "notice", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+    allowed = F.col("families").isNull() | F.array_contains("families", F.substring_index("license", "-", 1))
+    products = inside.join(F.broadcast(template), "term").where(allowed).groupBy("path", "passage", "notice", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
     scored = products.join(lengths, ["path", "passage"]).withColumn("score", F.col("product") / F.col("length")).where(F.col("score") >= least)
     return scored.groupBy("path").agg(F.max(F.struct("score", "license")).alias("best")).select("path", "best.*")
 
@@ -98,7 +127,8 @@ def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float
     Takes ``path`` and ``text``. ``origin`` is ``own`` for a licence in the file itself,
     ``inherited`` for one from the nearest licence file above, which ``license_path`` names,
     and null if there is none. ``templates`` are the short notices for single lines. A
-    passage or line needs a cosine of ``least`` with a notice. Null texts and paths count as
+    passage or line needs a cosine of ``least`` with a notice, and a line must name the licence
+    (``NAMES``). Null texts and paths count as
     empty. Rows that share a path are kept and get the same answer.
     """
     files = files.select(F.coalesce("path", F.lit("")).alias("path"), F.coalesce("text", F.lit("")).alias("text"))
@@ -107,9 +137,12 @@ def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float
     speaking = files.where(F.col("text").rlike(NOTICE))
     parts = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.concat(F.array(F.regexp_extract("text", HEAD, 0)), F.split("text", r"\n\s*\n")))
     passages = speaking.select("path", F.explode(parts).alias("passage")).where(F.col("passage").rlike(NOTICE))
+    passages = passages.withColumn("families", F.lit(None).cast("array<string>"))
+    notices = [*short.items(), *identifiers(sorted({*short, *dict(texts)}))]
     lines = speaking.select("path", F.explode(F.split("text", "\n")).alias("passage")).where(F.col("passage").rlike(MENTION))
+    lines = lines.withColumn("families", named_families(F.col("passage"), [license for license, _ in notices])).where("size(families) > 0")
     by_text = _matches(files, passages, [*texts, *HEADERS.items()], least)
-    by_line = _matches(files, lines, [*short.items(), *identifiers(sorted({*short, *dict(texts)}))], least)
+    by_line = _matches(files, lines, notices, least)
     # A licence text names other licences in single lines, so whole passages count first.
     ranked = by_text.withColumn("whole", F.lit(1)).unionByName(by_line.withColumn("whole", F.lit(0)))
     best = ranked.groupBy("path").agg(F.max(F.struct("whole", "score", "license")).alias("best")).select("path", "best.score", "best.license")

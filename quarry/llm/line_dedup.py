@@ -18,14 +18,14 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import batches as arrow
 from quarry.session import ship_package
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-LINES = "slot int, hash binary, doc_id long, line int, lines int"
+LINES = "slot int, hash binary, doc_id long, row long, line int, lines int"
 
 
 def line_key(line: str) -> str:
@@ -40,24 +40,24 @@ def _hashed_lines(ranges: int, shortest: int):
         for batch in batches:
             first: dict[bytes, int] = {}
             found = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            for doc_id, row, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
                 lines = (text.as_py() or "").split("\n")
                 for number, line in enumerate(lines):
                     key = line_key(line)
                     if len(key) >= shortest:
                         digest = blake2b(key.encode().lower(), digest_size=16).digest()
-                        found.append((digest, doc_id, number, len(lines)))
+                        found.append((digest, doc_id, row, number, len(lines)))
                         if first.setdefault(digest, doc_id) > doc_id:
                             first[digest] = doc_id
             rows = []
-            for digest, doc_id, number, lines in found:
+            for digest, doc_id, row, number, lines in found:
                 if first[digest] == doc_id:
-                    rows.append((int.from_bytes(digest[:4], "big") * ranges >> 32, digest, doc_id, number, lines))
+                    rows.append((int.from_bytes(digest[:4], "big") * ranges >> 32, digest, doc_id, row, number, lines))
                 else:
-                    rows.append((doc_id % ranges, None, doc_id, number, lines))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = [pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["slot", "hash", "doc_id", "line", "lines"])
+                    rows.append((doc_id % ranges, None, doc_id, row, number, lines))
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            kinds = [pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["slot", "hash", "doc_id", "row", "line", "lines"])
 
     return run
 
@@ -74,7 +74,7 @@ def _later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if digest != hash_now:
                 hash_now, doc_now = digest, doc_id
             keep.append(doc_id != doc_now)
-        yield batch.select(["doc_id", "line", "lines"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["doc_id", "row", "line", "lines"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +84,20 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = np.ones(lines, bool)
             keep[dropped.values.to_numpy()] = False
             packed.append(zlib.compress(np.packbits(keep).tobytes()))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "keep"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(packed, pa.binary())], names=["doc_id", "row", "keep"])
+
+
+def text_hash() -> Column:
+    """A number that tells the texts of one document id apart."""
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def keep_bitmaps(documents: DataFrame, shortest: int = 10) -> DataFrame:
-    """Which lines to keep, for each document that loses any: ``doc_id, keep``.
+    """Which lines to keep, for each document that loses any: ``doc_id, row, keep``.
 
     ``keep`` is a zlib-compressed bitmap, one bit for each line, the first line in the
-    highest bit. Lines end at ``\\n``. A key is the line without white space at its ends,
+    highest bit. ``row`` is ``text_hash`` of the text, which tells rows apart that share an
+    id. Such rows are one document: none loses lines to another. Lines end at ``\\n``. A key is the line without white space at its ends,
     with A-Z lower-cased; keys under ``shortest`` code points are left alone. A key held by
     several documents stays in the smallest ``doc_id`` only, with all its lines there.
     Documents without an id neither lose lines nor take part.
@@ -99,12 +105,12 @@ def keep_bitmaps(documents: DataFrame, shortest: int = 10) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     ranges = arrow.partitions(spark)
-    known = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    known = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), text_hash().alias("row"), F.col("text").cast("string"))
     hashed = known.mapInArrow(_hashed_lines(ranges, shortest), LINES)
     ordered = hashed.repartitionById(ranges, F.col("slot")).sortWithinPartitions("hash", "doc_id", "line")
-    later = ordered.mapInArrow(_later_lines, "doc_id long, line int, lines int")
-    dropped = later.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"), F.max("lines").alias("lines"))
-    return dropped.mapInArrow(_bitmaps, "doc_id long, keep binary")
+    later = ordered.mapInArrow(_later_lines, "doc_id long, row long, line int, lines int")
+    dropped = later.groupBy("doc_id", "row").agg(F.collect_set("line").alias("dropped"), F.max("lines").alias("lines"))
+    return dropped.mapInArrow(_bitmaps, "doc_id long, row long, keep binary")
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +135,7 @@ def drop_repeated_lines(documents: DataFrame, shortest: int = 10) -> DataFrame:
     """Every document without its repeated lines: ``doc_id, kept_text, n_lines, n_dropped``.
 
     The rule is that of ``keep_bitmaps``. A null or empty text is one empty line. Rows that
-    share an id must share their text too. Other columns are ignored.
+    share an id count as one document, each with its own lines. Other columns are ignored.
     """
-    own = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return own.join(keep_bitmaps(documents, shortest), "doc_id", "left").select("doc_id", "text", "keep").mapInArrow(_apply, "doc_id long, kept_text string, n_lines long, n_dropped long")
+    own = documents.select(F.col("doc_id").cast("long"), text_hash().alias("row"), F.col("text").cast("string"))
+    return own.join(keep_bitmaps(documents, shortest), ["doc_id", "row"], "left").select("doc_id", "text", "keep").mapInArrow(_apply, "doc_id long, kept_text string, n_lines long, n_dropped long")

@@ -92,8 +92,12 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Numbers, from 0, of the paragraphs at which two fingerprints differ; empty if the roots agree."""
+    """Numbers, from 0, of the paragraphs of the second text that the first does not hold.
+
+    Paragraphs are aligned by their hashes, not by their places, so that one put in or taken
+    out leaves the others unchanged. Empty if the roots agree, and also if paragraphs
+    were only taken out or moved; swap the arguments to see those taken out.
+    """
     left, right = (F.split(F.substring_index(x, "/", -1), r"\.", -1) for x in (a, b))
-    pairs = F.arrays_zip(left.alias("a"), right.alias("b"))
-    marked = F.transform(pairs, lambda pair, i: F.when(pair["a"].eqNullSafe(pair["b"]), F.lit(None)).otherwise(i))
-    return F.when(_root(a) == _root(b), F.array().cast("array<int>")).otherwise(F.filter(marked, lambda i: i.isNotNull()))
+    marked = F.transform(right, lambda paragraph, i: F.when(~F.array_contains(left, paragraph), i))
+    return F.when(_root(a) == _root(b), F.array().cast("array<int>")).otherwise(F.array_compact(marked))

@@ -2,21 +2,24 @@
 
 Quoted lines start with one ``>`` for each level. Consecutive lines of one level form a
 passage, so that a quote may break its lines elsewhere than its source. A quoted sentence
-or line belongs to the message of the same conversation that first wrote it, found by a
-join on the hash of its text without white space. The message answers the latest of those
-that it quotes at the lowest level. Following the answers back leads to the message that
-began the thread. Everything is DataFrame operations.
+or line belongs to the latest earlier message of the same conversation that wrote it, found
+by the hash of its text without white space. The message answers the one whose text it
+quotes at the lowest level; of several, that of the longest piece, then the latest.
+Following the answers back leads to the message that began the thread. Everything is
+DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
 
 QUOTE = r"^\s*>[\s>]*"
 SENTENCE_END = r"(?<=[.!?;:])\s+|(?<=[。！？；])"
+# Turns that are searched together for the writer of a line.
+SPAN = 1024
 
 
 def quote_level(line: Column) -> Column:
@@ -63,6 +66,23 @@ def normalised(line: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", "")
 
 
+def latest_writers(lines: DataFrame) -> DataFrame:
+    """The quoted lines with ``source``, the latest earlier turn that wrote the line itself, null if none did.
+
+    Lines of level 0 are a message's own. Takes distinct ``conv_id, turn, level, hash``. Turns are grouped into spans, and each
+    span learns from one row what the spans before it wrote, so that a line which a very
+    long conversation repeats all the time never gathers in one group.
+    """
+    key = ["conv_id", "hash"]
+    lines = lines.withColumns({"span": F.floor(F.col("turn") / SPAN), "wrote": F.when(F.col("level") == 0, F.col("turn"))})
+    spans = lines.groupBy(*key, "span").agg(F.max("wrote").alias("wrote"))
+    before = F.max("wrote").over(Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.select(*key, "span", before.alias("before")).where("before is not null")
+    inside = F.max("wrote").over(Window.partitionBy(*key, "span").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1))
+    found = lines.withColumn("inside", inside).where("level > 0").join(spans, [*key, "span"], "left")
+    return found.withColumn("source", F.coalesce("inside", "before")).drop("span", "wrote", "inside", "before")
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Link quotes to their sources and order each conversation by thread.
 
@@ -78,10 +98,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parts = F.array_distinct(F.concat(F.split("text", "\n"), F.flatten(F.transform(passages(F.col("text")), sentences))))
     lines = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode(parts).alias("line"))
     lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("body")).where("body <> ''")
-    lines = lines.select("conv_id", "turn", "level", F.md5("body").alias("hash")).distinct()
-    written = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    quoted = lines.where("level > 0").join(written, ["conv_id", "hash"]).where("source < turn")
-    nearest = F.max(F.struct((-F.col("level")).alias("near"), "source"))
+    lines = lines.select("conv_id", "turn", "level", F.md5("body").alias("hash"), F.length("body").alias("size")).distinct()
+    quoted = latest_writers(lines).where("source is not null")
+    nearest = F.max(F.struct((-F.col("level")).alias("near"), "size", "source"))
     parents = quoted.groupBy("conv_id", "turn").agg(nearest.alias("best")).select("conv_id", "turn", F.col("best.source").alias("parent_turn")).checkpoint()
 
     # Every round doubles how far back a message looks; those that reach the start are settled.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -138,6 +139,24 @@ def test_repeated_lines_stay_in_the_first_document_only(spark):
     assert line_dedup.drop_repeated_lines(empty(spark)).count() == 0
 
 
+def test_kept_lines_match_a_plain_search(spark):
+    stock = [f"{word} line number {i}" for i, word in enumerate(["A", " b", "C ", "d\t"] * 5)] + ["", "short", "É" * 10, "é" * 10]
+    texts = ["\n".join(RANDOM.choice(stock) for _ in range(RANDOM.randrange(9))) for _ in range(60)] + ODD_TEXTS
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
+    first = {}
+    for i, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            first.setdefault(key(line), i)
+    want = {i: "\n".join(line for line in (text or "").split("\n") if len(key(line)) < 10 or first[key(line)] == i) for i, text in enumerate(texts)}
+    assert {r.doc_id: r.kept_text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()} == want
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeated_lines(spark):
+    rows = [(1, "the shared line\nalpha alpha alpha"), (2, "beta beta beta\nthe shared line"), (2, "the shared line\ngamma gamma gamma"), (2, None), (None, "the shared line")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.kept_text) for r in got) == [(0, "the shared line"), (1, rows[0][1]), (2, ""), (2, "beta beta beta"), (2, "gamma gamma gamma")]
+
+
 def test_fingerprints_tell_equality_and_the_changed_paragraph(spark):
     pairs = spark.createDataFrame([("a\nb. c\nd", "a\nb. x\nd"), ("a", "a"), (None, ""), (PASSAGE, "")], "a string, b string")
     a, b = merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))
@@ -145,6 +164,13 @@ def test_fingerprints_tell_equality_and_the_changed_paragraph(spark):
     assert [(r.near, r.changed) for r in rows] == [(0.75, [1]), (1.0, []), (1.0, []), (0.0, [0])]
 
 
+def test_a_paragraph_put_in_leaves_the_others_unchanged(spark):
+    lines = [f"Paragraph {i} says this. And that." for i in range(40)]
+    pairs = spark.createDataFrame([("\n".join(lines), "\n".join(["new", *lines[:20], "also new", *lines[20:]]))], "a string, b string")
+    a, b = merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))
+    assert pairs.select(merkle.changed_paragraphs(a, b), merkle.changed_paragraphs(b, a)).first() == ([0, 21], [])
+
+
 @pytest.mark.parametrize("alphabet", ["日月火水木金土年時分", ["river ", "stone ", "house ", "the ", "of ", "under "], "abcxyz(){};=", "a"])
 def test_an_edit_changes_only_the_passages_near_it(spark, alphabet):
     text = "".join(RANDOM.choice(alphabet) for _ in range(3000))
@@ -172,6 +198,9 @@ def test_licence_texts_headers_and_identifiers_are_found(spark):
     for tag, name in {"Apache-2.0": "Apache-2.0", "GPL-3.0-only": "GPL-3.0", "MPL-2.0": "MPL-2.0", "MIT": "MIT", "Unheard-1.0": None}.items():
         files[f"s/{tag}.py"] = (f"# SPDX-License-Identifier: {tag}\nx = 1", name)
     files["s/prose.txt"] = ("The driver showed a licence to the officer, and the guard gave permission to use the road.", None)
+    files["s/plan.txt"] = ("He was released under the new license plan of the state of Massachusetts.", None)
+    files["s/tax.txt"] = ("Redistribution of income, with or without modification, and use in other forms are permitted.", None)
+    files["s/note.txt"] = ("Some text.\nReleased under the MIT License.\nMore text.", "MIT")
     found = licenses.scan(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
     assert {r.path: r.license for r in found.collect()} == {path: name for path, (_, name) in files.items()}
 
@@ -195,6 +224,14 @@ def test_quotes_with_other_line_breaks_find_their_source(spark):
     assert [(r.thread_turn, r.turn, r.parent_turn) for r in rows] == [(0, 0, None), (0, 2, 0), (0, 3, 2), (1, 1, None), (1, 4, 1)]
 
 
+def test_a_repeated_sentence_belongs_to_its_latest_writer(spark):
+    # Made-up chat turns; turn 5000 lies in another span of turns than the first ones.
+    talk = [(0, "Yes."), (1, "Shall we go?"), (2, "Yes."), (3, "> Yes.\nGood"), (4, "Yes. The boat leaves at nine."), (5, "Yes."), (6, "> Yes. The boat leaves at nine.\nFine"), (5000, "> Shall we go?\nNo"), (5001, "> Yes.\nLate")]
+    rows = quoting.link_quotes(spark.createDataFrame([(1, turn, "u", text) for turn, text in talk], "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: r.parent_turn for r in rows if r.parent_turn is not None} == {3: 2, 6: 4, 5000: 1, 5001: 5}
+    assert quoting.link_quotes(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
+
+
 def test_toxicity_on_held_out_rows(spark):
     texts = [" ".join(RANDOM.choice("abcdefghij") * 3 for _ in range(30)) + (" you nasty fool" if i % 4 == 0 else "") for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0), int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
