@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from quarry.operators import installs as ops
 from quarry.operators.package_sets import package_sets
 from quarry.operators.reach import add_summaries, package_reach
-from quarry.session import scratch_path
+from quarry.session import scratch_path, staged
 from quarry.sources.tables import read_table
 
 INSTALL_LOG_SCHEMA = T.StructType(
@@ -158,14 +158,15 @@ def install_log_report(spark: SparkSession, log: DataFrame, out_dir: str, day=op
     and ``package_pair_rules`` under ``out_dir`` and returns the three-row summary of
     lines, distinct users and distinct days.
     """
-    log = log.persist()
+    # Four of the answers need two days only, which are set aside once.
+    two_days = staged(log.where(F.col("report_date").between(F.date_sub(F.lit(day).cast("date"), 1), F.lit(day).cast("date"))), "report-days")
     reason = quarantine_reason()
     log.where(reason.isNotNull()).withColumn("reason", reason).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    ops.new_installs(log, day).write.mode("overwrite").parquet(f"{out_dir}/new_installs")
-    counts = ops.package_user_counts(log, day)
+    ops.new_installs(two_days, day).write.mode("overwrite").parquet(f"{out_dir}/new_installs")
+    counts = ops.package_user_counts(two_days, day)
     counts.write.mode("overwrite").parquet(f"{out_dir}/package_user_counts")
     ops.top_packages(counts, n).write.mode("overwrite").parquet(f"{out_dir}/top_packages")
-    ops.package_pair_rules(log, day, n).write.mode("overwrite").parquet(f"{out_dir}/package_pair_rules")
+    ops.package_pair_rules(two_days, day, n).write.mode("overwrite").parquet(f"{out_dir}/package_pair_rules")
     summary = ops.summary(log)
     answers = summary.select(
         F.inline(
@@ -177,7 +178,6 @@ def install_log_report(spark: SparkSession, log: DataFrame, out_dir: str, day=op
         )
     )
     answers.write.mode("overwrite").parquet(f"{out_dir}/summary")
-    log.unpersist()
     return spark.read.parquet(f"{out_dir}/summary")
 
 
@@ -190,14 +190,15 @@ def _path_exists(spark: SparkSession, p: str) -> bool:
 def ingest_install_log(spark: SparkSession, raw: DataFrame, table_dir: str, files_per_day: int = 8) -> DataFrame:
     """Merge a delivery of raw log rows into a deduplicated table, and return the table.
 
-    The table holds one row for each (date, user, package) with its earliest arrival,
-    whatever the order and the cut of the deliveries. A delivery appends only keys that are
-    new or arrived earlier than known; reading takes the smallest arrival of each key. So a
-    delivery may be repeated, and one that was stopped is simply run again. Each raw row is
-    read once, and of the table only the days that the delivery touches. Each distinct
-    invalid row is kept in ``quarantine`` with its reason.
+    ``data`` holds one row for each (date, user, package), partitioned by date, whatever the
+    order and the cut of the deliveries. A delivery appends the keys that are new to their
+    day. If it shows that a known key arrived earlier than noted, the earlier time goes to
+    ``earlier``, which reading takes into account; this happens only when deliveries
+    come out of order. No file is ever changed, so a delivery may be repeated, and one that was
+    stopped is simply run again. Of the table only the days that the delivery touches are
+    read. Each distinct invalid row is kept in ``quarantine`` with its reason.
     """
-    data_dir, quarantine_dir = f"{table_dir}/data", f"{table_dir}/quarantine"
+    data_dir, earlier_dir, quarantine_dir = (f"{table_dir}/{name}" for name in ("data", "earlier", "quarantine"))
     raw = raw.select(*KEY, "received_at")
     invalid = raw.withColumn("reason", quarantine_reason()).where("reason is not null").distinct()
     if _path_exists(spark, quarantine_dir):
@@ -206,20 +207,33 @@ def ingest_install_log(spark: SparkSession, raw: DataFrame, table_dir: str, file
         invalid = invalid.alias("new").join(held, same, "left_anti")
     invalid.write.mode("append").parquet(quarantine_dir)
 
+    def append(rows: DataFrame, path: str) -> None:
+        clustered = rows.select(*KEY, "first_received_at").repartition("report_date", F.pmod(F.xxhash64("user_id"), F.lit(files_per_day)))
+        clustered.write.mode("append").partitionBy("report_date").parquet(path)
+
     fresh = ops.valid_rows(raw).groupBy(*KEY).agg(F.min("received_at").alias("first_received_at"))
-    if _path_exists(spark, data_dir):
-        days = [r["report_date"] for r in ops.valid_rows(raw).select("report_date").distinct().collect()]
-        held = spark.read.parquet(data_dir).where(F.col("report_date").isin(days)).groupBy(*KEY).agg(F.min("first_received_at").alias("known"))
-        fresh = fresh.join(held, KEY, "left").where("known is null or first_received_at < known").drop("known")
-    clustered = fresh.repartition("report_date", F.pmod(F.xxhash64("user_id"), F.lit(files_per_day)))
-    clustered.write.mode("append").partitionBy("report_date").parquet(data_dir)
+    if not _path_exists(spark, data_dir):
+        append(fresh, data_dir)
+        return read_ingested(spark, table_dir)
+    days = [r["report_date"] for r in ops.valid_rows(raw).select("report_date").distinct().collect()]
+    held = read_ingested(spark, table_dir).where(F.col("report_date").isin(days)).withColumnRenamed("first_received_at", "known")
+    # Written once, because both appends read it, and the first changes what is held.
+    changes = staged(fresh.join(held, KEY, "left").where("known is null or first_received_at < known"), "install-changes")
+    append(changes.where("known is null"), data_dir)
+    corrected = changes.where("known is not null")
+    if not corrected.isEmpty():
+        append(corrected, earlier_dir)
     return read_ingested(spark, table_dir)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested log: ``report_date, user_id, package, first_received_at``."""
-    kinds = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("package", T.StringType()), T.StructField("first_received_at", T.TimestampType()), T.StructField("report_date", T.DateType())])
-    return spark.read.schema(kinds).parquet(f"{table_dir}/data").groupBy(*KEY).agg(F.min("first_received_at").alias("first_received_at"))
+    kinds = T.StructType([*INSTALL_LOG_SCHEMA.fields[1:3], T.StructField("first_received_at", T.TimestampType()), INSTALL_LOG_SCHEMA.fields[0]])
+    log = spark.read.schema(kinds).parquet(f"{table_dir}/data").select(*KEY, "first_received_at")
+    if not _path_exists(spark, f"{table_dir}/earlier"):
+        return log
+    earlier = spark.read.schema(kinds).parquet(f"{table_dir}/earlier").groupBy(*KEY).agg(F.min("first_received_at").alias("earlier"))
+    return log.join(earlier, KEY, "left").select(*KEY, F.least("first_received_at", "earlier").alias("first_received_at"))
 
 
 def install_log_ingest_query(spark: SparkSession, folder: str) -> DataFrame:

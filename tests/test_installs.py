@@ -96,6 +96,8 @@ def test_ingest_is_the_same_for_any_order_and_cut_of_deliveries(spark, odd, scra
         for delivery in deliveries:
             table = plans.ingest_install_log(spark, delivery, f"{scratch}/{name}")
         assert rows_of(table) == want
+        stored = spark.read.parquet(f"{scratch}/{name}/data")
+        assert stored.count() == stored.select(*plans.KEY).distinct().count() == len(want)
         invalid = raw.where(plans.quarantine_reason().isNotNull()).distinct()
         assert spark.read.parquet(f"{scratch}/{name}/quarantine").count() == invalid.count()
 
