@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, staged
 
 QUOTE = r"^\s*>[\s>]*"
 SENTENCE_END = r"(?<=[.!?;:])\s+|(?<=[。！？；])"
@@ -66,21 +66,24 @@ def normalised(line: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", "")
 
 
-def latest_writers(lines: DataFrame) -> DataFrame:
+def latest_writers(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """The quoted lines with ``source``, the latest earlier turn that wrote the line itself, null if none did.
 
-    Lines of level 0 are a message's own. Takes distinct ``conv_id, turn, level, hash``. Turns are grouped into spans, and each
-    span learns from one row what the spans before it wrote, so that a line which a very
-    long conversation repeats all the time never gathers in one group.
+    Takes ``conv_id, turn, level, hash``, where lines of level 0 are a message's own. Turns
+    are searched in spans, so that a line which a very long conversation repeats all the
+    time never gathers in one group. Only conversations of several spans look further back,
+    from one row for each line and span.
     """
     key = ["conv_id", "hash"]
-    lines = lines.withColumns({"span": F.floor(F.col("turn") / SPAN), "wrote": F.when(F.col("level") == 0, F.col("turn"))})
-    spans = lines.groupBy(*key, "span").agg(F.max("wrote").alias("wrote"))
+    span = F.floor(F.col("turn") / SPAN)
+    long = staged(messages.groupBy("conv_id").agg(F.min(span).alias("first"), F.max(span).alias("last")).where("first < last").select("conv_id"), "long-conversations")
+    lines = lines.withColumns({"span": span, "wrote": F.when(F.col("level") == 0, F.col("turn"))})
+    spans = lines.join(long, "conv_id", "left_semi").groupBy(*key, "span").agg(F.max("wrote").alias("wrote"))
     before = F.max("wrote").over(Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.select(*key, "span", before.alias("before")).where("before is not null")
     inside = F.max("wrote").over(Window.partitionBy(*key, "span").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1))
     found = lines.withColumn("inside", inside).where("level > 0").join(spans, [*key, "span"], "left")
-    return found.withColumn("source", F.coalesce("inside", "before")).drop("span", "wrote", "inside", "before")
+    return found.select("conv_id", "turn", "level", "size", F.coalesce("inside", "before").alias("source"))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -98,8 +101,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parts = F.array_distinct(F.concat(F.split("text", "\n"), F.flatten(F.transform(passages(F.col("text")), sentences))))
     lines = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode(parts).alias("line"))
     lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("body")).where("body <> ''")
-    lines = lines.select("conv_id", "turn", "level", F.md5("body").alias("hash"), F.length("body").alias("size")).distinct()
-    quoted = latest_writers(lines).where("source is not null")
+    lines = lines.select("conv_id", "turn", "level", F.xxhash64("body").alias("hash"), F.length("body").alias("size"))
+    quoted = latest_writers(lines, messages.where("conv_id is not null and turn is not null")).where("source is not null")
     nearest = F.max(F.struct((-F.col("level")).alias("near"), "size", "source"))
     parents = quoted.groupBy("conv_id", "turn").agg(nearest.alias("best")).select("conv_id", "turn", F.col("best.source").alias("parent_turn")).checkpoint()
 
