@@ -50,6 +50,12 @@ def _recommend(spark, a):
     artist_recommendations(spark, a.plays, a.names, a.aliases, a.out, n=a.top, rank=a.rank, iterations=a.iterations, reg_param=a.reg, alpha=a.alpha, text_files=a.text_files)
 
 
+def _similar_artists(spark, a):
+    from quarry.plans.music import similar_artists
+
+    similar_artists(spark, a.plays, a.names, a.aliases, a.out, n=a.top, least_common=a.least_common)
+
+
 def _word_count(spark, a):
     from quarry.plans.wordcount import word_count_job
 
@@ -131,6 +137,15 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--text-files", action="store_true", help="the three inputs are plain text files")
     s.set_defaults(run=_recommend)
 
+    s = sub.add_parser("similar-artists", help="the artists that share each artist's listeners most")
+    s.add_argument("--plays", required=True)
+    s.add_argument("--names", required=True)
+    s.add_argument("--aliases", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--top", type=int, default=10)
+    s.add_argument("--least-common", type=int, default=3, help="listeners that two artists must have in common")
+    s.set_defaults(run=_similar_artists)
+
     s = sub.add_parser("word-count", help="count words of every file in a folder")
     s.add_argument("--input", required=True)
     s.add_argument("--out", required=True)

@@ -18,7 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import assign_split
+from quarry.operators.relational import assign_split, with_global_position
+from quarry.session import staged
 
 N_CLASSES = 7
 N_NUMERIC = 10
@@ -221,3 +222,31 @@ def grid_search(
 def best_setting(rows: list[GridRow]) -> GridRow:
     """Highest validation accuracy; ties by impurity, then depth, then bins, ascending."""
     return sorted(rows, key=lambda r: (-r.validation_accuracy, r.impurity, r.max_depth, r.max_bins))[0]
+
+
+DEALS = 5
+
+
+def feature_importance(model, plots: DataFrame, deals: int = DEALS, seed: int = 42) -> DataFrame:
+    """How much accuracy a fitted model loses when a feature's values are dealt out anew.
+
+    ``plots (plot_id, label, features)`` has arrays of decoded features. In each deal every plot
+    gets a donor, each plot being the donor of one, and its prediction is repeated with one
+    feature at a time taken from there. Returns ``feature`` (from 1), ``accuracy``,
+    ``shuffled_accuracy`` (the mean over the deals) and ``loss``. Donors follow from a hash of the
+    plot ids, so the result is repeatable.
+    """
+    width = len(plots.select("features").first().features) if not plots.isEmpty() else 0
+    placed = with_global_position(plots.select("plot_id", "label", "features"), [F.asc("plot_id")])
+    variants = placed.select("plot_id", "label", F.lit(0).alias("feature"), "features")
+    for deal in range(deals):
+        drawn = with_global_position(plots.select("plot_id", F.col("features").alias("given")), [F.xxhash64("plot_id", F.lit(seed), F.lit(deal)), F.asc("plot_id")])
+        pairs = placed.join(drawn.select("position", "given"), "position").withColumn("feature", F.explode(F.sequence(F.lit(1), F.lit(width))))
+        replaced = F.transform("features", lambda value, i: F.when(i + 1 == F.col("feature"), F.get("given", i)).otherwise(value))
+        variants = variants.union(pairs.select("plot_id", "label", "feature", replaced.alias("features")))
+    scored = model.transform(as_vectors(variants, categorical=True))
+    shares = scored.groupBy("feature").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("shuffled_accuracy"))
+    shares = staged(shares, "feature-accuracy")
+    whole = shares.where("feature = 0").first()
+    accuracy = F.lit(whole.shuffled_accuracy if whole else None).cast("double")
+    return shares.where("feature > 0").select("feature", accuracy.alias("accuracy"), "shuffled_accuracy", (accuracy - F.col("shuffled_accuracy")).alias("loss"))

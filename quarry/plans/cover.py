@@ -6,6 +6,7 @@ Spark ML trees and forests with the classic settings and report their figures.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,6 +199,13 @@ def forest_confusion_matrix_query(spark, folder):
     return C.confusion_matrix(C.predict(model, data.where(F.col("split") == "test")), spark)
 
 
+def cover_feature_importance_query(spark, folder):
+    """The accuracy that the forest loses on its test plots without each of the 12 decoded features."""
+    model, data = _forest_model(spark, folder)
+    test = data.where(F.col("split") == "test").withColumn("features", vector_to_array("features"))
+    return C.feature_importance(model, test)
+
+
 def forest_predict_query(spark, folder):
     """The forest's class for every valid unlabelled plot with both categories present.
 

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from quarry.functions.hashing import hash_bucket
 from quarry.functions.sizing import broadcast_if_small
-from quarry.operators import recommend, relational
-from quarry.session import scratch_path
+from quarry.operators import recommend, relational, similar
+from quarry.session import scratch_path, staged
 from quarry.sources.music import parse_artist_aliases, parse_artist_names, parse_play_counts
 from quarry.sources.tables import read_table
 
@@ -122,6 +122,40 @@ def recommender_tuning_query(spark, folder):
     return recommend.compare_settings(ratings_of(spark, folder), hash_bucket(pair) >= 9000, SETTINGS)
 
 
+def new_listener_recommendations_query(spark, folder):
+    """Artists for listeners who came after the model was fitted, beside what they turned out to play.
+
+    A tenth of the users is new to the model, and a tenth of their ratings is held back.
+    """
+    pair = F.concat(F.col("user_id").cast("string"), F.lit(":"), F.col("artist_id").cast("string"))
+    ratings = staged(ratings_of(spark, folder).withColumns({"new": hash_bucket(F.col("user_id")) >= 9000, "held_back": hash_bucket(pair) >= 9000}), "ratings")
+    fitted = recommend.fit_factors(ratings.where("not new").select("user_id", "artist_id", "plays")).factor_table()
+    artists = staged(fitted.where("side = 'artist'").select(F.col("id").alias("artist_id"), F.col("factors").alias("vec")), "artist-factors")
+    picks = recommend.recommend_to_new(artists, ratings.where("new and not held_back").select("user_id", "artist_id", "plays"))
+    held_back = ratings.where("new and held_back").select("user_id", "artist_id", "held_back")
+    return picks.join(held_back, ["user_id", "artist_id"], "left").select("user_id", "rank", "artist_id", "score", F.coalesce("held_back", F.lit(False)).alias("held_back"))
+
+
+def similar_artists(spark: SparkSession, plays_path: str, names_path: str, aliases_path: str, out_path: str, n: int = 10, least_common: int = similar.LEAST_COMMON) -> DataFrame:
+    """Read plays and dictionaries and write, for every artist, the ``n`` that share its listeners most.
+
+    ``similar_name`` is the smallest valid name of the similar artist, or null when it has none.
+    Returns the written table as read back.
+    """
+    names, aliases = (spark.read.schema(LINE_SCHEMA).parquet(path) for path in (names_path, aliases_path))
+    ratings = recommend.build_ratings(spark.read.schema(PLAYS_SCHEMA).parquet(plays_path), parse_artist_aliases(aliases))
+    first_name = parse_artist_names(names).groupBy(F.col("artist_id").alias("similar_id")).agg(F.min("name").alias("similar_name"))
+    named = similar.similar_artists(ratings, n, least_common).join(first_name, "similar_id", "left")
+    named.select("artist_id", "rank", "similar_id", "similar_name", "common", "score").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def similar_artists_query(spark, folder):
+    """The ten artists closest to each artist by common listeners, written under the checkpoint folder."""
+    base = folder.rstrip("/")
+    return similar_artists(spark, *(f"{base}/{name}.parquet" for name in ("plays", "artist_names", "artist_aliases")), scratch_path(spark, "similar-artists"))
+
+
 def read_play_counts(spark: SparkSession, path: str) -> DataFrame:
     """Play counts from text files of ``user artist count`` lines.
 
@@ -239,6 +273,17 @@ WITH n AS ({SCAN_ARTIST_NAMES_SQL})
 SELECT DISTINCT p.user_id, p.artist_id, n.name FROM plays p JOIN n ON p.artist_id = n.artist_id
 """
 
+SIMILAR_ARTISTS_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, artist_id FROM ({BUILD_RATINGS_SQL})),
+s AS (SELECT artist_id, count(*) AS n FROM r GROUP BY artist_id),
+p AS (SELECT a.artist_id, b.artist_id AS similar_id, count(*) AS common FROM r a JOIN r b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id
+      GROUP BY a.artist_id, b.artist_id HAVING count(*) >= 3),
+c AS (SELECT p.*, common / sqrt(CAST(x.n AS DOUBLE) * y.n) AS score FROM p JOIN s x ON x.artist_id = p.artist_id JOIN s y ON y.artist_id = similar_id),
+t AS (SELECT *, CAST(row_number() OVER (PARTITION BY artist_id ORDER BY round(score, 6) DESC, similar_id) AS INTEGER) AS rank FROM c),
+n AS (SELECT artist_id, min(name) AS name FROM ({SCAN_ARTIST_NAMES_SQL}) GROUP BY artist_id)
+SELECT t.artist_id, t.rank, t.similar_id, n.name AS similar_name, t.common, t.score FROM t LEFT JOIN n ON n.artist_id = t.similar_id WHERE t.rank <= 10
+"""
+
 RECOMMENDED_NAMES_SQL = f"""
 WITH r AS ({BUILD_RATINGS_SQL}), n AS ({SCAN_ARTIST_NAMES_SQL}),
 t AS (SELECT user_id, artist_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, artist_id) AS INTEGER) AS rank FROM r)

@@ -123,3 +123,18 @@ def test_training_job_metrics(spark, small, scratch):
     assert len(metrics) == 17
     assert metrics[("tree_accuracy", -1)] > metrics[("baseline", -1)]
     assert metrics[("forest_accuracy", -1)] > 0.8
+
+
+def test_feature_importance(spark, small):
+    rows = plans.cover_feature_importance_query(spark, small).orderBy("feature").collect()
+    assert [r.feature for r in rows] == list(range(1, 13)) and len({r.accuracy for r in rows}) == 1
+    assert rows[0].accuracy == pytest.approx(plans.forest_train_query(spark, small).first().test_accuracy)
+    assert all(r.loss == r.accuracy - r.shuffled_accuracy for r in rows) and max(r.loss for r in rows) > 0.1
+
+
+def test_only_the_feature_that_a_tree_uses_matters(spark):
+    values = [(i, float(i % 2), [float(i % 2)] + [float(i)] * 9 + [1.0, 3.0]) for i in range(200)]
+    plots = spark.createDataFrame(values, "plot_id long, label double, features array<double>")
+    model = C.tree("gini", 1, 100).fit(C.as_vectors(plots, categorical=True))
+    loss = {r.feature: r.loss for r in C.feature_importance(model, plots).collect()}
+    assert loss.pop(1) == pytest.approx(0.5, abs=0.1) and set(loss.values()) == {0.0}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from rows import assert_same_rows
 
-from quarry.operators import graph
+from quarry.operators import communities, graph, reading
 from quarry.plans import graph as plans
 
 QUERIES = [
@@ -59,3 +62,68 @@ def test_salted_heavy_sources_give_the_same_ranks(spark, odd):
     assert all(abs(plain[k] - salted[k]) < 1e-9 for k in plain)
     spread = graph.weighted_edges(links, heavy_edges=1, salts=4).table
     assert spread.select("salt").distinct().count() > 1
+
+
+def test_related_pages_are_where_readers_stop(spark, tiny):
+    links = plans.read_links(spark, tiny)
+    pairs = [tuple(row) for row in links.collect()]
+    pages = sorted({page for pair in pairs for page in pair})
+    at = {page: i for i, page in enumerate(pages)}
+    steps = np.zeros((len(pages), len(pages)))
+    for src, dst in pairs:
+        steps[at[src], at[dst]] += 1
+    steps /= np.maximum(steps.sum(axis=1, keepdims=True), 1)
+    exact = 0.15 * np.linalg.inv(np.eye(len(pages)) - 0.85 * steps)
+    found: dict[str, list] = {}
+    for row in reading.related_pages(links).orderBy("page", "rank").collect():
+        assert row.related != row.page and abs(row.score - exact[at[row.page], at[row.related]]) <= 0.002
+        found.setdefault(row.page, []).append((-row.score, row.related))
+    for page in {src for src, _ in pairs}:
+        listed = found.get(page, [])
+        assert listed == sorted(listed) and len(listed) <= 10
+        left_out = [exact[at[page], at[other]] for other in pages if other not in {page, *(name for _, name in listed)}]
+        assert max(left_out) <= 0.002 + (-listed[-1][0] if len(listed) == 10 else 0)
+
+
+def test_readers_are_lost_on_pages_without_links(spark):
+    rows = reading.related_pages(_links(spark, [("A", "B"), ("A", "B"), ("A", "C"), ("A", "A"), ("D", "D")])).collect()
+    assert [(r.page, r.rank, r.related) for r in sorted(rows)] == [("A", 1, "B"), ("A", 2, "C")]
+    start = 1 / (1 - 0.85 / 4)
+    assert sorted(r.score for r in rows) == pytest.approx([start * 0.85 / 4 * 0.15, start * 0.85 / 2 * 0.15], abs=0.002)
+    assert reading.related_pages(_links(spark, [])).count() == 0
+
+
+def test_planted_communities_are_found(spark):
+    groups = [[f"{name}{i}" for i in range(6)] for name in "abc"]
+    pairs = [(x, y) for group in groups for x in group for y in group if x < y]
+    pairs += [("a0", "b0"), ("b1", "c1"), ("alone", "alone")]
+    found = dict(map(tuple, communities.link_communities(_links(spark, pairs)).collect()))
+    assert found == {page: group[0] for group in [*groups, ["alone"]] for page in group}
+    assert communities.link_communities(_links(spark, [])).count() == 0
+
+
+def test_communities_are_connected_and_dense(spark, small):
+    links = plans.read_links(spark, small)
+    pairs = [(r.src, r.dst) for r in links.collect()]
+    rows = communities.link_communities(links).collect()
+    found = {r.page: r.community for r in rows}
+    assert len(rows) == len(found) and set(found) == {page for pair in pairs for page in pair}
+
+    top = {page: page for page in found}
+
+    def root(page):
+        while top[page] != page:
+            page = top[page]
+        return page
+
+    for src, dst in pairs:
+        if found[src] == found[dst]:
+            low, high = sorted((root(src), root(dst)))
+            top[high] = low
+    assert all(root(page) == community for page, community in found.items())
+
+    ties = [(src, dst) for src, dst in pairs if src != dst]
+    ends = Counter(found[page] for tie in ties for page in tie)
+    modularity = sum(found[src] == found[dst] for src, dst in ties) / len(ties) - sum((n / 2 / len(ties)) ** 2 for n in ends.values())
+    # Moving one page after another, on one machine, reaches 0.437 on these links.
+    assert modularity > 0.9 * 0.437

@@ -7,7 +7,7 @@ import pytest
 from rows import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
-from quarry.operators import recommend
+from quarry.operators import recommend, similar
 from quarry.plans import music as plans
 from quarry.sources.music import parse_artist_aliases, parse_artist_names
 
@@ -24,6 +24,7 @@ EXACT = [
     (plans.user_history_query, plans.USER_HISTORY_SQL),
     (plans.recommended_names_query, plans.RECOMMENDED_NAMES_SQL),
     (plans.top_artists_query, plans.TOP_ARTISTS_SQL),
+    (plans.similar_artists_query, plans.SIMILAR_ARTISTS_SQL),
 ]
 
 
@@ -32,7 +33,7 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("query,sql", EXACT[8:], ids=["ratings", "history", "names", "top"])
+@pytest.mark.parametrize("query,sql", EXACT[8:], ids=["ratings", "history", "names", "top", "similar"])
 def test_matches_sql_at_small_scale(spark, small, query, sql):
     assert_same_rows(query(spark, small), small, sql)
 
@@ -163,3 +164,44 @@ def test_settings_are_compared_on_held_out_plays(spark, tiny):
     assert [(r.rank, r.regularisation, r.alpha) for r in rows] == plans.SETTINGS
     assert [r.auc for r in rows if r.best] == [max(r.auc for r in rows)] and max(r.auc for r in rows) > 0.5
     assert len({r.popularity_auc for r in rows}) == 1
+
+
+def test_cut_lists_of_listeners_give_the_same_pairs(spark, tiny):
+    ratings = plans.ratings_of(spark, tiny)
+    whole = rows_of(similar.similar_artists(ratings))
+    assert whole and rows_of(similar.similar_artists(ratings, part=3)) == whole
+    assert similar.similar_artists(ratings.limit(0)).count() == 0
+
+
+def test_new_listeners_get_the_factors_that_minimise_the_objective(spark):
+    rng = np.random.default_rng(3)
+    vectors = {artist: rng.normal(size=3) for artist in range(1, 9)}
+    artists = spark.createDataFrame([(artist, vec.tolist()) for artist, vec in vectors.items()], "artist_id long, vec array<double>")
+    # Listener 2 has one play count of zero, listener 3 plays only an artist without factors.
+    plays = {(1, 2): 5, (1, 4): 1, (1, 7): 40, (2, 3): 0, (3, 99): 7}
+    known = spark.createDataFrame([(user, artist, n) for (user, artist), n in plays.items()], "user_id long, artist_id long, plays long")
+    found = {r.user_id: np.array(r.vec) for r in recommend.fold_in_listeners(artists, known, 0.1, 2.0).collect()}
+    assert set(found) == {1, 2} and np.allclose(found[2], 0)
+
+    def slope(factors):
+        total = 3 * 0.1 * factors
+        for artist, vec in vectors.items():
+            n = plays.get((1, artist), 0)
+            total += (1 + 2.0 * n) * (factors @ vec - (n > 0)) * vec
+        return total
+
+    assert np.allclose(slope(found[1]), 0, atol=1e-9)
+    picks = recommend.recommend_to_new(artists, known, 3, 0.1, 2.0).collect()
+    want = sorted((artist for artist in vectors if (1, artist) not in plays), key=lambda artist: -(found[1] @ vectors[artist]))[:3]
+    assert [r.artist_id for r in sorted(picks) if r.user_id == 1] == want
+    assert [r.artist_id for r in sorted(picks) if r.user_id == 2] == [1, 2, 4]
+
+
+def test_new_listeners_play_what_is_recommended(spark, small):
+    rows = plans.new_listener_recommendations_query(spark, small).collect()
+    ratings = {(r.user_id, r.artist_id) for r in plans.ratings_of(spark, small).collect()}
+    listeners, artists = {r.user_id for r in rows}, {artist for _, artist in ratings}
+    assert len(rows) == 5 * len(listeners)
+    assert all(((r.user_id, r.artist_id) in ratings) == r.held_back for r in rows)
+    held_back = sum(user in listeners for user, _ in ratings) / 10
+    assert np.mean([r.held_back for r in rows]) > 2 * held_back / (len(listeners) * len(artists))
