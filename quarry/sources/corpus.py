@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Article text that one task reads, about.
-TASK_BYTES = 64 << 20
-
-
 def read_article_folder(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, body)`` for every file in the folder ``path``.
 
     The id is the file name without its ending, or null if that is no number. The body is
     the whole file as UTF-8, white space included; an empty file has an empty body. (Spark's
-    DataFrame readers skip empty files, so the files are read by ``wholeTextFiles``.)
+    DataFrame readers skip empty files, so those are added from the list of names.)
     """
-    context = spark.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    size = folder.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
-    files = context.wholeTextFiles(path, max(context.defaultParallelism, size // TASK_BYTES)).toDF("path string, body string")
-    name = F.regexp_extract("path", r"/([0-9]+)(\.[^/]*)?\z", 1)
-    return files.select(name.try_cast("long").alias("doc_id"), "body")
+    files = spark.read.format("binaryFile").load(path)
+    file_name = F.substring_index("path", "/", -1).alias("name")
+    full = files.select(F.col("_metadata.file_path").alias("path"), "content").select(file_name, F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string").select(file_name)
+    empty = names.join(full.select("name"), "name", "left_anti").select("name", F.lit("").alias("body"))
+    doc_id = F.regexp_extract("name", r"^([0-9]+)(\.[^/]*)?\z", 1).try_cast("long")
+    return full.unionByName(empty).select(doc_id.alias("doc_id"), "body")
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:

@@ -40,6 +40,18 @@ def test_ratings_from_play_count_lines(spark, scratch, tiny):
     assert rows_of(recommend.build_ratings(parsed, aliases_of(spark, tiny))) == rows_of(recommend.build_ratings(plays, aliases_of(spark, tiny)))
 
 
+def test_article_files_are_listed_once_with_the_empty_ones(spark, scratch):
+    folder = os.path.join(scratch, "new articles")
+    os.makedirs(folder)
+    # Made-up articles, one with a byte that is not UTF-8.
+    for name, body in {"1.txt": b"same", "2.txt": b"same", "3.txt": b"", "4": b"a\xffb", "no number.txt": b"x", "5 %20.txt": b""}.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(body)
+    articles = read_article_folder(spark, folder)
+    assert rows_of(articles) == sorted([(1, "same"), (2, "same"), (3, ""), (4, "a\ufffdb"), (None, "x"), (None, "")], key=repr)
+    assert len(set(articles.inputFiles())) == 6  # Spark's own list of files, which asks for no owner or permission of each
+
+
 def test_files_are_read_exactly(spark, scratch):
     bodies = {"7.txt": "", "0012": " a\r\n\n\tb \n"}  # made-up articles
     for name, body in bodies.items():
