@@ -23,8 +23,11 @@ from quarry.session import ship_package
 
 # Rows folded into one dense block at a time when forming a Gram matrix.
 GRAM_CHUNK_ROWS = 2048
-# Values per emitted row when a task sends its partial product.
+# Values per emitted row when a task sends its partial product, and rows sent at a time.
 BLOCK_VALUES = 65536
+BLOCKS_SENT = 16
+# Values that a sparse product holds at a time, beside its factors and its result.
+PRODUCT_VALUES = 4_000_000
 # Groups of tasks whose partial products are summed first, before the groups are.
 SUM_GROUPS = 32
 
@@ -81,7 +84,7 @@ def gram_entries(packed: DataFrame, n_cols: int, fold_tasks: int | None = None)
                 block = _dense_block(idx[start : start + GRAM_CHUNK_ROWS], val[start : start + GRAM_CHUNK_ROWS], n_cols)
                 gram += block.T @ block
         starts = [b for b in range(0, n_cols, block_rows) if gram[b : b + block_rows].any()]
-        yield pd.DataFrame({"block": [b // block_rows for b in starts], "vec": [gram[b : b + block_rows].ravel() for b in starts]})
+        yield from _sent(gram, starts, block_rows)
 
     ship_package(packed.sparkSession)
     partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, "block int, vec array<double>")
@@ -91,6 +94,13 @@ def gram_entries(packed: DataFrame, n_cols: int, fold_tasks: int | None = None)
     return entries.where("i <= j and value <> 0")
 
 
+def _sent(matrix: np.ndarray, starts: list[int], size: int) -> Iterator[pd.DataFrame]:
+    """Blocks of ``size`` rows of a partial product as ``(block, vec)``, few at a time; none for a task without rows."""
+    for first in range(0, len(starts), BLOCKS_SENT):
+        some = starts[first : first + BLOCKS_SENT]
+        yield pd.DataFrame({"block": [b // size for b in some], "vec": [matrix[b : b + size].ravel() for b in some]})
+
+
 def sum_blocks(partial: DataFrame) -> DataFrame:
     """Sum the ``(block, vec)`` partial products of all tasks, first within groups of tasks.
 
@@ -129,6 +139,17 @@ def _coo(idx_lists, val_lists) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return rows, cols, vals, lengths
 
 
+def _row_blocks(batch: pd.DataFrame, width: int) -> Iterator[tuple[slice, tuple]]:
+    """Consecutive rows of a batch as sparse blocks whose products with ``width`` columns stay small."""
+    idx, val = batch["idx"].tolist(), batch["val"].tolist()
+    entries = np.cumsum([len(x) for x in idx])
+    start = done = 0
+    while start < len(idx):
+        end = max(start + 1, int(np.searchsorted(entries, done + PRODUCT_VALUES // width, "right")))
+        yield slice(start, end), _coo(idx[start:end], val[start:end])
+        start, done = end, entries[end - 1]
+
+
 def _sparse_times(rows, cols, vals, lengths, f: np.ndarray) -> np.ndarray:
     """``X F`` for a sparse row block X given in row order; memory grows with its entries only."""
     out = np.zeros((len(lengths), f.shape[1]))
@@ -158,8 +179,8 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
     also folds ``Xᵀ (X F)`` for its rows and emits it in blocks of consecutive columns
     (about ``BLOCK_VALUES`` values per row), which are summed into ``(block, vec)``; that
     is one step of subspace iteration on ``XᵀX``. ``collect_blocks`` rebuilds the matrix.
-    Rows are handled as sparse entries, so a task needs memory for its entries times
-    ``l`` and one ``n_cols × l`` accumulator. The broadcast holds ``8 · n_cols · l``
+    Rows are handled as sparse entries, some at a time, so a task needs memory for
+    ``PRODUCT_VALUES`` or one row's entries times ``l``, and one ``n_cols × l`` accumulator. The broadcast holds ``8 · n_cols · l``
     bytes, bounded by the caller's vocabulary size and subspace width.
     """
     n_cols, width = factors.shape
@@ -170,9 +191,9 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
         def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             f = shared.value
             for batch in batches:
-                rows, cols, vals, lengths = _coo(batch["idx"].tolist(), batch["val"].tolist())
-                y = _sparse_times(rows, cols, vals, lengths, f)
-                yield pd.DataFrame({"row": batch["row"], "vec": list(y)})
+                for part, (rows, cols, vals, lengths) in _row_blocks(batch, max(1, width)):
+                    y = _sparse_times(rows, cols, vals, lengths, f)
+                    yield pd.DataFrame({"row": batch["row"].iloc[part].to_numpy(), "vec": list(y)})
 
         return packed.mapInPandas(apply, f"row {packed.schema['row'].dataType.simpleString()}, vec array<double>")
 
@@ -183,13 +204,13 @@ def project_rows(packed: DataFrame, factors: np.ndarray, spark: SparkSession, th
         z = np.zeros((n_cols, width))
         touched = np.zeros(n_cols, dtype=bool)
         for batch in batches:
-            rows, cols, vals, lengths = _coo(batch["idx"].tolist(), batch["val"].tolist())
-            y = _sparse_times(rows, cols, vals, lengths, f)
-            ids, part = _sparse_transpose_times(rows, cols, vals, y, n_cols)
-            z[ids] += part
-            touched[ids] = True
+            for _, (rows, cols, vals, lengths) in _row_blocks(batch, width):
+                y = _sparse_times(rows, cols, vals, lengths, f)
+                ids, part = _sparse_transpose_times(rows, cols, vals, y, n_cols)
+                z[ids] += part
+                touched[ids] = True
         starts = [b for b in range(0, n_cols, block_cols) if touched[b : b + block_cols].any()]
-        yield pd.DataFrame({"block": [b // block_cols for b in starts], "vec": [z[b : b + block_cols].ravel() for b in starts]})
+        yield from _sent(z, starts, block_cols)
 
     partial = fold_input(packed.select("idx", "val"), fold_tasks).mapInPandas(fold, "block int, vec array<double>")
     return sum_blocks(partial)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from rows import assert_same_rows
 from rows import sql_rows as duck
 
-from quarry.operators import lsa
+from quarry.operators import linalg, lsa
 from quarry.plans import lsa as plans
 from quarry.plans.text import CORPUS_CHAIN_SQL, load_corpus
 
@@ -187,3 +188,13 @@ def test_new_articles_match_earlier_ones_in_their_space(spark, request, scale):
         best = top_ids(scores, [ids[e] for e in earlier])
         assert [score for _, score in got[ids[k]]] == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-6)
         assert len(set(best) & {match for match, _ in got[ids[k]]}) >= 9  # the last may differ by rounding
+
+
+def test_sparse_products_take_some_rows_at_a_time():
+    rows = [np.arange(n % 300) for n in range(5_000)]
+    batch = pd.DataFrame({"idx": rows, "val": [row.astype(float) for row in rows]})
+    parts = list(linalg._row_blocks(batch, 300))
+    assert [i for part, _ in parts for i in range(part.start, part.stop)] == list(range(5_000))
+    assert sum(len(values) for _, (_, _, values, _) in parts) == sum(map(len, rows))
+    assert max(len(values) for _, (_, _, values, _) in parts) * 300 <= linalg.PRODUCT_VALUES
+    assert [part for part, _ in linalg._row_blocks(batch.iloc[:3], 10 * linalg.PRODUCT_VALUES)] == [slice(0, 1), slice(1, 2), slice(2, 3)]
