@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.streaming.backlog import limited
+
 FEED_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -33,11 +35,12 @@ def start_line_ingest(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start appending inbox lines to ``table_dir``; ``available_now`` drains the inbox and stops."""
+    """Start appending inbox lines to ``table_dir``; ``available_now`` drains the inbox and stops.
+
+    A micro-batch takes files up to a fixed amount of text, or ``max_files_per_trigger`` files.
+    """
     reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.json(inbox)
+    lines = limited(reader, max_files_per_trigger).json(inbox)
     writer = lines.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
