@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.text import top_k_per_group
 from quarry.operators.wordcount import words
+from quarry.streaming.backlog import limited
 
 BATCH_SECONDS = 20
 TOP_WORDS = 10
@@ -53,7 +54,7 @@ class WordCountStream:
         self.checkpoint_dir = checkpoint_dir
         self.batch_seconds = batch_seconds
         self.top_n = top_n
-        self._max_files = None
+        self._max_files: int | None = None
         # Windows seen but not yet published; windows complete in arrival order, so this
         # stays small however long the stream runs. Loaded from disk once per start.
         self._open_cache: set[int] | None = None
@@ -74,9 +75,7 @@ class WordCountStream:
 
     def _lines(self) -> DataFrame:
         reader = self.spark.readStream.option("recursiveFileLookup", "true")
-        if self._max_files:
-            reader = reader.option("maxFilesPerTrigger", self._max_files)
-        raw = reader.text(self.inbox)
+        raw = limited(reader, self._max_files).text(self.inbox)
         return raw.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at"))
 
     def _window_start(self) -> F.Column:
@@ -109,7 +108,10 @@ class WordCountStream:
             _delete(self.spark, self._notes.pop(0))
 
     def start(self, trigger_seconds: int | None = BATCH_SECONDS, available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-        """Start the stream; ``available_now`` processes what is in the inbox and stops."""
+        """Start the stream; ``available_now`` processes what is in the inbox and stops.
+
+        A micro-batch takes files up to a fixed amount of text, or ``max_files_per_trigger`` files.
+        """
         self._max_files = max_files_per_trigger
         self._open_cache = None
         self._notes = []

@@ -10,7 +10,7 @@ import random
 from pyspark.sql import functions as F
 from rows import rows_of
 
-from quarry.streaming import sessions
+from quarry.streaming import backlog, sessions
 from quarry.streaming.ingest import read_landed, start_line_ingest
 from quarry.streaming.wordcount import WordCountStream
 
@@ -60,6 +60,22 @@ def test_late_file_of_a_published_window_counts_after_a_stop(spark, scratch):
     assert len([f for f in os.listdir(os.path.join(scratch, "out", "ledger")) if f.startswith("batch_id=")]) <= 3
 
 
+def test_backlog_is_taken_by_size(spark, scratch, monkeypatch):
+    # Inbox files made up for the test.
+    inbox = os.path.join(scratch, "inbox")
+    for i in range(70):
+        _text_file(inbox, f"f{i}.txt", ["a b"], i)
+    for limit, batches in ((backlog.BATCH_BYTES, 1), (4 * 35, 2)):
+        monkeypatch.setattr(backlog, "BATCH_BYTES", limit)
+        out, checkpoint = (os.path.join(scratch, f"{name}-{limit}") for name in ("out", "checkpoint"))
+        stream = WordCountStream(spark, inbox, out, checkpoint)
+        stream.start(available_now=True).awaitTermination()
+        stream.finish()
+        assert len([name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]) == batches
+        assert stream.counts().groupBy("word").sum("count").count() == 2
+        assert stream.counts().agg(F.sum("count")).first()[0] == 140
+
+
 def test_line_ingest_lands_each_line_once(spark, scratch):
     # Feed records made up for the test.
     inbox = os.path.join(scratch, "inbox")
