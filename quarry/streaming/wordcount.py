@@ -84,8 +84,10 @@ class WordCountStream:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_start", self._window_start()).withColumn("window", F.unix_seconds("batch_start")).persist()
         counts = words(batch, "line", keep=["window", "batch_start"]).groupBy("window", "batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+        # Each window's counts meet in few tasks, so a micro-batch writes few files for each window.
         (
             counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .hint("rebalance", "window")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("window", "batch_id")
