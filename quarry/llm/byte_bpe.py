@@ -50,7 +50,7 @@ class PrefixEncoder:
                 if token is None:
                     continue
                 if start:
-                    holds = known((last[start], token))
+                    holds = known(last[start] << 32 | token)
                     if holds is None:
                         holds = vocabulary.joinable(last[start], token)
                     if not holds:
@@ -95,7 +95,7 @@ class Vocabulary:
             if len(token) >= TAIL:
                 self.reach[token[-TAIL:]] = max(len(token), self.reach.get(token[-TAIL:], 0))
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.joined: dict[tuple[int, int], bool] = {}
+        self.joined: dict[int, bool] = {}  # by both ranks in one number
         self.halves: list[tuple[int, int] | None] = [None] * len(self.tokens)
         for token, rank in sorted(self.ranks.items(), key=lambda item: item[1]):
             if len(token) > 1:
@@ -117,7 +117,7 @@ class Vocabulary:
         """Whether the encoding of both tokens' bytes is just these two tokens."""
         if len(self.joined) > 2 * REMEMBERED:
             self.joined.clear()
-        holds = self.joined[left, right] = self._border_holds(left, right, len(self.tokens))
+        holds = self.joined[left << 32 | right] = self._border_holds(left, right, len(self.tokens))
         return holds
 
     def _border_holds(self, left: int, right: int, limit: int) -> bool:
@@ -151,9 +151,11 @@ class Vocabulary:
         return np.array(PrefixEncoder(self).append(data).ids(), "<u4").tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        out = []
-        for piece in self.pattern.findall(chunk):
-            known = self.pieces.get(piece)
+        out, pieces = [], self.pattern.findall(chunk)
+        if len(pieces) == 1:  # remembered as a chunk, so not as a piece too
+            return self.pieces.get(chunk) or self.encode_piece(chunk)
+        for piece in pieces:
+            known = self.chunks.get(piece) or self.pieces.get(piece)
             if known is None:
                 known = self.pieces[piece] = self.encode_piece(piece)
             out.append(known)
