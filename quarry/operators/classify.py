@@ -1,8 +1,8 @@
 """Cover-type classification: decoding, repeatable splits, trees, forests and metrics.
 
 Splits come from a hash of the plot id, so they are the same on any layout or engine.
-Models are Spark ML estimators fed by a vector column; categorical features are
-declared through ``ml_attr`` column metadata so trees split them as unordered sets.
+Shallow trees are Spark ML estimators fed by a vector column; deep trees and forests come
+from ``quarry.operators.trees``. Both split categorical features as unordered sets.
 Metrics are plain aggregations over a ``(label, prediction)`` table, so the same code
 scores a fitted model or any other prediction table.
 """
@@ -10,15 +10,16 @@ scores a fitted model or any other prediction table.
 from __future__ import annotations
 
 import itertools
+import math
 from dataclasses import dataclass
-from multiprocessing.pool import ThreadPool
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import assign_split, with_global_position
+from quarry.operators.trees import Plan, TreeModel, fit_trees
 from quarry.session import staged
 
 N_CLASSES = 7
@@ -134,9 +135,8 @@ def as_vectors(df: DataFrame, categorical: bool = False) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "features"], vec)
 
 
-# Memory for split statistics. It decides which nodes a forest samples together, so it is
-# fixed rather than taken from the machine.
-NODE_MEMORY_MB = 256
+# Decoded features without an order, with their numbers of values.
+CATEGORIES = {N_NUMERIC: WILDERNESS_VALUES, N_NUMERIC + 1: SOIL_VALUES}
 # Rows of a training partition, and the number of partitions from which on they get larger.
 PARTITION_ROWS = 8_192
 MOST_PARTITIONS = 50_000
@@ -152,34 +152,21 @@ def training_layout(rows: DataFrame) -> DataFrame:
     return rows.repartition(partitions, "plot_id").sortWithinPartitions("plot_id")
 
 
-def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42, memory_mb: int = 256) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(
-        impurity=impurity,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        seed=seed,
-        labelCol="label",
-        featuresCol="features",
-        cacheNodeIds=max_depth > 10,
-        maxMemoryInMB=memory_mb,
-    )
+def tree(impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42) -> DecisionTreeClassifier:
+    """A shallow tree. Each level is a pass over the rows; for deep trees use ``deep_trees``."""
+    return DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed, labelCol="label", featuresCol="features")
 
 
-def forest(
-    trees: int = 20, impurity: str = "entropy", max_depth: int = 30, max_bins: int = 300, subset: str = "sqrt", seed: int = 42, memory_mb: int = 256
-) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        numTrees=trees,
-        impurity=impurity,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy=subset,
-        seed=seed,
-        labelCol="label",
-        featuresCol="features",
-        cacheNodeIds=True,
-        maxMemoryInMB=memory_mb,
-    )
+def deep_trees(rows: DataFrame, settings: list[tuple[str, int]], max_bins: int, categorical: bool = False) -> TreeModel:
+    """A tree for each ``(impurity, max_depth)``, fitted to all ``rows``."""
+    plans = [Plan(impurity, depth) for impurity, depth in settings]
+    return fit_trees(rows, plans, max_bins, CATEGORIES if categorical else {}, N_CLASSES)
+
+
+def forest(rows: DataFrame, trees: int = 20, impurity: str = "entropy", max_depth: int = 30, max_bins: int = 300, seed: int = 42) -> TreeModel:
+    """A random forest on decoded features: each tree has its own draw of the rows, each split tries a square-root share of the features."""
+    tried = math.ceil(math.sqrt(N_NUMERIC + len(CATEGORIES)))
+    return fit_trees(rows, [Plan(impurity, max_depth, tried, resampled=True, seed=seed)] * trees, max_bins, CATEGORIES, N_CLASSES)
 
 
 def predict(model, vectors: DataFrame) -> DataFrame:
@@ -197,26 +184,21 @@ class GridRow:
     validation_accuracy: float
 
 
-def grid_search(
-    train: DataFrame, validation: DataFrame, grid: dict, score_train: bool = False, parallelism: int = 4, memory_mb: int = 256
-) -> list[GridRow]:
+def grid_search(train: DataFrame, validation: DataFrame, grid: dict, score_train: bool = False, categorical: bool = False) -> list[GridRow]:
     """Fit one tree per setting on ``train`` and score ``validation`` (and ``train`` if asked).
 
-    Both inputs should be cached vector tables, ``train`` in its ``training_layout``; each fit
-    is a distributed Spark ML job.
-    Up to ``parallelism`` settings are fitted at once as concurrent Spark jobs, as
-    Spark ML's own validation estimators do; rows come back in grid order.
+    Both inputs should be stored tables. Settings with the same bins are fitted together; rows
+    come back in grid order.
     """
-    settings = list(itertools.product(grid["impurity"], grid["max_depth"], grid["max_bins"]))
-
-    def run(setting: tuple[str, int, int]) -> GridRow:
-        impurity, depth, bins = setting
-        model = tree(impurity, depth, bins, memory_mb=memory_mb).fit(train)
-        train_acc = accuracy_value(predict(model, train)) if score_train else None
-        return GridRow(impurity, depth, bins, train_acc, accuracy_value(predict(model, validation)))
-
-    with ThreadPool(max(1, min(parallelism, len(settings)))) as pool:
-        return pool.map(run, settings)
+    shapes = list(itertools.product(grid["impurity"], grid["max_depth"]))
+    fitted = {bins: deep_trees(train, shapes, bins, categorical) for bins in grid["max_bins"]}
+    found = []
+    for place, (impurity, depth) in enumerate(shapes):
+        for bins, models in fitted.items():
+            model = models.only(place)
+            train_acc = accuracy_value(predict(model, train)) if score_train else None
+            found.append(GridRow(impurity, depth, bins, train_acc, accuracy_value(predict(model, validation))))
+    return found
 
 
 def best_setting(rows: list[GridRow]) -> GridRow:

@@ -1,7 +1,7 @@
 """Cover-type jobs over ``cover_plots`` and ``plots_to_score``.
 
 Parsing, splitting and metrics are exact and have reference SQL. Model queries fit
-Spark ML trees and forests with the classic settings and report their figures.
+trees and forests with the classic settings and report their figures.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def tree_confusion_matrix_query(spark, folder):
 def tree_train_categorical_query(spark, folder):
     """Deep tree (entropy, depth 30, 300 bins) with wilderness and soil as categories."""
     data = decoded_with_categories(spark, folder)
-    model = C.tree("entropy", 30, 300, memory_mb=C.NODE_MEMORY_MB).fit(C.training_layout(data.where(F.col("split") == "train")))
+    model = C.deep_trees(data.where(F.col("split") == "train"), [("entropy", 30)], 300, categorical=True)
     return C.accuracy(C.predict(model, data.where(F.col("split") == "test"))).select(F.col("accuracy").alias("test_accuracy"))
 
 
@@ -135,8 +135,8 @@ CATEGORICAL_GRID_SCHEMA = T.StructType(GRID_SCHEMA.fields[:3] + [T.StructField("
 
 
 def _numeric_grid(spark, folder):
-    vectors, train, validation, test = _numeric_splits(spark, folder)
-    return C.grid_search(train, validation, C.NUMERIC_GRID, memory_mb=C.NODE_MEMORY_MB), vectors, train, validation, test
+    vectors = staged(C.as_vectors(split_plots(spark, folder)), "plots")
+    return C.grid_search(vectors.where(F.col("split") == "train"), vectors.where(F.col("split") == "validation"), C.NUMERIC_GRID), vectors
 
 
 def tree_grid_search_query(spark, folder):
@@ -149,7 +149,7 @@ def tree_grid_search_categorical_query(spark, folder):
     """Training and validation accuracy of twelve tree settings with categorical features."""
     data = decoded_with_categories(spark, folder)
     rows = C.grid_search(
-        C.training_layout(data.where(F.col("split") == "train")), data.where(F.col("split") == "validation"), C.CATEGORICAL_GRID, score_train=True, memory_mb=C.NODE_MEMORY_MB
+        data.where(F.col("split") == "train"), data.where(F.col("split") == "validation"), C.CATEGORICAL_GRID, score_train=True, categorical=True
     )
     return spark.createDataFrame(
         [(r.impurity, r.max_depth, r.max_bins, r.train_accuracy, r.validation_accuracy) for r in rows], CATEGORICAL_GRID_SCHEMA
@@ -158,11 +158,11 @@ def tree_grid_search_categorical_query(spark, folder):
 
 def tree_refit_holdout_query(spark, folder):
     """Refit the numeric grid's winner on train plus validation; test and fit accuracy."""
-    rows, vectors, _, _, test = _numeric_grid(spark, folder)
+    rows, vectors = _numeric_grid(spark, folder)
     best = C.best_setting(rows)
-    fit_rows = C.training_layout(vectors.where(F.col("split").isin("train", "validation")))
-    model = C.tree(best.impurity, best.max_depth, best.max_bins, memory_mb=C.NODE_MEMORY_MB).fit(fit_rows)
-    test_acc = C.accuracy_value(C.predict(model, test))
+    fit_rows = vectors.where(F.col("split").isin("train", "validation"))
+    model = C.deep_trees(fit_rows, [(best.impurity, best.max_depth)], best.max_bins)
+    test_acc = C.accuracy_value(C.predict(model, vectors.where(F.col("split") == "test")))
     fit_acc = C.accuracy_value(C.predict(model, fit_rows))
     schema = "impurity string, max_depth int, max_bins int, test_accuracy double, fit_accuracy double"
     return spark.createDataFrame([(best.impurity, best.max_depth, best.max_bins, test_acc, fit_acc)], schema)
@@ -170,7 +170,7 @@ def tree_refit_holdout_query(spark, folder):
 
 def _forest_model(spark, folder):
     data = decoded_with_categories(spark, folder, C.SPLIT_90_10)
-    model = C.forest(memory_mb=C.NODE_MEMORY_MB).fit(C.training_layout(data.where(F.col("split") == "train")))
+    model = C.forest(data.where(F.col("split") == "train"))
     return model, data
 
 
@@ -178,7 +178,7 @@ def forest_train_query(spark, folder):
     """Test accuracy of the 20-tree forest on the decoded features with a 90/10 split."""
     model, data = _forest_model(spark, folder)
     acc = C.accuracy(C.predict(model, data.where(F.col("split") == "test")))
-    return acc.select(F.lit(model.getNumTrees).cast("int").alias("trees"), F.col("accuracy").alias("test_accuracy"))
+    return acc.select(F.lit(len(model.trees)).cast("int").alias("trees"), F.col("accuracy").alias("test_accuracy"))
 
 
 def score_plots(spark: SparkSession, model, plots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -236,7 +236,7 @@ def cover_type_training(spark: SparkSession, plots_path: str, out_dir: str, seed
     priors = C.class_priors(labelled)
     forest_data = C.decode_one_hot(C.with_splits(good, C.SPLIT_90_10, seed)).where(C.has_categories())
     forest_vectors = staged(C.as_vectors(forest_data, categorical=True), "plots")
-    forest_model = C.forest(seed=seed, memory_mb=C.NODE_MEMORY_MB).fit(C.training_layout(forest_vectors.where(F.col("split") == "train")))
+    forest_model = C.forest(forest_vectors.where(F.col("split") == "train"), seed=seed)
     forest_acc = C.accuracy(C.predict(forest_model, forest_vectors.where(F.col("split") == "test")))
 
     def metric(name: str, df: DataFrame, col: str) -> DataFrame:
