@@ -7,7 +7,7 @@ import pytest
 from rows import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
-from quarry.operators import recommend, similar
+from quarry.operators import matching, recommend, similar
 from quarry.plans import music as plans
 from quarry.sources.music import parse_artist_aliases, parse_artist_names
 
@@ -205,3 +205,19 @@ def test_new_listeners_play_what_is_recommended(spark, small):
     assert all(((r.user_id, r.artist_id) in ratings) == r.held_back for r in rows)
     held_back = sum(user in listeners for user, _ in ratings) / 10
     assert np.mean([r.held_back for r in rows]) > 2 * held_back / (len(listeners) * len(artists))
+
+
+def test_best_matches_are_exact_over_many_targets(spark):
+    # Vectors made up for the test, with equal ones among them and lengths that differ widely.
+    rng = np.random.default_rng(3)
+    targets = np.round(rng.normal(size=(5000, 4)) * rng.pareto(1.5, (5000, 1)), 3)
+    targets[4000:] = targets[:1000]
+    queries = rng.normal(size=(60, 4))
+    skip = [np.sort(rng.choice(5000, 40, replace=False)).tolist() + [9999] for _ in queries]
+    left = spark.createDataFrame([(i, v.tolist(), s) for i, (v, s) in enumerate(zip(queries, skip, strict=True))], "id long, vec array<double>, skip array<long>")
+    right = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(targets)], "id long, vec array<double>")
+    found = {(r.query_id, r.rank): r.target_id for r in matching.best_matches(left, right, 7, target_block=5000).collect()}
+    for i, vec in enumerate(queries):
+        scores = np.round(targets @ vec, 6)
+        scores[[s for s in skip[i] if s < 5000]] = -np.inf
+        assert [found[i, rank] for rank in range(1, 8)] == np.lexsort((np.arange(5000), -scores))[:7].tolist()
