@@ -8,7 +8,7 @@ table instead of being silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,19 +20,21 @@ INTEGER_FIELD = r"^-?[0-9]+\z"
 PLOT_SCHEMA = T.StructType([T.StructField("plot_id", T.LongType()), T.StructField("line", T.StringType())])
 
 
-def _checked(plots: DataFrame, labelled: bool) -> DataFrame:
+def _valid(labelled: bool) -> Column:
+    """Whether a line has nothing to complain about: one look at the text, without taking it apart."""
+    pattern = r"^(?:-?[0-9]++,){54}0*+[1-7]\z" if labelled else r"^(?:-?[0-9]++,){53}-?[0-9]++\z"
+    return F.col("line").rlike(pattern)
+
+
+def _reason(labelled: bool) -> Column:
+    """What is wrong with an invalid line."""
     expected = N_FEATURES + (1 if labelled else 0)
     fields = F.split(F.col("line"), ",")
-    label_ok = F.lit(True)
-    if labelled:
-        label_value = F.element_at(fields, -1).try_cast("double")
-        label_ok = label_value.between(1, N_CLASSES)
-    reason = (
+    return (
         F.when(F.size(fields) != expected, F.concat(F.lit("expected "), F.lit(expected), F.lit(" fields, found "), F.size(fields).cast("string")))
         .when(~F.forall(fields, lambda x: x.rlike(INTEGER_FIELD)), F.lit("a field is not an integer"))
-        .when(~label_ok, F.lit("class outside 1 to 7"))
+        .otherwise(F.lit("class outside 1 to 7"))
     )
-    return plots.select("plot_id", "line", fields.alias("_fields"), reason.alias("reason"))
 
 
 def parse_plots(plots: DataFrame, labelled: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -41,14 +43,14 @@ def parse_plots(plots: DataFrame, labelled: bool = True) -> tuple[DataFrame, Dat
     The label is the class minus one (0 to 6). The quarantine holds ``(plot_id, line,
     reason)`` for lines with the wrong field count, a non-integer field or a bad class.
     """
-    # Conversions use try_cast: the optimizer may evaluate them before the validity
-    # filter (for instance through inferred not-null filters), and they must not fail there.
-    checked = _checked(plots.select("plot_id", "line"), labelled)
-    good = checked.where(F.col("reason").isNull())
-    features = F.transform(F.slice("_fields", 1, N_FEATURES), lambda x: x.try_cast("double")).alias("features")
+    valid = _valid(labelled)
+    # try_cast: the optimizer may evaluate a conversion before the validity filter, and it must not fail there.
+    numbers = F.split("line", ",").try_cast("array<double>")
+    # Exploding an array of one keeps later steps from repeating the conversion wherever they use a field.
+    good = plots.where(F.coalesce(valid, F.lit(True))).select("plot_id", F.explode(F.array(numbers)).alias("_numbers"))
+    features = F.slice("_numbers", 1, N_FEATURES).alias("features")
     if labelled:
-        parsed = good.select("plot_id", features, (F.element_at("_fields", -1).try_cast("double") - 1).alias("label"))
+        parsed = good.select("plot_id", features, (F.element_at("_numbers", -1) - 1).alias("label"))
     else:
         parsed = good.select("plot_id", features)
-    bad = checked.where(F.col("reason").isNotNull()).select("plot_id", "line", "reason")
-    return parsed, bad
+    return parsed, plots.where(~valid).select("plot_id", "line", _reason(labelled).alias("reason"))

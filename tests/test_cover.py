@@ -58,6 +58,14 @@ def test_parse_and_decode_goldens(spark):
     assert sorted(r.plot_id for r in bad.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_parsing_takes_a_line_apart_once(spark):
+    # A plot line made up for the test.
+    good, _ = parse_plots(spark.createDataFrame([(1, _row([1] * 10, 2, 22, 5))], "plot_id long, line string"))
+    usable = C.decode_one_hot(good).where(C.has_categories())
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert usable.count() == 1
+
+
 def test_metric_goldens(spark):
     preds = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (2.0, 1.0)], "label double, prediction double")
     assert rows_of(C.accuracy(preds)) == [(0.5,)]
