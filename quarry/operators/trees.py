@@ -325,10 +325,12 @@ def _split_large(blocks: DataFrame, bins: Bins, plans: list[Plan], tops: list[_T
                 place = np.full(len(tree.feature), -1)
                 place[nodes[t]] = np.arange(len(nodes[t]))
                 node = place[tree.leaves(codes, bins.values)]
+                inside = np.flatnonzero(node >= 0)
+                node, label, weight = node[inside], labels[inside], weights[inside]
                 for f in np.flatnonzero(tried[t].any(axis=0)):
-                    used = np.flatnonzero((node >= 0) & tried[t][node, f])
-                    key = (node[used] * sizes[f] + codes[f, used]) * classes + labels[used]
-                    found = np.bincount(key, weights[used], len(nodes[t]) * sizes[f] * classes).astype(np.int64)
+                    used = slice(None) if tried[t][:, f].all() else np.flatnonzero(tried[t][node, f])
+                    key = (node[used] * sizes[f] + codes[f, inside[used]]) * classes + label[used]
+                    found = np.bincount(key, weight[used], len(nodes[t]) * sizes[f] * classes).astype(np.int64)
                     sums[t, f] = sums[t, f] + found if (t, f) in sums else found
         for (t, f), found in sums.items():
             picked = np.flatnonzero(tried[t][:, f])
