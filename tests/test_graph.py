@@ -10,6 +10,7 @@ from rows import assert_same_rows
 
 from quarry.operators import communities, graph, reading
 from quarry.plans import graph as plans
+from quarry.session import Interim
 
 QUERIES = [
     (plans.graph_adjacency_query, plans.GRAPH_ADJACENCY_SQL),
@@ -93,6 +94,31 @@ def test_readers_are_lost_on_pages_without_links(spark):
     assert reading.related_pages(_links(spark, [])).count() == 0
 
 
+def test_finished_readers_leave_the_rounds(spark, tmp_path, monkeypatch):
+    # Most targets are done after a few rounds, those on the long chain are not.
+    pairs = [(f"hub{i}", f"leaf{i}_{j}") for i in range(40) for j in range(5)] + [(f"chain{i:02}", f"chain{i + 1:02}") for i in range(12)]
+    links = _links(spark, pairs)
+    whole = {tuple(row) for row in reading.related_pages(links).collect()}
+    sizes = []
+
+    class Watched(Interim):
+        def stage(self, df, name):
+            table = super().stage(df, name)
+            if name == "readers":
+                sizes.append(table.count())
+            return table
+
+        def remaining(self):
+            return len(self._tables)
+
+    watched = Watched()
+    monkeypatch.setattr(reading, "Interim", lambda: watched)
+    monkeypatch.setattr(reading, "WAVE", 100)
+    assert {tuple(row) for row in reading.related_pages(links).collect()} == whole
+    assert sizes[-1] < max(sizes) / 2
+    assert watched.remaining() <= reading.MERGED + 1
+
+
 def test_planted_communities_are_found(spark):
     groups = [[f"{name}{i}" for i in range(6)] for name in "abc"]
     pairs = [(x, y) for group in groups for x in group for y in group if x < y]
