@@ -142,6 +142,19 @@ def test_recommendation_job_names_each_pick(spark, odd, scratch):
     assert all([s for _, s in sorted(v)] == sorted((s for _, s in v), reverse=True) for v in by_user.values())
 
 
+@pytest.mark.parametrize("n_marks", [3, 40])
+def test_products_below_marks_are_counted(spark, monkeypatch, n_marks):
+    # Small whole numbers, so that many products are equal; a few rows at once, so that blocks meet.
+    monkeypatch.setattr(matching, "SCORES_COUNTED", 700)
+    draw = np.random.default_rng(5)
+    wanted, targets = (draw.integers(-4, 5, size=(n, 3)).astype(float) for n in (20, 300))
+    marks = [np.unique(vec @ targets.T)[:n_marks] for vec in wanted]
+    queries = spark.createDataFrame([(i, vec.tolist(), own.tolist()) for i, (vec, own) in enumerate(zip(wanted, marks, strict=True))], "id long, vec array<double>, marks array<double>")
+    rows = matching.count_below(queries, spark.createDataFrame([(i, vec.tolist()) for i, vec in enumerate(targets)], "id long, vec array<double>")).collect()
+    expected = {(i, mark, int((vec @ targets.T < mark).sum()), int((vec @ targets.T == mark).sum())) for i, vec in enumerate(wanted) for mark in marks[i]}
+    assert {tuple(row) for row in rows} == expected and len(rows) == len(expected)
+
+
 def test_auc_from_ranks_equals_the_share_of_all_pairs(spark):
     chance = np.random.default_rng(4)
     users, artists = chance.integers(-2, 3, (12, 3)) / 4, chance.integers(-2, 3, (30, 3)) / 4  # with many ties
